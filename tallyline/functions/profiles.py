@@ -21,7 +21,7 @@ def is_object(variant: Column) -> Column:
 
 
 def _type(variant: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(variant, path))
+    return F.schema_of_variant(F.variant_get(variant, path, "variant"))
 
 
 def industry_code(v: Column) -> Column:
