@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import in_range, month_start
-from tallyline.operators.ledger import ZERO
+from tallyline.operators.ledger import zero_amount
 
 
 def _parties(invoices: DataFrame, *extra: str) -> DataFrame:
@@ -28,9 +28,9 @@ def customer_activity_summary(customers: DataFrame, invoices: DataFrame) -> Data
            .where(F.col("business_id").isNotNull())
            .groupBy("business_id")
            .agg(F.count(F.when(F.col("issued"), 1)).alias("invoices_issued"),
-                F.sum(F.when(F.col("issued"), F.col("amount_usd")).otherwise(ZERO)).alias("total_issued"),
+                F.sum(F.when(F.col("issued"), F.col("amount_usd")).otherwise(zero_amount())).alias("total_issued"),
                 F.count(F.when(~F.col("issued"), 1)).alias("invoices_received"),
-                F.sum(F.when(~F.col("issued"), F.col("amount_usd")).otherwise(ZERO)).alias("total_received"),
+                F.sum(F.when(~F.col("issued"), F.col("amount_usd")).otherwise(zero_amount())).alias("total_received"),
                 F.min("issue_date").alias("first_activity"), F.max("issue_date").alias("last_activity")))
     j = customers.select("customer_id").join(
         per, customers["customer_id"] == per["business_id"], "left")

@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import add_months, first_of_month, in_range, month_bounds, month_start
 
-ZERO = F.lit(0).cast("decimal(12,2)")
+
+
+def zero_amount() -> Column:
+    """A zero of the amount type, so conditional sums keep decimal(22,2)."""
+    return F.lit(0).cast("decimal(12,2)")
 
 
 def filter_months(invoices: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
@@ -58,7 +62,7 @@ def role_rows(invoices: DataFrame, *extra: str) -> DataFrame:
 
 
 def _role_sum(role: str) -> Column:
-    return F.sum(F.when(F.col("role") == role, F.col("amount_usd")).otherwise(ZERO))
+    return F.sum(F.when(F.col("role") == role, F.col("amount_usd")).otherwise(zero_amount()))
 
 
 def _role_count(role: str) -> Column:
@@ -160,7 +164,7 @@ def ledger_balance_check(invoices: DataFrame) -> DataFrame:
     amt = F.col("amount_usd")
 
     def part(cond: Column) -> Column:
-        return F.sum(F.when(cond, amt).otherwise(ZERO))
+        return F.sum(F.when(cond, amt).otherwise(zero_amount()))
 
     return (invoices.groupBy(month_start("issue_date").alias("issue_date_yearmonth"))
             .agg(F.count(F.lit(1)).alias("invoices"),

@@ -20,7 +20,6 @@ dropped with streaming deduplication; by default its state keeps every key
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +31,7 @@ from tallyline.functions.dates import month_start
 from tallyline.operators.changes import VALUE_FIELDS, latest_events, ledger_counts, ledger_delta
 from tallyline.operators.risk import score_against_history
 from tallyline.sources.tables import INVOICE_CHANGES, INVOICES
+from tallyline.streaming.notice_state import NOTICE_STATE, first_copy_notices
 from tallyline.streaming.tables import read_partitions, table_exists, upsert_partitions, write_partitions
 
 RECORD_KEYS = ["topic", "partition", "offset"]
@@ -252,9 +252,12 @@ def hourly_new_invoices_stream(records: DataFrame, sink: str, checkpoint: str,
                                  F.lit("heartbeat").alias("kind"), F.lit(None).cast("bigint").alias("invoice_id"),
                                  F.col("timestamp").alias("ts"))
         typed = typed.unionByName(beat)
+    # Deduplicate before filtering on the kind: a filter placed directly on
+    # the watermarked frame would be pushed below the watermark and hide the
+    # heartbeats from it.
     creates = (typed.withWatermark("ts", lateness)
-               .where(F.col("kind") == "create")
-               .dropDuplicatesWithinWatermark(["partition", "offset"]))
+               .dropDuplicatesWithinWatermark(["partition", "offset"])
+               .where(F.col("kind") == "create"))
     per_invoice = (creates.groupBy(F.window("ts", "1 hour").alias("w"), "invoice_id")
                    .agg(F.count(F.lit(1)).alias("n")))
     per_hour = (per_invoice.groupBy(F.window(F.window_time("w"), "1 hour").alias("h"))
@@ -330,32 +333,6 @@ NOTICE = T.StructType([
     T.StructField("amount_usd", T.DecimalType(12, 2)),
     T.StructField("notice_ts", T.TimestampType()),
 ])
-_NOTICE_STATE = T.StructType([T.StructField("sent", T.BooleanType())])
-
-
-def _first_copy_notices(key, batches, state):
-    """Per change (invoice_id, lsn): notices from its first record only.
-
-    Records of a change arrive in offset order across micro-batches, so the
-    first batch that sees the change holds its first copy; within that batch
-    the copies are ordered by (partition, offset).
-    """
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"])
-    first = pdf.iloc[0]
-    out = []
-    for role, col in (("issuer", "issuer_id"), ("receiver", "receiver_id")):
-        if pd.notna(first[col]):
-            out.append({"invoice_id": first["invoice_id"], "lsn": first["lsn"], "role": role,
-                        "business_id": first[col], "status": first["kind"],
-                        "issue_date": first["issue_date"], "amount_usd": first["amount_usd"],
-                        "notice_ts": first["arrival_ts"]})
-    state.update((True,))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in NOTICE.fields])
-
-
 def notices_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """One notice per party of each created or updated invoice, appended to a table.
 
@@ -364,7 +341,7 @@ def notices_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict
     """
     changes = typed_changes(unique_records(records)).where(F.col("kind").isin("create", "update"))
     notices = changes.groupBy("invoice_id", "lsn").applyInPandasWithState(
-        _first_copy_notices, NOTICE, _NOTICE_STATE, "append", GroupStateTimeout.NoTimeout)
+        first_copy_notices, NOTICE, NOTICE_STATE, "append", GroupStateTimeout.NoTimeout)
     w = notices.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _start(w, sink, trigger)
 

@@ -1,0 +1,37 @@
+"""Per-change state for notices: only the first record of a change notifies.
+
+Kept free of Spark imports beyond types, since the function runs inside the
+Python workers of ``applyInPandasWithState``.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import types as T
+
+NOTICE_COLUMNS = ["invoice_id", "lsn", "role", "business_id", "status", "issue_date", "amount_usd", "notice_ts"]
+NOTICE_STATE = T.StructType([T.StructField("sent", T.BooleanType())])
+
+
+def first_copy_notices(key, batches, state):
+    """Notices of one change (invoice_id, lsn) from its first record.
+
+    Records of a change arrive in offset order across micro-batches, so the
+    first batch that sees the change holds its first copy; within that batch
+    the copies are ordered by (partition, offset). Later copies find the
+    state set and emit nothing.
+    """
+    if state.exists:
+        return
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"])
+    first = pdf.iloc[0]
+    out = []
+    for role, party in (("issuer", "issuer_id"), ("receiver", "receiver_id")):
+        if pd.notna(first[party]):
+            out.append({"invoice_id": first["invoice_id"], "lsn": first["lsn"], "role": role,
+                        "business_id": first[party], "status": first["kind"],
+                        "issue_date": first["issue_date"], "amount_usd": first["amount_usd"],
+                        "notice_ts": first["arrival_ts"]})
+    state.update((True,))
+    if out:
+        yield pd.DataFrame(out, columns=NOTICE_COLUMNS)
