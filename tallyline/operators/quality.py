@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import WHITE, nfc, strip_white
 
+def rule_flags(checks: list[tuple[str, Column]]) -> Column:
+    """The names of the rules whose condition holds, as an array."""
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+
+
+def check_columns(df: DataFrame, keys: list[str], checks: list[tuple[str, Column]]) -> DataFrame:
+    """One row per (key, rule) broken: ``checks`` pairs a rule name with the
+    condition that marks a row as breaking it (NOT NULL, length, precision,
+    reference rules...). Evaluated in a single projection."""
+    return df.select(*keys, F.explode(rule_flags(checks)).alias("rule"))
+
+
 UPLOAD_RULES = ["missing_issue_date", "missing_amount", "invalid_amount", "amount_out_of_range",
                 "unknown_issuer", "unknown_receiver"]
 
@@ -57,9 +69,8 @@ def upload_rule_flags(uploads: DataFrame, customers: DataFrame) -> DataFrame:
         ("unknown_issuer", F.col("issuer_id").isNotNull() & F.col("issuer_known").isNull()),
         ("unknown_receiver", F.col("receiver_id").isNotNull() & F.col("receiver_known").isNull()),
     ]
-    rules = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     return j.select("batch_id", "line_no", "submitted_at", "issue_date", "issuer_id", "receiver_id",
-                    rounded.alias("amount_usd"), rules.alias("rules"))
+                    rounded.alias("amount_usd"), rule_flags(checks).alias("rules"))
 
 
 def upload_quarantine(uploads: DataFrame, customers: DataFrame) -> DataFrame:
@@ -154,8 +165,7 @@ def customer_name_audit(customers: DataFrame, max_length: int = 255) -> DataFram
         ("name_untrimmed", name.isNotNull() & name.rlike(f"^{WHITE}|{WHITE}$")),
         ("name_not_nfc", name.isNotNull() & (nfc(name) != name)),
     ]
-    rules = F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in checks]))
-    return customers.select("customer_id", F.explode(rules).alias("rule"))
+    return check_columns(customers, ["customer_id"], checks)
 
 
 def customer_duplicate_names(customers: DataFrame) -> DataFrame:

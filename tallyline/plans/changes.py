@@ -115,7 +115,7 @@ TYPED_LOG_CTE = r"""
 
 TYPED_CHANGE_LOG_SQL = f"WITH {TYPED_LOG_CTE} SELECT * FROM typed"
 
-_LATEST_CTE = """
+LATEST_CTE = """
   ev AS (SELECT * FROM typed WHERE kind IN ('create', 'update', 'snapshot', 'delete') {cond}),
   latest AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY partition DESC, "offset" DESC) AS rn
@@ -126,11 +126,11 @@ _LATEST_CTE = """
     UNION ALL
     SELECT invoice_id, issue_date, issuer_id, receiver_id, amount_usd FROM latest WHERE kind <> 'delete')"""
 
-REPLICA_SQL = f"WITH {TYPED_LOG_CTE}, {_LATEST_CTE.format(cond='')} SELECT * FROM replica"
+REPLICA_SQL = f"WITH {TYPED_LOG_CTE}, {LATEST_CTE.format(cond='')} SELECT * FROM replica"
 
 REPLICA_AS_OF_DEC_15_SQL = (
     f"WITH {TYPED_LOG_CTE}, "
-    f"{_LATEST_CTE.format(cond=chr(10) + '    AND arrival_ts < TIMESTAMPTZ ' + repr('2024-12-15 00:00:00+00'))} "
+    f"{LATEST_CTE.format(cond=chr(10) + '    AND arrival_ts < TIMESTAMPTZ ' + repr('2024-12-15 00:00:00+00'))} "
     "SELECT * FROM replica")
 
 REDELIVERED_SQL = """
@@ -164,7 +164,7 @@ FROM t GROUP BY 1
 """
 
 MONTHS_NEEDING_BACKFILL_SQL = f"""
-WITH {TYPED_LOG_CTE}, {_LATEST_CTE.format(cond='')},
+WITH {TYPED_LOG_CTE}, {LATEST_CTE.format(cond='')},
 touched AS (
   SELECT coalesce(o.invoice_id, n.invoice_id) AS invoice_id, o.issue_date AS od, n.issue_date AS nd
   FROM invoices o FULL JOIN replica n ON o.invoice_id = n.invoice_id
@@ -178,7 +178,7 @@ SELECT mth AS issue_date_yearmonth, COUNT(DISTINCT invoice_id) AS invoices_touch
 """
 
 LEDGER_CORRECTIONS_SQL = f"""
-WITH {TYPED_LOG_CTE}, {_LATEST_CTE.format(cond='')},
+WITH {TYPED_LOG_CTE}, {LATEST_CTE.format(cond='')},
 o AS (
   SELECT business_id, m, SUM(i) AS iss, SUM(r) AS rec FROM (
     SELECT issuer_id AS business_id, CAST(date_trunc('month', issue_date) AS DATE) AS m, amount_usd AS i, 0 AS r

@@ -106,6 +106,22 @@ def top_issuers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.top_issuers_per_month(read_invoices(spark, data_dir))
 
 
+def ledger_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-months ledger as issued and received aggregates joined with a
+    full outer join (NULL businesses never match, as in the one-pass form)."""
+    return L.ledger_by_join(read_invoices(spark, data_dir))
+
+
+def issued_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact issued totals per issuer and month (NULL issuer as one group)."""
+    return L.issued_totals(read_invoices(spark, data_dir))
+
+
+def received_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact received totals per receiver and month (NULL receiver as one group)."""
+    return L.received_totals(read_invoices(spark, data_dir))
+
+
 # Reference SQL ---------------------------------------------------------------
 
 _ROLES_SQL = """
@@ -219,6 +235,18 @@ SELECT a.business_id, a.m AS issue_date_yearmonth, a.iss AS total_amount_issued,
 FROM led a LEFT JOIN led b ON a.business_id = b.business_id AND b.m = a.m - INTERVAL 1 MONTH
 """
 
+ISSUED_TOTALS_SQL = """
+SELECT issuer_id AS business_id, CAST(date_trunc('month', issue_date) AS DATE) AS issue_date_yearmonth,
+       SUM(amount_usd) AS total_amount_issued
+FROM invoices GROUP BY 1, 2
+"""
+
+RECEIVED_TOTALS_SQL = """
+SELECT receiver_id AS business_id, CAST(date_trunc('month', issue_date) AS DATE) AS issue_date_yearmonth,
+       SUM(amount_usd) AS total_amount_received
+FROM invoices GROUP BY 1, 2
+"""
+
 TOP_ISSUERS_SQL = """
 WITH t AS (
   SELECT CAST(date_trunc('month', issue_date) AS DATE) AS m, issuer_id, SUM(amount_usd) AS total

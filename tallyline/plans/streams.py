@@ -8,13 +8,12 @@ new work folder, and returns the sink table read back.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.operators.risk import issuer_history
+from tallyline.plans.changes import LATEST_CTE, TYPED_LOG_CTE
 from tallyline.session import work_dir
 from tallyline.sources.tables import read_changes, read_invoices
 from tallyline.streaming import jobs as S
@@ -122,8 +121,6 @@ def risk_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL ---------------------------------------------------------------
 
-from tallyline.plans.changes import TYPED_LOG_CTE, _LATEST_CTE  # noqa: E402  (shared SQL fragments)
-
 DECODE_SQL = r"""
 WITH rec AS (
   SELECT partition, "offset", value
@@ -194,7 +191,7 @@ FROM cr LEFT JOIN h ON h.issuer_id = cr.issuer_id
 """
 
 LIVE_LEDGER_SQL = f"""
-WITH {TYPED_LOG_CTE}, {_LATEST_CTE.format(cond='')},
+WITH {TYPED_LOG_CTE}, {LATEST_CTE.format(cond='')},
 roles AS (
   SELECT issuer_id AS business_id, 'issuer' AS role, CAST(date_trunc('month', issue_date) AS DATE) AS m, amount_usd
   FROM replica
@@ -204,5 +201,3 @@ SELECT business_id, m AS issue_date_yearmonth,
        SUM(CASE WHEN role = 'receiver' THEN amount_usd ELSE 0 END) AS total_amount_received
 FROM roles GROUP BY business_id, CASE WHEN business_id IS NULL THEN role END, m
 """
-
-del dt
