@@ -31,13 +31,14 @@ def latest_events(changes: DataFrame, before: dt.datetime | None = None) -> Data
     """Per invoice the applicable event with the largest (partition, offset).
 
     ``before`` keeps only records that arrived strictly before that UTC
-    instant. Returns ``invoice_id``, ``kind`` and the typed columns.
+    instant. Returns ``invoice_id``, ``kind``, the typed columns and the
+    deciding record's ``partition`` and ``offset``.
     """
     ev = changes.where(F.col("kind").isin(*APPLIED_KINDS))
     if before is not None:
         ev = ev.where(F.col("arrival_ts") < F.lit(before.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp"))
     latest = ev.groupBy("invoice_id").agg(F.max_by(
-        F.struct("kind", *VALUE_FIELDS), F.struct("partition", "offset")).alias("e"))
+        F.struct("kind", *VALUE_FIELDS, "partition", "offset"), F.struct("partition", "offset")).alias("e"))
     return latest.select("invoice_id", "e.*")
 
 

@@ -83,7 +83,9 @@ def decode_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict
 # Replica -------------------------------------------------------------------
 
 REPLICA_RANGE = "id_range"
-REPLICA = T.StructType(list(INVOICES.fields) + [T.StructField(REPLICA_RANGE, T.LongType())])
+POSITION = [T.StructField("pos_partition", T.IntegerType()), T.StructField("pos_offset", T.LongType()),
+            T.StructField("deleted", T.BooleanType())]
+REPLICA = T.StructType(list(INVOICES.fields) + POSITION + [T.StructField(REPLICA_RANGE, T.LongType())])
 
 
 def with_range(df: DataFrame, range_size: int) -> DataFrame:
@@ -93,26 +95,52 @@ def with_range(df: DataFrame, range_size: int) -> DataFrame:
 
 
 def bootstrap_replica(snapshot: DataFrame, root: str, range_size: int) -> None:
-    """Write the starting snapshot as the replica table (once)."""
+    """Write the starting snapshot as the replica table (once). Snapshot rows
+    take position (-1, -1), before any record of the topic."""
     spark = snapshot.sparkSession
     if table_exists(spark, root):
         return
-    (with_range(snapshot.select("invoice_id", *VALUE_FIELDS), range_size)
+    rows = snapshot.select("invoice_id", *VALUE_FIELDS, F.lit(-1).alias("pos_partition"),
+                           F.lit(-1).cast("bigint").alias("pos_offset"), F.lit(False).alias("deleted"))
+    (with_range(rows, range_size)
      .repartition(REPLICA_RANGE).sortWithinPartitions(REPLICA_RANGE, "invoice_id")
      .write.partitionBy(REPLICA_RANGE).parquet(root))
 
 
 def read_replica(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(REPLICA).parquet(root).drop(REPLICA_RANGE)
+    """The live rows of the replica table."""
+    return spark.read.schema(REPLICA).parquet(root).where(~F.col("deleted")).select("invoice_id", *VALUE_FIELDS)
+
+
+def merge_into_replica(latest: DataFrame, root: str, range_size: int) -> tuple[list, DataFrame, DataFrame]:
+    """Merge one batch's latest events with the touched id ranges (not yet written).
+
+    Each replica row remembers the (partition, offset) of the record that
+    wrote it, and a delete leaves a row marked deleted, so an event only wins
+    over a row written from an earlier position. The merge is therefore
+    idempotent and order-insensitive: replaying a batch, or reading landed
+    files out of order, leaves the same replica. Returns the touched ranges,
+    the previous rows of the touched invoices and the merged rows of the
+    touched ranges, both materialised.
+    """
+    spark = latest.sparkSession
+    events = with_range(latest.select(
+        "invoice_id", *VALUE_FIELDS, F.col("partition").alias("pos_partition"), F.col("offset").alias("pos_offset"),
+        (F.col("kind") == "delete").alias("deleted")), range_size)
+    touched = [r[0] for r in events.select(REPLICA_RANGE).distinct().collect()]
+    cols = REPLICA.names
+    current = read_partitions(spark, root, REPLICA, REPLICA_RANGE, touched).select(*cols)
+    merged = (current.unionByName(events.select(*cols)).groupBy("invoice_id")
+              .agg(F.max_by(F.struct(*cols), F.struct("pos_partition", "pos_offset")).alias("w"))
+              .select("w.*")).checkpoint()
+    previous = current.join(events.select("invoice_id"), "invoice_id", "left_semi").checkpoint()
+    return touched, previous, merged
 
 
 def apply_batch_to_replica(latest: DataFrame, root: str, range_size: int) -> None:
     """Upsert one batch's latest events into the replica; deletes remove rows."""
-    ranged = with_range(latest, range_size)
-    upserts = ranged.where(F.col("kind") != "delete").select("invoice_id", *VALUE_FIELDS, REPLICA_RANGE)
-    deletes = ranged.where(F.col("kind") == "delete").select("invoice_id", REPLICA_RANGE)
-    upsert_partitions(upserts, root, REPLICA, ["invoice_id"], REPLICA_RANGE, deleted=deletes,
-                      sort_by=["invoice_id"])
+    touched, _, merged = merge_into_replica(latest, root, range_size)
+    write_partitions(merged, root, REPLICA_RANGE, touched, REPLICA, ["invoice_id"])
 
 
 def _batch_latest(batch: DataFrame) -> DataFrame:
@@ -181,10 +209,11 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
     (the snapshot's ledger deltas), ``deltas/batch_id=N`` (one signed delta
     per micro-batch: the previous version of each touched invoice retracted,
     the new one added) and ``ledger`` (month-partitioned, the published
-    table). Per batch: the delta is written once (a rerun finds it and skips
-    it, since the replica may already hold the batch), the replica is
-    upserted, and the touched months of ``ledger`` are recomputed from base
-    plus deltas, so every step is safe to repeat.
+    table). Per batch: the touched invoices are merged with the replica
+    (position-aware, see ``merge_into_replica``), the delta between their
+    previous and merged rows is written once (a rerun finds it), the replica
+    ranges are rewritten, and the touched months of ``ledger`` are recomputed
+    from base plus deltas, so every step is safe to repeat.
     """
     spark = records.sparkSession
     replica_root, base_root = f"{root}/replica", f"{root}/base"
@@ -199,17 +228,15 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
     def each(batch: DataFrame, batch_id: int) -> None:
         delta_path = f"{deltas_root}/batch_id={batch_id}"
         latest = _batch_latest(batch)
+        touched, previous, merged = merge_into_replica(latest, replica_root, range_size)
         if not table_exists(spark, delta_path):
-            keys = latest.select("invoice_id", F.floor(F.col("invoice_id") / F.lit(range_size))
-                                 .cast("bigint").alias(REPLICA_RANGE))
-            ranges = [r[0] for r in keys.select(REPLICA_RANGE).distinct().collect()]
-            if ranges:
-                current = read_partitions(spark, replica_root, REPLICA, REPLICA_RANGE, ranges).drop(REPLICA_RANGE)
-            else:
-                current = snapshot.limit(0).select("invoice_id", *VALUE_FIELDS)
-            delta = ledger_delta(current, latest)
-            delta.select(*state_cols).write.mode("overwrite").parquet(delta_path)
-        apply_batch_to_replica(latest, replica_root, range_size)
+            # Written before the replica: a retry after a crash in between
+            # finds the delta and only redoes the (idempotent) replica write.
+            old = previous.where(~F.col("deleted")).select("invoice_id", *VALUE_FIELDS)
+            new = merged.join(latest.select("invoice_id"), "invoice_id", "left_semi").select(
+                "invoice_id", F.when(F.col("deleted"), "delete").otherwise("update").alias("kind"), *VALUE_FIELDS)
+            ledger_delta(old, new).select(*state_cols).write.mode("overwrite").parquet(delta_path)
+        write_partitions(merged, replica_root, REPLICA_RANGE, touched, REPLICA, ["invoice_id"])
         d = spark.read.schema(LEDGER_STATE).parquet(delta_path)
         months = [r[0] for r in d.select("issue_date_yearmonth").distinct().collect()]
         if not months:
