@@ -11,12 +11,13 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode White_Space property, as a Java regex class.
 WHITE = r"\p{IsWhite_Space}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """NFKC, case-folded, trimmed, white-space runs collapsed to one space."""
     def one(s):
@@ -26,7 +27,7 @@ def normalize_name(names: pd.Series) -> pd.Series:
     return names.map(one)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """The Unicode NFC form."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
