@@ -83,8 +83,15 @@ def parse_envelope(value: Column) -> tuple[Column, Column]:
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per record: copies landed twice share topic, partition and offset."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    """One row per record.
+
+    A record landed twice is an exact copy (same topic, partition and offset,
+    hence same bytes), so a whole-row ``distinct`` removes it. It runs as a
+    hash aggregate with map-side combining, where keeping one row per key
+    with ``dropDuplicates`` would need a sort-based aggregate over the
+    variable-length payloads.
+    """
+    return records.distinct()
 
 
 def decode_changes(records: DataFrame) -> DataFrame:

@@ -83,10 +83,11 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     change records in (partition, offset) order. A non-delete event opens a
     version unless its columns equal the open version's; a delete closes the
     open version. Only invoices with events go through the window; the rest
-    have one open version straight from the snapshot.
+    have one open version straight from the snapshot. The applied events
+    are materialised once, as three branches read them.
     """
     ev = changes.where(F.col("kind").isin(*APPLIED_KINDS)).select(
-        "invoice_id", "kind", *VALUE_FIELDS, "arrival_ts", "partition", "offset")
+        "invoice_id", "kind", *VALUE_FIELDS, "arrival_ts", "partition", "offset").checkpoint()
     keys = ev.select("invoice_id").distinct()
     snap = snapshot.select("invoice_id", *VALUE_FIELDS)
     quiet = snap.join(keys, "invoice_id", "left_anti").select(

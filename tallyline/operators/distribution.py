@@ -38,23 +38,39 @@ def amount_histogram(invoices: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("invoices"), F.sum("amount_usd").alias("total_amount")))
 
 
+def _cents_bucket(cents: F.Column) -> F.Column:
+    """A code increasing with ``cents`` (>= 0): digit count, then the leading
+    three digits. A bucket spans at most 10^(digits-3) cent values."""
+    digits = F.length(cents.cast("string"))
+    lead = F.floor(cents / F.pow(F.lit(10), F.greatest(digits - 3, F.lit(0)))).cast("bigint")
+    return (digits.cast("bigint") * 1000 + lead).cast("bigint")
+
+
 def issuer_medians(invoices: DataFrame, min_invoices: int = 20) -> DataFrame:
     """Per issuer with at least ``min_invoices`` invoices: n and the lower
-    median (the ceil(n/2)-th smallest absolute amount).
+    median (the ceil(n/2)-th smallest absolute amount), exactly.
 
-    The invoices are first reduced to a count per (issuer, absolute amount),
-    aggregated map-side and shuffled on both columns, so a very active
-    issuer is spread over many tasks; only its distinct amounts then pass
-    through the running-count window.
+    Selection in two levels so that no task ever holds a whole issuer:
+    counts per (issuer, amount) are combined map-side; their per-issuer
+    running total runs over coarse buckets (at most a few thousand per
+    issuer) to find the bucket holding the median, and only the amounts of
+    that one bucket are ranked.
     """
-    inv = invoices.where(F.col("issuer_id").isNotNull()).select("issuer_id", F.abs("amount_usd").alias("a"))
-    hist = inv.groupBy("issuer_id", "a").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("issuer_id").orderBy("a").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wi = Window.partitionBy("issuer_id")
-    run = hist.select("issuer_id", "a", F.sum("c").over(w).alias("upto"), F.sum("c").over(wi).alias("n"))
-    run = run.where(F.col("n") >= min_invoices)
+    inv = invoices.where(F.col("issuer_id").isNotNull()).select(
+        "issuer_id", F.abs("amount_usd").alias("a"))
+    hist = (inv.groupBy("issuer_id", "a").agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("b", _cents_bucket((F.col("a") * 100).cast("bigint"))))
+    buckets = hist.groupBy("issuer_id", "b").agg(F.sum("c").alias("bc"))
+    w = Window.partitionBy("issuer_id").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = buckets.select("issuer_id", "b", "bc", F.sum("bc").over(w).alias("upto"),
+                         F.sum("bc").over(Window.partitionBy("issuer_id")).alias("n"))
     target = F.ceil(F.col("n") / F.lit(2))
-    return (run.where(F.col("upto") >= target)
+    hit = (run.where((F.col("n") >= min_invoices) & (F.col("upto") >= target) & (F.col("upto") - F.col("bc") < target))
+           .select("issuer_id", "b", "n", (target - (F.col("upto") - F.col("bc"))).alias("rank_in_bucket")))
+    inside = hist.join(hit, ["issuer_id", "b"])
+    wb = Window.partitionBy("issuer_id").orderBy("a").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.select("issuer_id", "a", "n", "rank_in_bucket", F.sum("c").over(wb).alias("upto"))
+    return (ranked.where(F.col("upto") >= F.col("rank_in_bucket"))
             .groupBy("issuer_id").agg(F.min("a").alias("issuer_median"), F.first("n").alias("issuer_invoices")))
 
 
@@ -110,11 +126,12 @@ def frequent_receivers(invoices: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts per (month, receiver) are exact, aggregated map-side before the
     shuffle, which is as cheap as a sketch here and needs no error margin;
-    the month total comes from the same counts.
+    the month totals (one row per month) come from the same counts and are
+    joined back, so no task ever holds a whole month.
     """
     c = (invoices.groupBy(month_start("issue_date").alias("issue_date_yearmonth"), "receiver_id")
          .agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("issue_date_yearmonth")
-    return (c.withColumn("n", F.sum("c").over(w))
-            .where(F.col("receiver_id").isNotNull() & (F.col("c") >= F.col("n") * F.lit(share)))
+    n = c.groupBy("issue_date_yearmonth").agg(F.sum("c").alias("n"))
+    return (c.where(F.col("receiver_id").isNotNull()).join(n, "issue_date_yearmonth")
+            .where(F.col("c") >= F.col("n") * F.lit(share))
             .select("issue_date_yearmonth", "receiver_id", F.col("c").alias("invoices_estimate")))

@@ -54,18 +54,22 @@ def business_clusters(invoices: DataFrame, max_rounds: int = 100) -> DataFrame:
         F.col("node").alias("business_id"), F.col("label").alias("cluster_id"), "cluster_size")
 
 
-def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                     max_rounds: int = 300) -> DataFrame:
     """Damped random-walk score on the payer -> payee graph.
 
     Edge receiver -> issuer weighted by the sum of positive amounts; nodes
     without out-edges spread their score evenly. Power iteration until the
     total absolute change is below ``tol``. Edge weights are normalised once
-    and checkpointed; each round joins scores to edges and aggregates
-    contributions per payee, and the dangling mass is one scalar aggregate.
+    and checkpointed. Each round joins scores to edges, sums contributions
+    per payee, and is checkpointed (each round reads the previous scores
+    twice, so an uncut plan would double every round); one aggregate over
+    the checkpoint yields both the change and the next dangling mass.
     """
     nodes = business_nodes(invoices).checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("node").alias("business_id"), F.lit(0.0).alias("rank"))
     pos = both_parties(invoices).where(
         (F.col("issuer_id") != F.col("receiver_id")) & (F.col("amount_usd") > 0))
     w = (pos.groupBy(F.col("receiver_id").alias("src"), F.col("issuer_id").alias("dst"))
@@ -76,9 +80,9 @@ def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-
     rank = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
         F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = rank.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
-        dangling = rank.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (edges.join(rank.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         new = rank.join(contrib, "node", "left").select(
@@ -86,8 +90,10 @@ def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             F.col("rank").alias("old"))
         new = new.checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        delta, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))),
+                                  F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
+        dangling = dangling or 0.0
         rank = new.drop("old")
-        if delta < tol:
+        if (delta or 0.0) < tol:
             break
     return rank.select(F.col("node").alias("business_id"), "rank")

@@ -61,6 +61,15 @@ def role_rows(invoices: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def project_role(invoices: DataFrame, role: str) -> DataFrame:
+    """One role of each invoice as ``business_id`` with its month and amount
+    (``role`` is 'issuer' or 'receiver')."""
+    if role not in ("issuer", "receiver"):
+        raise ValueError("role must be 'issuer' or 'receiver'")
+    return invoices.select(F.col(f"{role}_id").alias("business_id"),
+                           month_start("issue_date").alias("issue_date_yearmonth"), "amount_usd")
+
+
 def _role_sum(role: str) -> Column:
     return F.sum(F.when(F.col("role") == role, F.col("amount_usd")).otherwise(zero_amount()))
 

@@ -75,3 +75,15 @@ def ledger_pushdown_query(run_date_month: str) -> str:
                COALESCE(r.total_amount_received, 0) AS total_amount_received
         FROM issuers i FULL JOIN receivers r
           ON i.business_id = r.business_id AND i.issue_date_yearmonth = r.issue_date_yearmonth"""
+
+
+def append_rows(df: DataFrame, target: str, batch_size: int = 10_000, jdbc_table: str | None = None,
+                props: dict | None = None) -> None:
+    """Append rows to a Parquet folder, or to a database table over JDBC in
+    insert batches of ``batch_size``. Errors propagate to the caller."""
+    if jdbc_table:
+        opts = dict(props or {})
+        opts["batchsize"] = str(batch_size)
+        df.write.mode("append").jdbc(target, jdbc_table, properties=opts)
+    else:
+        df.write.mode("append").parquet(target)

@@ -9,7 +9,9 @@ month.
 Overwrites target whole month folders: re-running a month replaces it,
 other months are untouched, and a month that has become empty is cleared.
 Plain Parquet overwrites are not atomic, so one writer per root is assumed
-and a failed run is simply re-run.
+and a failed run is simply re-run. Writes use the ``rebalance`` hint, so
+adaptive execution sizes the files and splits a skewed month over several
+tasks instead of funnelling it into one.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def month_path(root: str, month: dt.date) -> str:
 
 def write_ledger(ledger: DataFrame, root: str) -> None:
     """Write (replace) the whole export root, partitioned by month."""
-    ledger.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(root)
+    ledger.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(root)
 
 
 def overwrite_month(ledger: DataFrame, root: str, month: dt.date) -> None:
@@ -51,7 +53,7 @@ def overwrite_month(ledger: DataFrame, root: str, month: dt.date) -> None:
     the month has no rows any more; the other months stay as they are.
     """
     rows = ledger.where(F.col(MONTH) == date_literal(month)).drop(MONTH)
-    rows.coalesce(1).write.mode("overwrite").parquet(month_path(root, month))
+    rows.hint("rebalance").write.mode("overwrite").parquet(month_path(root, month))
 
 
 def clear_month(spark: SparkSession, root: str, month: dt.date, schema: T.StructType,
@@ -81,7 +83,7 @@ def refresh_months(ledger: DataFrame, root: str, first_month: dt.date, last_mont
     in_range = (F.col(MONTH) >= date_literal(first_month)) & (F.col(MONTH) <= date_literal(last_month))
     ledger = ledger.where(in_range).checkpoint()
     present = {r[0] for r in ledger.select(MONTH).distinct().collect()}
-    (ledger.repartition(MONTH).write.mode("overwrite")
+    (ledger.hint("rebalance", MONTH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(root))
     for month in months_between(first_month, last_month):
         if month not in present:

@@ -72,6 +72,23 @@ def _start(writer, path: str | None = None, trigger: dict | None = None) -> Stre
     return writer.start(path) if path else writer.start()
 
 
+def write_stream(df: DataFrame, fmt: str = "console", checkpoint: str | None = None, trigger: dict | None = None,
+                 path: str | None = None, output_mode: str = "append") -> StreamingQuery:
+    """Start any streaming frame on a sink. A durable sink (files, tables)
+    requires a checkpoint, or every restart would replay the topic from the
+    start; console and memory sinks may run without one."""
+    durable = fmt not in ("console", "memory")
+    if durable and not checkpoint:
+        raise ValueError(f"a {fmt} sink needs a checkpoint location")
+    w = df.writeStream.format(fmt).outputMode(output_mode)
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    if fmt == "memory":
+        w = w.queryName(path or "stream_rows")
+        path = None
+    return _start(w, path if durable else None, trigger)
+
+
 def decode_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
                   fmt: str = "parquet", dedup_horizon: str | None = None) -> StreamingQuery:
     """Decode every record into flat invoice columns and append them to a sink."""
@@ -177,6 +194,7 @@ LEDGER_STATE = T.StructType([
     T.StructField("dn_issued", T.LongType()),
     T.StructField("dn_received", T.LongType()),
 ])
+LEDGER_DELTAS = T.StructType(list(LEDGER_STATE.fields) + [T.StructField("batch_id", T.LongType())])
 LIVE_LEDGER = T.StructType([
     T.StructField("business_id", T.LongType()),
     T.StructField("null_role", T.StringType()),
@@ -206,10 +224,10 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
     """Keep the monthly ledger current from the change stream.
 
     Layout under ``root``: ``replica`` (as in ``replica_stream``), ``base``
-    (the snapshot's ledger deltas), ``deltas/batch_id=N`` (one signed delta
-    per micro-batch: the previous version of each touched invoice retracted,
-    the new one added) and ``ledger`` (month-partitioned, the published
-    table). Per batch: the touched invoices are merged with the replica
+    (the snapshot's ledger in delta form), ``deltas/batch_id=N`` (one signed
+    delta per micro-batch: the previous version of each touched invoice
+    retracted, the new one added) and ``ledger`` (the published table); all
+    three ledger tables are partitioned by month. Per batch: the touched invoices are merged with the replica
     (position-aware, see ``merge_into_replica``), the delta between their
     previous and merged rows is written once (a rerun finds it), the replica
     ranges are rewritten, and the touched months of ``ledger`` are recomputed
@@ -221,7 +239,8 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
     bootstrap_replica(snapshot, replica_root, range_size)
     state_cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_STATE.fields]
     if not table_exists(spark, base_root):
-        ledger_counts(snapshot).select(*state_cols).write.parquet(base_root)
+        (ledger_counts(snapshot).select(*state_cols).hint("rebalance", "issue_date_yearmonth")
+         .write.partitionBy("issue_date_yearmonth").parquet(base_root))
         folded = _fold(spark.read.schema(LEDGER_STATE).parquet(base_root))
         folded.repartition("issue_date_yearmonth").write.partitionBy("issue_date_yearmonth").parquet(ledger_root)
 
@@ -235,14 +254,16 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
             old = previous.where(~F.col("deleted")).select("invoice_id", *VALUE_FIELDS)
             new = merged.join(latest.select("invoice_id"), "invoice_id", "left_semi").select(
                 "invoice_id", F.when(F.col("deleted"), "delete").otherwise("update").alias("kind"), *VALUE_FIELDS)
-            ledger_delta(old, new).select(*state_cols).write.mode("overwrite").parquet(delta_path)
+            (ledger_delta(old, new).select(*state_cols).write.mode("overwrite")
+             .partitionBy("issue_date_yearmonth").parquet(delta_path))
         write_partitions(merged, replica_root, REPLICA_RANGE, touched, REPLICA, ["invoice_id"])
         d = spark.read.schema(LEDGER_STATE).parquet(delta_path)
         months = [r[0] for r in d.select("issue_date_yearmonth").distinct().collect()]
         if not months:
             return
+        # Base and deltas are partitioned by month: only the touched months are read.
         parts = (spark.read.schema(LEDGER_STATE).parquet(base_root)
-                 .unionByName(spark.read.schema(LEDGER_STATE).parquet(deltas_root).select(*LEDGER_STATE.names))
+                 .unionByName(spark.read.schema(LEDGER_DELTAS).parquet(deltas_root).select(*LEDGER_STATE.names))
                  .where(F.col("issue_date_yearmonth").isin(months)))
         write_partitions(_fold(parts).checkpoint(), ledger_root, "issue_date_yearmonth", months, LIVE_LEDGER)
 

@@ -115,3 +115,10 @@ def test_version_history(spark, records):
     assert h[(1, 1)].valid_to == h[(1, 2)].valid_from and h[(1, 2)].valid_to is None
     # invoice 9 has no events: one open version
     assert h[(9, 1)].valid_from is None and h[(9, 1)].valid_to is None
+
+
+def test_write_stream_needs_checkpoint_for_files(spark, tmp_path):
+    from tallyline.streaming.jobs import write_stream
+    stream = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    with pytest.raises(ValueError):
+        write_stream(stream, "parquet", path=str(tmp_path / "out"))

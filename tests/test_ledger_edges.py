@@ -122,3 +122,10 @@ def test_last_n_months_counts(edge):
     assert (5, 1, D("20.00"), 1, D("20.00")) in got
     with pytest.raises(ValueError):
         L.last_n_months(edge, M(2024, 2, 20), 0)
+
+
+def test_project_role(edge):
+    rows = {(r.business_id, r.amount_usd) for r in L.project_role(edge, "receiver").collect()}
+    assert (None, D("3.00")) in rows and (5, D("20.00")) in rows
+    with pytest.raises(ValueError):
+        L.project_role(edge, "payer")
