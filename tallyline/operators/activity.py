@@ -88,17 +88,22 @@ def monthly_active_businesses(invoices: DataFrame) -> DataFrame:
 
 
 def cohort_retention(invoices: DataFrame) -> DataFrame:
-    """Issuers still active n months after their first month, by first month."""
+    """Issuers still active n months after their first month, by first month.
+
+    One scan: distinct (issuer, month) pairs, the first month per issuer as a
+    window over that issuer's months, counts per (cohort, months since), and
+    the cohort size read off month 0 (every issuer is active in its first
+    month) by a window over the cohort's few rows.
+    """
     act = (invoices.where(F.col("issuer_id").isNotNull())
            .select("issuer_id", month_start("issue_date").alias("m")).distinct())
-    first = act.groupBy("issuer_id").agg(F.min("m").alias("cohort_month"))
-    j = act.join(first, "issuer_id")
+    first = act.withColumn("cohort_month", F.min("m").over(Window.partitionBy("issuer_id")))
     since = F.months_between("m", "cohort_month").cast("int")
-    active = j.groupBy("cohort_month", since.alias("months_since")).agg(
+    active = first.groupBy("cohort_month", since.alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_issuers"))
-    size = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return active.join(size, "cohort_month").select(
-        "cohort_month", "months_since", "active_issuers", "cohort_size")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_issuers"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_since", "active_issuers", size.alias("cohort_size"))
 
 
 def hourly_profile(invoices: DataFrame) -> DataFrame:

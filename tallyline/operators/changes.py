@@ -49,9 +49,15 @@ def apply_changes(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.select("invoice_id", *VALUE_FIELDS).unionByName(upserts)
 
 
+def materialised_latest(records: DataFrame, before: dt.datetime | None = None) -> DataFrame:
+    """The latest event per invoice, written once: it is small next to the
+    records, and the jobs below read it more than once."""
+    return latest_events(typed_log(records), before).checkpoint()
+
+
 def replica(snapshot: DataFrame, records: DataFrame, before: dt.datetime | None = None) -> DataFrame:
     """The invoice table after applying the change records (up to ``before``)."""
-    return apply_changes(snapshot, latest_events(typed_log(records), before))
+    return apply_changes(snapshot, materialised_latest(records, before))
 
 
 def _same_row(a: str, b: str) -> Column:
@@ -180,7 +186,7 @@ def _touched(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
 def months_needing_backfill(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     """Months whose ledger is stale after the change stream, with the number
     of distinct touched invoices in each."""
-    t = _touched(snapshot, latest_events(typed_log(records)))
+    t = _touched(snapshot, materialised_latest(records))
     months = F.array_compact(F.array(month_start(F.col("old.issue_date")),
                                      month_start(F.col("new.issue_date"))))
     return (t.select("invoice_id", F.explode(F.array_distinct(months)).alias("issue_date_yearmonth"))
@@ -228,7 +234,7 @@ def ledger_corrections(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     The new totals are the old ledger plus the delta of the touched invoices,
     so only the changed keys are joined back to the full ledger.
     """
-    delta = ledger_delta(snapshot, latest_events(typed_log(records))).where(
+    delta = ledger_delta(snapshot, materialised_latest(records)).where(
         F.col("business_id").isNotNull()
         & ((F.col("d_issued") != 0) | (F.col("d_received") != 0)))
     old = monthly_ledger(snapshot).where(F.col("business_id").isNotNull())

@@ -126,12 +126,12 @@ def frequent_receivers(invoices: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts per (month, receiver) are exact, aggregated map-side before the
     shuffle, which is as cheap as a sketch here and needs no error margin;
-    the month totals (one row per month) come from the same counts and are
-    joined back, so no task ever holds a whole month.
+    the month total is a window sum over those counts, so the invoices are
+    scanned once and the window sees one row per receiver and month.
     """
     c = (invoices.groupBy(month_start("issue_date").alias("issue_date_yearmonth"), "receiver_id")
          .agg(F.count(F.lit(1)).alias("c")))
-    n = c.groupBy("issue_date_yearmonth").agg(F.sum("c").alias("n"))
-    return (c.where(F.col("receiver_id").isNotNull()).join(n, "issue_date_yearmonth")
-            .where(F.col("c") >= F.col("n") * F.lit(share))
+    w = Window.partitionBy("issue_date_yearmonth")
+    return (c.withColumn("n", F.sum("c").over(w))
+            .where(F.col("receiver_id").isNotNull() & (F.col("c") >= F.col("n") * F.lit(share)))
             .select("issue_date_yearmonth", "receiver_id", F.col("c").alias("invoices_estimate")))

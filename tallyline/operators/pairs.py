@@ -95,11 +95,11 @@ def three_party_cycles(invoices: DataFrame) -> DataFrame:
     to higher-ordered nodes, then closed by v→w. Wedges are thus never
     expanded at a hub, which bounds the work to O(edges^1.5) even when a few
     businesses trade with everyone. The cycle is then rotated to start at its
-    smallest id.
+    smallest id. The edge list is materialised once, as four steps read it.
     """
     edges = (both_parties(invoices).where(F.col("issuer_id") != F.col("receiver_id"))
              .groupBy(F.col("issuer_id").alias("src"), F.col("receiver_id").alias("dst"))
-             .agg(F.sum("amount_usd").alias("total")))
+             .agg(F.sum("amount_usd").alias("total"))).checkpoint()
     ends = edges.select(F.explode(F.array(
         F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
         F.struct(F.col("dst").alias("node"), F.col("src").alias("other")))).alias("e")).select("e.*")

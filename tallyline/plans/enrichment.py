@@ -10,7 +10,9 @@ from tallyline.sources.tables import read_correspondence, read_customers, read_i
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_profiles(read_profiles(spark, data_dir))
+    """Latest profile per business, materialised once: one row per business,
+    and joins for both parties read it twice."""
+    return latest_profiles(read_profiles(spark, data_dir)).checkpoint()
 
 
 def invoice_party_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
