@@ -54,46 +54,55 @@ def business_clusters(invoices: DataFrame, max_rounds: int = 100) -> DataFrame:
         F.col("node").alias("business_id"), F.col("label").alias("cluster_id"), "cluster_size")
 
 
+# Largest score table broadcast to the edges (about 32 bytes per node).
+BROADCAST_SCORE_BYTES = 256 * 1024 * 1024
+
+
 def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                    max_rounds: int = 300) -> DataFrame:
+                    max_rounds: int = 400, rounds_per_check: int = 10) -> DataFrame:
     """Damped random-walk score on the payer -> payee graph.
 
     Edge receiver -> issuer weighted by the sum of positive amounts; nodes
-    without out-edges spread their score evenly. Power iteration until the
-    total absolute change is below ``tol``. Edge weights are normalised once
-    and checkpointed. Each round joins scores to edges, sums contributions
-    per payee, and is checkpointed (each round reads the previous scores
-    twice, so an uncut plan would double every round); one aggregate over
-    the checkpoint yields both the change and the next dangling mass.
+    without out-edges spread their score evenly, like the teleport. With the
+    dangling mass spread by the teleport vector, the scores are the
+    normalised solution of x = (1 - d)/N + d * P x, where P moves score along
+    out-edges only; so each round needs no global sum. A round reads the
+    previous scores once (joined to the normalised out-edges, where they are
+    the small side, then summed per node with a zero row for every node), so
+    ``rounds_per_check`` rounds chain into one job;
+    after each batch of rounds the scores are checkpointed and the change is
+    measured. The result is divided by its total, so ranks sum to 1. The
+    score table has exactly one row per node, counted up front, so it is
+    broadcast to the edges when that count keeps it under
+    ``BROADCAST_SCORE_BYTES``; otherwise the join shuffles.
     """
     nodes = business_nodes(invoices).checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("business_id"), F.lit(0.0).alias("rank"))
     pos = both_parties(invoices).where(
         (F.col("issuer_id") != F.col("receiver_id")) & (F.col("amount_usd") > 0))
     w = (pos.groupBy(F.col("receiver_id").alias("src"), F.col("issuer_id").alias("dst"))
          .agg(F.sum("amount_usd").cast("double").alias("w")))
     out_w = w.groupBy("src").agg(F.sum("w").alias("out_w"))
     edges = w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    rank = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-        F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = rank.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
+    n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("node").alias("business_id"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        contrib = (edges.join(rank.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        new = rank.join(contrib, "node", "left").select(
-            "node", "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            F.col("rank").alias("old"))
-        new = new.checkpoint()
-        delta, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))),
-                                  F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
-        dangling = dangling or 0.0
-        rank = new.drop("old")
-        if (delta or 0.0) < tol:
+    fits = n * 32 <= BROADCAST_SCORE_BYTES
+    every_node = nodes.select("node", F.lit(0.0).alias("c"))
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    done = 0
+    while done < max_rounds:
+        prev = x
+        for _ in range(rounds_per_check):
+            moved = edges.join(F.broadcast(x) if fits else x, edges["src"] == x["node"]).select(
+                F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("c"))
+            x = (moved.unionByName(every_node).groupBy("node")
+                 .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("x")))
+        done += rounds_per_check
+        x = x.checkpoint()
+        change = x.join(prev.withColumnRenamed("x", "old"), "node").agg(
+            F.sum(F.abs(F.col("x") - F.col("old")))).first()[0] or 0.0
+        if change < tol:
             break
-    return rank.select(F.col("node").alias("business_id"), "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("node").alias("business_id"), (F.col("x") / F.lit(total)).alias("rank"))
