@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.changes import TYPED_ENVELOPE, dedupe_records, message_text, typed_changes
 from tallyline.functions.dates import month_start
 from tallyline.operators.ledger import monthly_ledger, role_rows
+from tallyline.session import materialise
 
 APPLIED_KINDS = ("create", "update", "snapshot", "delete")
 VALUE_FIELDS = ["issue_date", "issuer_id", "receiver_id", "amount_usd"]
@@ -52,7 +53,7 @@ def apply_changes(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
 def materialised_latest(records: DataFrame, before: dt.datetime | None = None) -> DataFrame:
     """The latest event per invoice, written once: it is small next to the
     records, and the jobs below read it more than once."""
-    return latest_events(typed_log(records), before).checkpoint()
+    return materialise(latest_events(typed_log(records), before))
 
 
 def replica(snapshot: DataFrame, records: DataFrame, before: dt.datetime | None = None) -> DataFrame:
@@ -92,8 +93,8 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     have one open version straight from the snapshot. The applied events
     are materialised once, as three branches read them.
     """
-    ev = changes.where(F.col("kind").isin(*APPLIED_KINDS)).select(
-        "invoice_id", "kind", *VALUE_FIELDS, "arrival_ts", "partition", "offset").checkpoint()
+    ev = materialise(changes.where(F.col("kind").isin(*APPLIED_KINDS)).select(
+        "invoice_id", "kind", *VALUE_FIELDS, "arrival_ts", "partition", "offset"))
     keys = ev.select("invoice_id").distinct()
     snap = snapshot.select("invoice_id", *VALUE_FIELDS)
     quiet = snap.join(keys, "invoice_id", "left_anti").select(

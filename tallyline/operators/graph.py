@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.pairs import both_parties
+from tallyline.session import materialise
 
 
 def business_nodes(invoices: DataFrame) -> DataFrame:
@@ -33,9 +34,9 @@ def business_clusters(invoices: DataFrame, max_rounds: int = 100) -> DataFrame:
     pairs = both_parties(invoices).where(F.col("issuer_id") != F.col("receiver_id"))
     edges = (pairs.select(F.least("issuer_id", "receiver_id").alias("a"),
                           F.greatest("issuer_id", "receiver_id").alias("b")).distinct())
-    adj = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
-    labels = business_nodes(invoices).select("node", F.col("node").alias("label")).checkpoint()
+    adj = materialise(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
+    labels = materialise(business_nodes(invoices).select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         from_nbrs = adj.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label")
@@ -43,7 +44,7 @@ def business_clusters(invoices: DataFrame, max_rounds: int = 100) -> DataFrame:
         jump = hop.alias("h").join(hop.alias("p"), F.col("h.label") == F.col("p.node"), "left").select(
             F.col("h.node").alias("node"),
             F.least(F.col("h.label"), F.coalesce(F.col("p.label"), F.col("h.label"))).alias("label"))
-        jump = jump.checkpoint()
+        jump = materialise(jump)
         changed = jump.alias("n").join(labels.alias("o"), "node").where(
             F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = jump
@@ -59,7 +60,7 @@ BROADCAST_SCORE_BYTES = 256 * 1024 * 1024
 
 
 def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                    max_rounds: int = 400, rounds_per_check: int = 10) -> DataFrame:
+                    max_rounds: int = 400, rounds_per_check: int = 3) -> DataFrame:
     """Damped random-walk score on the payer -> payee graph.
 
     Edge receiver -> issuer weighted by the sum of positive amounts; nodes
@@ -76,13 +77,13 @@ def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-
     broadcast to the edges when that count keeps it under
     ``BROADCAST_SCORE_BYTES``; otherwise the join shuffles.
     """
-    nodes = business_nodes(invoices).checkpoint()
+    nodes = materialise(business_nodes(invoices))
     pos = both_parties(invoices).where(
         (F.col("issuer_id") != F.col("receiver_id")) & (F.col("amount_usd") > 0))
     w = (pos.groupBy(F.col("receiver_id").alias("src"), F.col("issuer_id").alias("dst"))
          .agg(F.sum("amount_usd").cast("double").alias("w")))
     out_w = w.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges = w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    edges = materialise(w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("business_id"), F.lit(0.0).alias("rank"))
@@ -99,7 +100,7 @@ def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-
             x = (moved.unionByName(every_node).groupBy("node")
                  .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("x")))
         done += rounds_per_check
-        x = x.checkpoint()
+        x = materialise(x)
         change = x.join(prev.withColumnRenamed("x", "old"), "node").agg(
             F.sum(F.abs(F.col("x") - F.col("old")))).first()[0] or 0.0
         if change < tol:

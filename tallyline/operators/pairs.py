@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.changes import ntz_to_micros
+from tallyline.session import materialise
 
 
 def both_parties(invoices: DataFrame) -> DataFrame:
@@ -97,9 +98,9 @@ def three_party_cycles(invoices: DataFrame) -> DataFrame:
     businesses trade with everyone. The cycle is then rotated to start at its
     smallest id. The edge list is materialised once, as four steps read it.
     """
-    edges = (both_parties(invoices).where(F.col("issuer_id") != F.col("receiver_id"))
+    edges = materialise((both_parties(invoices).where(F.col("issuer_id") != F.col("receiver_id"))
              .groupBy(F.col("issuer_id").alias("src"), F.col("receiver_id").alias("dst"))
-             .agg(F.sum("amount_usd").alias("total"))).checkpoint()
+             .agg(F.sum("amount_usd").alias("total"))))
     ends = edges.select(F.explode(F.array(
         F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
         F.struct(F.col("dst").alias("node"), F.col("src").alias("other")))).alias("e")).select("e.*")

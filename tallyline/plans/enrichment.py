@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.profiles import latest_profiles
 from tallyline.operators import enrich as E
+from tallyline.session import materialise
 from tallyline.sources.tables import read_correspondence, read_customers, read_invoices, read_profiles
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest profile per business, materialised once: one row per business,
     and joins for both parties read it twice."""
-    return latest_profiles(read_profiles(spark, data_dir)).checkpoint()
+    return materialise(latest_profiles(read_profiles(spark, data_dir)))
 
 
 def invoice_party_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

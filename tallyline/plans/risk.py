@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import model as M
 from tallyline.operators import risk as R
-from tallyline.session import work_dir
+from tallyline.session import materialise, work_dir
 from tallyline.sources.tables import read_customers, read_invoices, read_reviews
 
 TRAINING_CUTOFF = dt.datetime(2024, 7, 1)
@@ -33,7 +33,7 @@ def train_and_score(invoices: DataFrame, customers: DataFrame, reviews: DataFram
     and score the invoices whose latest review is on or after ``cutoff``."""
     labels = R.labelled_invoices(reviews)
     train, held_out = R.split_at(labels, cutoff)
-    features = M.invoice_features(invoices, customers).join(labels.select("invoice_id"), "invoice_id").checkpoint()
+    features = materialise(M.invoice_features(invoices, customers).join(labels.select("invoice_id"), "invoice_id"))
     M.fit_fraud_model(features.join(train, "invoice_id")).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     return M.score(model, features.join(held_out.select("invoice_id"), "invoice_id"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tallyline", master: str | None = None, **conf: str) -> SparkSession:
@@ -57,3 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tallyline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written
+    copy: cuts the lineage (a lost executor never replays what came before)
+    and lets later steps read a result more than once without recomputing it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.functions.dates import date_literal, months_between
+from tallyline.session import materialise
 from tallyline.sources.tables import LEDGER
 
 MONTH = "issue_date_yearmonth"
@@ -81,7 +82,7 @@ def refresh_months(ledger: DataFrame, root: str, first_month: dt.date, last_mont
     """
     spark = ledger.sparkSession
     in_range = (F.col(MONTH) >= date_literal(first_month)) & (F.col(MONTH) <= date_literal(last_month))
-    ledger = ledger.where(in_range).checkpoint()
+    ledger = materialise(ledger.where(in_range))
     present = {r[0] for r in ledger.select(MONTH).distinct().collect()}
     (ledger.hint("rebalance", MONTH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(root))

@@ -30,6 +30,7 @@ from tallyline.functions.changes import decode_changes, typed_changes
 from tallyline.functions.dates import month_start
 from tallyline.operators.changes import VALUE_FIELDS, latest_events, ledger_counts, ledger_delta
 from tallyline.operators.risk import score_against_history
+from tallyline.session import materialise
 from tallyline.sources.tables import INVOICE_CHANGES, INVOICES
 from tallyline.streaming.notice_state import NOTICE_STATE, first_copy_notices
 from tallyline.streaming.tables import read_partitions, table_exists, upsert_partitions, write_partitions
@@ -147,10 +148,10 @@ def merge_into_replica(latest: DataFrame, root: str, range_size: int) -> tuple[l
     touched = [r[0] for r in events.select(REPLICA_RANGE).distinct().collect()]
     cols = REPLICA.names
     current = read_partitions(spark, root, REPLICA, REPLICA_RANGE, touched).select(*cols)
-    merged = (current.unionByName(events.select(*cols)).groupBy("invoice_id")
+    merged = materialise((current.unionByName(events.select(*cols)).groupBy("invoice_id")
               .agg(F.max_by(F.struct(*cols), F.struct("pos_partition", "pos_offset")).alias("w"))
-              .select("w.*")).checkpoint()
-    previous = current.join(events.select("invoice_id"), "invoice_id", "left_semi").checkpoint()
+              .select("w.*")))
+    previous = materialise(current.join(events.select("invoice_id"), "invoice_id", "left_semi"))
     return touched, previous, merged
 
 
@@ -162,7 +163,7 @@ def apply_batch_to_replica(latest: DataFrame, root: str, range_size: int) -> Non
 
 def _batch_latest(batch: DataFrame) -> DataFrame:
     """Latest event per invoice in one micro-batch, materialised once."""
-    return latest_events(typed_changes(batch)).checkpoint()
+    return materialise(latest_events(typed_changes(batch)))
 
 
 def replica_stream(records: DataFrame, snapshot: DataFrame, root: str, checkpoint: str,
@@ -265,7 +266,7 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
         parts = (spark.read.schema(LEDGER_STATE).parquet(base_root)
                  .unionByName(spark.read.schema(LEDGER_DELTAS).parquet(deltas_root).select(*LEDGER_STATE.names))
                  .where(F.col("issue_date_yearmonth").isin(months)))
-        write_partitions(_fold(parts).checkpoint(), ledger_root, "issue_date_yearmonth", months, LIVE_LEDGER)
+        write_partitions(materialise(_fold(parts)), ledger_root, "issue_date_yearmonth", months, LIVE_LEDGER)
 
     w = unique_records(records).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(w, None, trigger)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tallyline.session import materialise
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists at ``path`` (an empty table counts); only lists files."""
@@ -74,4 +76,4 @@ def upsert_partitions(updates: DataFrame, root: str, schema: T.StructType, keys:
     if deleted is not None:
         gone = gone.unionByName(deleted.select(*keys))
     merged = current.join(gone, keys, "left_anti").select(*cols).unionByName(updates.select(*cols))
-    write_partitions(merged.checkpoint(), root, part_col, touched, schema, sort_by)
+    write_partitions(materialise(merged), root, part_col, touched, schema, sort_by)
