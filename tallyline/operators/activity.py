@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import in_range, month_start
+from tallyline.functions.dates import month_start, ntz_literal
 from tallyline.operators.ledger import zero_amount
 
 
@@ -45,10 +45,13 @@ def customer_activity_summary(customers: DataFrame, invoices: DataFrame) -> Data
 
 
 def dormant_businesses(invoices: DataFrame, window_start: dt.datetime, window_end: dt.datetime) -> DataFrame:
-    """Businesses with invoices before the window and none inside it."""
-    rows = _parties(invoices.where(F.col("issue_date") < F.lit(window_end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")),
-                    "issue_date")
-    before = F.col("issue_date") < F.lit(window_start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    """Businesses with invoices before the window and none inside it.
+
+    Invoices after the window are filtered out at the scan; each invoice
+    counts once per distinct party, so a self-invoice counts once.
+    """
+    rows = _parties(invoices.where(F.col("issue_date") < ntz_literal(window_end)), "issue_date")
+    before = F.col("issue_date") < ntz_literal(window_start)
     agg = rows.groupBy("business_id").agg(
         F.max(F.when(before, F.col("issue_date"))).alias("last_activity"),
         F.count(F.when(before, 1)).alias("invoices_before"),
@@ -181,7 +184,3 @@ def lookup_invoices(invoices: DataFrame, ids: DataFrame) -> DataFrame:
 def lookup_ids(invoices: DataFrame, ids: list[int]) -> DataFrame:
     """Invoices with the listed ids, as a filter pushed into the Parquet scan."""
     return invoices.where(F.col("invoice_id").isin(sorted(set(ids))))
-
-
-def in_window(col: str, start: dt.datetime, end: dt.datetime):
-    return in_range(col, start, end)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.changes import ntz_to_micros
+from tallyline.functions.dates import month_start
 from tallyline.session import materialise
 
 
@@ -123,7 +124,7 @@ def three_party_cycles(invoices: DataFrame) -> DataFrame:
 
 
 def issuer_totals_by_month(invoices: DataFrame) -> DataFrame:
-    from tallyline.functions.dates import month_start
+    """Exact total per non-NULL issuer and month."""
     return (invoices.where(F.col("issuer_id").isNotNull())
             .groupBy(month_start("issue_date").alias("issue_date_yearmonth"), "issuer_id")
             .agg(F.sum("amount_usd").alias("total")))

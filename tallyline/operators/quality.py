@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.text import WHITE, nfc, strip_white
+from tallyline.functions.text import WHITE, nfc, normalize_name, strip_white
 
 def rule_flags(checks: list[tuple[str, Column]]) -> Column:
     """The names of the rules whose condition holds, as an array."""
@@ -170,7 +170,6 @@ def customer_name_audit(customers: DataFrame, max_length: int = 255) -> DataFram
 
 def customer_duplicate_names(customers: DataFrame) -> DataFrame:
     """Customers sharing a normalised name with another customer."""
-    from tallyline.functions.text import normalize_name
     norm = customers.select("customer_id", normalize_name("customer_name").alias("normalized_name"))
     groups = (norm.groupBy("normalized_name")
               .agg(F.count(F.lit(1)).alias("group_size"), F.min("customer_id").alias("group_first_id"))

@@ -196,6 +196,7 @@ LEDGER_STATE = T.StructType([
     T.StructField("dn_received", T.LongType()),
 ])
 LEDGER_DELTAS = T.StructType(list(LEDGER_STATE.fields) + [T.StructField("batch_id", T.LongType())])
+LEDGER_BASE = T.StructType(list(LEDGER_STATE.fields) + [T.StructField("upto_batch", T.LongType())])
 LIVE_LEDGER = T.StructType([
     T.StructField("business_id", T.LongType()),
     T.StructField("null_role", T.StringType()),
@@ -207,6 +208,48 @@ LIVE_LEDGER = T.StructType([
 ])
 
 
+def _current_base(spark: SparkSession, base_root: str) -> tuple[int, DataFrame]:
+    """The newest base version and the last batch it includes."""
+    versions = spark.read.schema(LEDGER_BASE).parquet(base_root)
+    upto = versions.agg(F.max("upto_batch")).first()[0]
+    upto = -1 if upto is None else upto
+    return upto, versions.where(F.col("upto_batch") == upto).select(*LEDGER_STATE.names)
+
+
+def _ledger_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Newest base plus the deltas of later batches, in delta form."""
+    upto, base = _current_base(spark, f"{root}/base")
+    deltas = spark.read.schema(LEDGER_DELTAS).parquet(f"{root}/deltas")
+    return base.unionByName(deltas.where(F.col("batch_id") > upto).select(*LEDGER_STATE.names))
+
+
+def compact_live_ledger(spark: SparkSession, root: str) -> int:
+    """Fold the deltas written so far into a new base version.
+
+    The new base is written under ``base/upto_batch=K`` (K = the last batch it
+    includes); readers take the newest version and only the deltas after it,
+    so a running stream keeps working, and a failed compaction leaves the old
+    version in use. Older versions and folded deltas are left for the
+    table's retention policy. Returns K.
+    """
+    deltas = spark.read.schema(LEDGER_DELTAS).parquet(f"{root}/deltas")
+    last = deltas.agg(F.max("batch_id")).first()[0]
+    upto, base = _current_base(spark, f"{root}/base")
+    if last is None or last <= upto:
+        return upto
+    parts = base.unionByName(deltas.where((F.col("batch_id") > upto) & (F.col("batch_id") <= last))
+                             .select(*LEDGER_STATE.names))
+    folded = (parts.groupBy("business_id", "null_role", "issue_date_yearmonth")
+              .agg(*[F.sum(c).cast(t).alias(c) for c, t in (("d_issued", "decimal(23,2)"),
+                                                             ("d_received", "decimal(23,2)"),
+                                                             ("dn_issued", "bigint"), ("dn_received", "bigint"))])
+              .where((F.col("dn_issued") != 0) | (F.col("dn_received") != 0)
+                     | (F.col("d_issued") != 0) | (F.col("d_received") != 0)))
+    (folded.hint("rebalance", "issue_date_yearmonth").write.mode("overwrite")
+     .partitionBy("issue_date_yearmonth").parquet(f"{root}/base/upto_batch={last}"))
+    return last
+
+
 def _fold(parts: DataFrame) -> DataFrame:
     """Sum base rows and deltas into ledger rows; keys with no invoices left vanish."""
     g = (parts.groupBy("business_id", "null_role", "issue_date_yearmonth")
@@ -224,11 +267,13 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
                        range_size: int = 1 << 20, trigger: dict | None = None) -> StreamingQuery:
     """Keep the monthly ledger current from the change stream.
 
-    Layout under ``root``: ``replica`` (as in ``replica_stream``), ``base``
-    (the snapshot's ledger in delta form), ``deltas/batch_id=N`` (one signed
-    delta per micro-batch: the previous version of each touched invoice
-    retracted, the new one added) and ``ledger`` (the published table); all
-    three ledger tables are partitioned by month. Per batch: the touched invoices are merged with the replica
+    Layout under ``root``: ``replica`` (as in ``replica_stream``),
+    ``base/upto_batch=K`` (the ledger in delta form including every batch up
+    to K; the snapshot's is K = -1, ``compact_live_ledger`` adds newer ones),
+    ``deltas/batch_id=N`` (one signed delta per micro-batch: the previous
+    version of each touched invoice retracted, the new one added) and
+    ``ledger`` (the published table); all ledger tables are partitioned by
+    month. Per batch: the touched invoices are merged with the replica
     (position-aware, see ``merge_into_replica``), the delta between their
     previous and merged rows is written once (a rerun finds it), the replica
     ranges are rewritten, and the touched months of ``ledger`` are recomputed
@@ -241,8 +286,8 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
     state_cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_STATE.fields]
     if not table_exists(spark, base_root):
         (ledger_counts(snapshot).select(*state_cols).hint("rebalance", "issue_date_yearmonth")
-         .write.partitionBy("issue_date_yearmonth").parquet(base_root))
-        folded = _fold(spark.read.schema(LEDGER_STATE).parquet(base_root))
+         .write.partitionBy("issue_date_yearmonth").parquet(f"{base_root}/upto_batch=-1"))
+        folded = _fold(_current_base(spark, base_root)[1])
         folded.repartition("issue_date_yearmonth").write.partitionBy("issue_date_yearmonth").parquet(ledger_root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -263,9 +308,7 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
         if not months:
             return
         # Base and deltas are partitioned by month: only the touched months are read.
-        parts = (spark.read.schema(LEDGER_STATE).parquet(base_root)
-                 .unionByName(spark.read.schema(LEDGER_DELTAS).parquet(deltas_root).select(*LEDGER_STATE.names))
-                 .where(F.col("issue_date_yearmonth").isin(months)))
+        parts = _ledger_parts(spark, root).where(F.col("issue_date_yearmonth").isin(months))
         write_partitions(materialise(_fold(parts)), ledger_root, "issue_date_yearmonth", months, LIVE_LEDGER)
 
     w = unique_records(records).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

@@ -19,10 +19,9 @@ PARTS = 3
 
 
 @pytest.fixture(scope="module")
-def landed(small_dir, tmp_path_factory):
-    """The change table cut into time-ordered files, in a source folder of its own."""
+def staged_files(small_dir, tmp_path_factory):
+    """The change table cut into time-ordered files, staged for landing."""
     table = pq.read_table(os.path.join(small_dir, "invoice_changes.parquet")).sort_by("timestamp")
-    folder = tmp_path_factory.mktemp("changes")
     staged = tmp_path_factory.mktemp("staged")
     size = -(-table.num_rows // PARTS)
     files = []
@@ -30,7 +29,15 @@ def landed(small_dir, tmp_path_factory):
         path = staged / f"part-{i}.parquet"
         pq.write_table(table.slice(i * size, size), path)
         files.append(path)
-    return folder, files
+    return files
+
+
+@pytest.fixture
+def landed(staged_files, tmp_path):
+    """A fresh source folder for one test, and the files that will land in it."""
+    folder = tmp_path / "source"
+    folder.mkdir()
+    return folder, staged_files
 
 
 def _land(files, folder, upto):
@@ -44,8 +51,10 @@ def _land(files, folder, upto):
 
 
 def _run_in_two_steps(spark, landed, start):
+    """Run, stop, let the rest of the records land, run again from the checkpoint."""
     folder, files = landed
     _land(files, folder, PARTS - 1)
+    assert len(os.listdir(folder)) == PARTS - 1
     start(S.read_change_stream(spark, fmt="parquet", path=str(folder), max_files_per_trigger=1))
     _land(files, folder, PARTS)
     start(S.read_change_stream(spark, fmt="parquet", path=str(folder), max_files_per_trigger=1))
@@ -134,3 +143,18 @@ def test_replica_ignores_file_order(spark, small_dir, landed, tmp_path):
     got = S.read_replica(spark, root)
     want = replica(snap, read_changes(spark, small_dir))
     assert rows(spark_rows(got), want.columns) == rows(spark_rows(want), want.columns)
+
+
+def test_live_ledger_compaction_between_runs(spark, small_dir, landed, tmp_path):
+    """Deltas folded into a new base between two runs change nothing in the ledger."""
+    root, ck = str(tmp_path / "live"), str(tmp_path / "ck")
+    snap = read_invoices(spark, small_dir)
+    runs = []
+
+    def start(rec):
+        S.run_to_end(S.live_ledger_stream(rec, snap, root, ck, range_size=1 << 12, trigger=P.AVAILABLE_NOW))
+        runs.append(S.compact_live_ledger(spark, root))
+
+    _run_in_two_steps(spark, landed, start)
+    assert runs[0] >= 0 and runs[1] > runs[0]
+    assert_same(S.read_live_ledger(spark, root), small_dir, P.LIVE_LEDGER_SQL)
