@@ -14,22 +14,32 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.risk import earlier_history
+from tallyline.operators.risk import earlier_history, earlier_history_for
 
 FEATURES = ["log_amount", "is_credit", "round_100", "round_1000", "no_issuer", "no_receiver", "self_invoice",
             "unknown_issuer", "unknown_receiver", "hour", "day_of_week", "whole_second",
             "issuer_history", "issuer_ratio", "receiver_history", "pair_history"]
 
 
-def invoice_features(invoices: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per invoice with the numeric features in ``FEATURES``."""
+def invoice_features(invoices: DataFrame, customers: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """One row per invoice (or per invoice id in ``targets``) with the numeric
+    features in ``FEATURES``. Histories of a subset are computed from
+    per-day aggregates, without ranking the whole table."""
     keyed = invoices.withColumn("pair_key", F.when(
         F.col("issuer_id").isNotNull() & F.col("receiver_id").isNotNull(),
         F.xxhash64("issuer_id", "receiver_id")))
-    iss = earlier_history(keyed, "issuer_id").select(
+    subset = keyed if targets is None else keyed.join(targets.select("invoice_id"), "invoice_id", "left_semi")
+
+    def history(party: str):
+        if targets is None:
+            return earlier_history(keyed, party)
+        return earlier_history_for(keyed, subset, party)
+
+    iss = history("issuer_id").select(
         "invoice_id", F.col("history_count").alias("ic"), F.col("history_total").alias("it"))
-    rec = earlier_history(keyed, "receiver_id").select("invoice_id", F.col("history_count").alias("rc"))
-    pair = earlier_history(keyed, "pair_key").select("invoice_id", F.col("history_count").alias("pc"))
+    rec = history("receiver_id").select("invoice_id", F.col("history_count").alias("rc"))
+    pair = history("pair_key").select("invoice_id", F.col("history_count").alias("pc"))
+    invoices = subset.drop("pair_key")
     ids = customers.select("customer_id").distinct()
     known_i = ids.select(F.col("customer_id").alias("issuer_id"), F.lit(1.0).alias("ki"))
     known_r = ids.select(F.col("customer_id").alias("receiver_id"), F.lit(1.0).alias("kr"))

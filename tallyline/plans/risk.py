@@ -33,7 +33,7 @@ def train_and_score(invoices: DataFrame, customers: DataFrame, reviews: DataFram
     and score the invoices whose latest review is on or after ``cutoff``."""
     labels = R.labelled_invoices(reviews)
     train, held_out = R.split_at(labels, cutoff)
-    features = materialise(M.invoice_features(invoices, customers).join(labels.select("invoice_id"), "invoice_id"))
+    features = materialise(M.invoice_features(invoices, customers, targets=labels))
     M.fit_fraud_model(features.join(train, "invoice_id")).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     return M.score(model, features.join(held_out.select("invoice_id"), "invoice_id"))

@@ -138,8 +138,8 @@ def merge_into_replica(latest: DataFrame, root: str, range_size: int) -> tuple[l
     over a row written from an earlier position. The merge is therefore
     idempotent and order-insensitive: replaying a batch, or reading landed
     files out of order, leaves the same replica. Returns the touched ranges,
-    the previous rows of the touched invoices and the merged rows of the
-    touched ranges, both materialised.
+    the previous rows of the touched invoices (to be read before the ranges
+    are rewritten) and the merged rows of the touched ranges (materialised).
     """
     spark = latest.sparkSession
     events = with_range(latest.select(
@@ -151,7 +151,7 @@ def merge_into_replica(latest: DataFrame, root: str, range_size: int) -> tuple[l
     merged = materialise((current.unionByName(events.select(*cols)).groupBy("invoice_id")
               .agg(F.max_by(F.struct(*cols), F.struct("pos_partition", "pos_offset")).alias("w"))
               .select("w.*")))
-    previous = materialise(current.join(events.select("invoice_id"), "invoice_id", "left_semi"))
+    previous = current.join(events.select("invoice_id"), "invoice_id", "left_semi")
     return touched, previous, merged
 
 

@@ -70,3 +70,15 @@ def test_fraud_model_held_out_auc(spark):
     if len(pos) >= 20 and len(neg) >= 20:
         wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
         assert wins / (len(pos) * len(neg)) >= 0.70
+
+
+def test_targeted_history_matches_full(spark, small_dir):
+    from tallyline.operators.risk import earlier_history, earlier_history_for
+    inv = read_invoices(spark, small_dir)
+    cols = ["invoice_id", "history_count", "history_total"]
+    for party in ("issuer_id", "receiver_id"):
+        full = {tuple(r) for r in earlier_history(inv, party).select(*cols).collect()}
+        some = inv.where(F.col("invoice_id") % 3 == 0)
+        part = {tuple(r) for r in earlier_history_for(inv, some, party).select(*cols).collect()}
+        ids = {r.invoice_id for r in some.select("invoice_id").collect()}
+        assert part == {r for r in full if r[0] in ids}
