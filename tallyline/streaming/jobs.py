@@ -137,7 +137,9 @@ def merge_into_replica(latest: DataFrame, root: str, range_size: int) -> tuple[l
     wrote it, and a delete leaves a row marked deleted, so an event only wins
     over a row written from an earlier position. The merge is therefore
     idempotent and order-insensitive: replaying a batch, or reading landed
-    files out of order, leaves the same replica. Returns the touched ranges,
+    files out of order, leaves the same replica. Only the touched invoices
+    are merged; the other rows of the touched ranges pass through. Returns
+    the touched ranges,
     the previous rows of the touched invoices (to be read before the ranges
     are rewritten) and the merged rows of the touched ranges (materialised).
     """
@@ -148,10 +150,12 @@ def merge_into_replica(latest: DataFrame, root: str, range_size: int) -> tuple[l
     touched = [r[0] for r in events.select(REPLICA_RANGE).distinct().collect()]
     cols = REPLICA.names
     current = read_partitions(spark, root, REPLICA, REPLICA_RANGE, touched).select(*cols)
-    merged = materialise((current.unionByName(events.select(*cols)).groupBy("invoice_id")
-              .agg(F.max_by(F.struct(*cols), F.struct("pos_partition", "pos_offset")).alias("w"))
-              .select("w.*")))
-    previous = current.join(events.select("invoice_id"), "invoice_id", "left_semi")
+    keys = events.select("invoice_id")
+    previous = current.join(keys, "invoice_id", "left_semi")
+    winners = (previous.unionByName(events.select(*cols)).groupBy("invoice_id")
+               .agg(F.max_by(F.struct(*cols), F.struct("pos_partition", "pos_offset")).alias("w"))
+               .select("w.*"))
+    merged = materialise(current.join(keys, "invoice_id", "left_anti").unionByName(winners))
     return touched, previous, merged
 
 
@@ -216,11 +220,16 @@ def _current_base(spark: SparkSession, base_root: str) -> tuple[int, DataFrame]:
     return upto, versions.where(F.col("upto_batch") == upto).select(*LEDGER_STATE.names)
 
 
-def _ledger_parts(spark: SparkSession, root: str) -> DataFrame:
-    """Newest base plus the deltas of later batches, in delta form."""
-    upto, base = _current_base(spark, f"{root}/base")
+def _ledger_parts(spark: SparkSession, root: str, base: tuple[int, DataFrame] | None = None) -> DataFrame:
+    """A base version plus the deltas of later batches, in delta form.
+
+    Any base version gives the same sum as long as every later delta is
+    added, so a running stream may keep the version it started with while a
+    compaction writes a newer one.
+    """
+    upto, rows = base or _current_base(spark, f"{root}/base")
     deltas = spark.read.schema(LEDGER_DELTAS).parquet(f"{root}/deltas")
-    return base.unionByName(deltas.where(F.col("batch_id") > upto).select(*LEDGER_STATE.names))
+    return rows.unionByName(deltas.where(F.col("batch_id") > upto).select(*LEDGER_STATE.names))
 
 
 def compact_live_ledger(spark: SparkSession, root: str) -> int:
@@ -290,6 +299,8 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
         folded = _fold(_current_base(spark, base_root)[1])
         folded.repartition("issue_date_yearmonth").write.partitionBy("issue_date_yearmonth").parquet(ledger_root)
 
+    base = _current_base(spark, base_root)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         delta_path = f"{deltas_root}/batch_id={batch_id}"
         latest = _batch_latest(batch)
@@ -308,7 +319,7 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
         if not months:
             return
         # Base and deltas are partitioned by month: only the touched months are read.
-        parts = _ledger_parts(spark, root).where(F.col("issue_date_yearmonth").isin(months))
+        parts = _ledger_parts(spark, root, base).where(F.col("issue_date_yearmonth").isin(months))
         write_partitions(materialise(_fold(parts)), ledger_root, "issue_date_yearmonth", months, LIVE_LEDGER)
 
     w = unique_records(records).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
