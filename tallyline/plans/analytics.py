@@ -126,7 +126,7 @@ def money_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.money_flow_rank(read_invoices(spark, data_dir))
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL ---------------------------------------------
 
 CUSTOMER_ACTIVITY_SQL = """
 WITH r AS (

@@ -57,7 +57,7 @@ def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.ledger_corrections(read_invoices(spark, data_dir), read_changes(spark, data_dir))
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL ---------------------------------------------
 
 # The typed change log in SQL: one row per (topic, partition, offset), kind and typed columns.
 TYPED_LOG_CTE = r"""

@@ -60,7 +60,7 @@ def invoice_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.invoice_mention_counts(read_correspondence(spark, data_dir), read_invoices(spark, data_dir))
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL ---------------------------------------------
 
 LATEST_PROFILE_CTE = r"""
   lp AS (

@@ -122,7 +122,7 @@ def received_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.received_totals(read_invoices(spark, data_dir))
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL ---------------------------------------------
 
 _ROLES_SQL = """
   roles AS (

@@ -84,7 +84,7 @@ def synthetic_invoice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return generate_invoices(spark, n_inv, max(n_cust, 2), SYNTHETIC_SEED, end)
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL ---------------------------------------------
 
 _LINES_CTE = """
   lines AS (

@@ -44,7 +44,7 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_reviews(spark, data_dir), TRAINING_CUTOFF, work_dir(spark, "fraud-model"))
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL ---------------------------------------------
 
 _EARLIER_CTE = """
   h AS (

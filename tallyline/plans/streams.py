@@ -119,7 +119,7 @@ def risk_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCORES).parquet(f"{root}/scores")
 
 
-# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL ---------------------------------------------
 
 DECODE_SQL = r"""
 WITH rec AS (
