@@ -149,6 +149,22 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
 
 
+def backdated_creates(records: DataFrame) -> DataFrame:
+    """Created invoices dated in a calendar month before the (UTC) month they
+    arrived in: each one changes a ledger month that may already be exported.
+    The first create record of an invoice (smallest partition and offset)
+    counts; ``months_back`` is the number of calendar months between them."""
+    creates = typed_log(records).where(F.col("kind") == "create")
+    first = (creates.groupBy("invoice_id")
+             .agg(F.min_by(F.struct("issue_date", "arrival_ts"), F.struct("partition", "offset")).alias("c"))
+             .select("invoice_id", "c.issue_date", "c.arrival_ts"))
+    issue_month = month_start("issue_date")
+    arrival_month = F.trunc(utc_day(F.col("arrival_ts")), "month")
+    back = F.months_between(arrival_month, issue_month).cast("int")
+    return first.select("invoice_id", "issue_date", "arrival_ts", back.alias("months_back")).where(
+        F.col("months_back") > 0)
+
+
 def change_kind_daily_counts(records: DataFrame) -> DataFrame:
     """Records per UTC day of arrival and kind."""
     return (typed_log(records).groupBy(utc_day(F.col("arrival_ts")).alias("day"), "kind")

@@ -37,6 +37,11 @@ def change_envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_changes(C.typed_log(read_changes(spark, data_dir)))
 
 
+def backdated_creates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices created in the topic with an issue month before their arrival month."""
+    return C.backdated_creates(read_changes(spark, data_dir))
+
+
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.redelivered_messages(read_changes(spark, data_dir))
 
@@ -142,6 +147,19 @@ SELECT partition, MIN("offset") AS first_offset, MAX("offset") AS last_offset,
 FROM rec GROUP BY partition, key, value HAVING COUNT(DISTINCT "offset") >= 2
 """
 
+BACKDATED_CREATES_SQL = f"""
+WITH {TYPED_LOG_CTE},
+first_create AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY partition, "offset") AS rn
+                 FROM typed WHERE kind = 'create') WHERE rn = 1)
+SELECT invoice_id, issue_date, arrival_ts,
+       CAST(date_diff('month', CAST(date_trunc('month', issue_date) AS DATE),
+                      CAST(date_trunc('month', timezone('UTC', arrival_ts)) AS DATE)) AS INTEGER) AS months_back
+FROM first_create
+WHERE date_diff('month', CAST(date_trunc('month', issue_date) AS DATE),
+                CAST(date_trunc('month', timezone('UTC', arrival_ts)) AS DATE)) > 0
+"""
+
 CHANGE_KIND_DAILY_SQL = f"""
 WITH {TYPED_LOG_CTE}
 SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS day, kind, COUNT(*) AS records FROM typed GROUP BY 1, 2

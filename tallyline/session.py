@@ -25,6 +25,10 @@ def build_session(app_name: str = "tallyline", master: str | None = None, **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streaming state (deduplication keys, per-change notices, running
+        # aggregates) grows with the topic: keep it in RocksDB, off the heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():

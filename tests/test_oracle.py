@@ -33,6 +33,7 @@ CASES = [
     (C.replica_as_of, C.REPLICA_AS_OF_DEC_15_SQL),
     (C.invoice_replica_batch, C.REPLICA_SQL),
     (C.redelivered_messages, C.REDELIVERED_SQL),
+    (C.backdated_creates, C.BACKDATED_CREATES_SQL),
     (C.change_kind_daily_counts, C.CHANGE_KIND_DAILY_SQL),
     (C.change_arrival_lag, C.CHANGE_ARRIVAL_LAG_SQL),
     (C.months_needing_backfill, C.MONTHS_NEEDING_BACKFILL_SQL),
