@@ -16,6 +16,10 @@ from tallyline.operators.pairs import both_parties
 from tallyline.session import materialise
 
 
+# Largest per-node table (labels, scores) broadcast to the edges, at about 32 bytes per node.
+BROADCAST_SCORE_BYTES = 256 * 1024 * 1024
+
+
 def business_nodes(invoices: DataFrame) -> DataFrame:
     """Every non-NULL issuer or receiver id, once."""
     return (invoices.select(F.explode(F.array_compact(F.array("issuer_id", "receiver_id"))).alias("node"))
@@ -29,7 +33,8 @@ def business_clusters(invoices: DataFrame, max_rounds: int = 100) -> DataFrame:
     smallest label among itself and its neighbours, then the label of its
     label. Labels only decrease and the round count grows with the log of
     the component diameter. The label at the fixed point is the smallest id
-    in the component.
+    in the component. The label table has one row per node, counted up
+    front, and is broadcast to the edges when it fits ``BROADCAST_SCORE_BYTES``.
     """
     pairs = both_parties(invoices).where(F.col("issuer_id") != F.col("receiver_id"))
     edges = (pairs.select(F.least("issuer_id", "receiver_id").alias("a"),
@@ -37,8 +42,10 @@ def business_clusters(invoices: DataFrame, max_rounds: int = 100) -> DataFrame:
     adj = materialise(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
     labels = materialise(business_nodes(invoices).select("node", F.col("node").alias("label")))
+    fits = labels.count() * 32 <= BROADCAST_SCORE_BYTES
     for _ in range(max_rounds):
-        from_nbrs = adj.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+        known = labels.withColumnRenamed("node", "dst")
+        from_nbrs = adj.join(F.broadcast(known) if fits else known, "dst").select(
             F.col("src").alias("node"), "label")
         hop = (labels.unionByName(from_nbrs).groupBy("node").agg(F.min("label").alias("label")))
         jump = hop.alias("h").join(hop.alias("p"), F.col("h.label") == F.col("p.node"), "left").select(
@@ -55,10 +62,6 @@ def business_clusters(invoices: DataFrame, max_rounds: int = 100) -> DataFrame:
         F.col("node").alias("business_id"), F.col("label").alias("cluster_id"), "cluster_size")
 
 
-# Largest score table broadcast to the edges (about 32 bytes per node).
-BROADCAST_SCORE_BYTES = 256 * 1024 * 1024
-
-
 def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                     max_rounds: int = 400, rounds_per_check: int = 3) -> DataFrame:
     """Damped random-walk score on the payer -> payee graph.
