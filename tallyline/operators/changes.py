@@ -31,13 +31,13 @@ def typed_log(records: DataFrame) -> DataFrame:
 def latest_events(changes: DataFrame, before: dt.datetime | None = None) -> DataFrame:
     """Per invoice the applicable event with the largest (partition, offset).
 
-    ``before`` keeps only records that arrived strictly before that UTC
-    instant. Returns ``invoice_id``, ``kind``, the typed columns and the
+    ``before`` (a UTC wall-clock time) keeps only records that arrived
+    strictly before that instant. Returns ``invoice_id``, ``kind``, the typed columns and the
     deciding record's ``partition`` and ``offset``.
     """
     ev = changes.where(F.col("kind").isin(*APPLIED_KINDS))
     if before is not None:
-        ev = ev.where(F.col("arrival_ts") < F.lit(before.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp"))
+        ev = ev.where(F.col("arrival_ts") < utc_instant(before))
     latest = ev.groupBy("invoice_id").agg(F.max_by(
         F.struct("kind", *VALUE_FIELDS, "partition", "offset"), F.struct("partition", "offset")).alias("e"))
     return latest.select("invoice_id", "e.*")
@@ -138,6 +138,11 @@ def redelivered_messages(records: DataFrame) -> DataFrame:
                     message_text("key").alias("key_text")))
 
 
+def utc_instant(value: dt.datetime) -> Column:
+    """A naive datetime read as UTC, as a timestamp literal, whatever the session zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f") + "+00:00").cast("timestamp")
+
+
 def utc_day(ts: Column) -> Column:
     """Calendar day of an instant in UTC, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -122,3 +122,14 @@ def test_write_stream_needs_checkpoint_for_files(spark, tmp_path):
     stream = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     with pytest.raises(ValueError):
         write_stream(stream, "parquet", path=str(tmp_path / "out"))
+
+
+def test_as_of_ignores_session_zone(spark, small_dir):
+    from tallyline.plans.changes import replica_as_of
+    before = {tuple(r) for r in replica_as_of(spark, small_dir).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        after = {tuple(r) for r in replica_as_of(spark, small_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
