@@ -44,3 +44,10 @@ def test_ledger_read_prunes_months(spark, small_dir, tmp_path):
 def test_projection_prunes_columns(spark, small_dir):
     p = plan(L.monthly_ledger(read_invoices(spark, small_dir)))
     assert "ReadSchema: struct<issue_date:timestamp_ntz,issuer_id:bigint,receiver_id:bigint,amount_usd:decimal(12,2)>" in p
+
+
+def test_top_k_limits_before_the_shuffle(spark, small_dir):
+    p = plan(L.top_issuers_per_month(read_invoices(spark, small_dir)))
+    limits = [line for line in p.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)
+    assert any(line.rstrip().endswith("Final") for line in limits)
