@@ -130,19 +130,27 @@ def issuer_totals_by_month(invoices: DataFrame) -> DataFrame:
             .agg(F.sum("amount_usd").alias("total")))
 
 
-def issuer_concentration(invoices: DataFrame, top_fraction: float = 0.01) -> DataFrame:
-    """Per month, the share of billing held by the top 1% of issuers (at least one)."""
-    tot = issuer_totals_by_month(invoices)
+def issuer_concentration(invoices: DataFrame, top_fraction: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+    """Per month, the share of billing held by the top 1% of issuers (at least one).
+
+    Exact, without sorting a whole month: a ``percentile_approx`` cut at
+    twice the top fraction (rank error at most n/accuracy) keeps every issuer
+    that can be in the top k, so only those candidates are ranked; months with
+    at most 1,000 issuers keep all their rows.
+    """
+    tot = materialise(issuer_totals_by_month(invoices))
+    cut_q = 1.0 - 2 * top_fraction
+    stats = tot.groupBy("issue_date_yearmonth").agg(
+        F.count(F.lit(1)).alias("issuers"),
+        F.sum("total").cast("decimal(38,2)").alias("month_total"),
+        F.percentile_approx(F.col("total").cast("double"), cut_q, accuracy).alias("cut"))
+    cand = (tot.join(stats.select("issue_date_yearmonth", "issuers", "cut"), "issue_date_yearmonth")
+            .where((F.col("issuers") <= 1000) | (F.col("total").cast("double") >= F.col("cut"))))
     w = Window.partitionBy("issue_date_yearmonth").orderBy(F.col("total").desc())
-    wm = Window.partitionBy("issue_date_yearmonth")
-    ranked = tot.select("issue_date_yearmonth", "total",
-                        F.row_number().over(w).alias("rn"),
-                        F.count(F.lit(1)).over(wm).alias("issuers"))
     k = F.greatest(F.lit(1), F.ceil(F.col("issuers") * F.lit(top_fraction)))
-    g = ranked.groupBy("issue_date_yearmonth").agg(
-        F.first("issuers").alias("issuers"),
-        F.sum(F.when(F.col("rn") <= k, F.col("total"))).cast("decimal(38,2)").alias("top_total"),
-        F.sum("total").cast("decimal(38,2)").alias("month_total"))
+    top = (cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
+           .groupBy("issue_date_yearmonth").agg(F.sum("total").cast("decimal(38,2)").alias("top_total")))
+    g = stats.join(top, "issue_date_yearmonth")
     share = F.when(F.col("month_total") > 0,
                    F.col("top_total").cast("double") / F.col("month_total").cast("double"))
     return g.select("issue_date_yearmonth", "issuers", "top_total", "month_total", share.alias("top_share"))

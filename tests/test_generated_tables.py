@@ -33,3 +33,19 @@ def test_rules(spark):
     assert s[7] >= END - dt.timedelta(days=730) and s[8] < END
     assert s[9] == 5000
     assert customers.count() == 50
+
+
+def test_issuer_concentration_on_many_issuers(spark, tmp_path):
+    """Months with thousands of issuers take the sketch-filtered path."""
+    from tallyline.operators.pairs import issuer_concentration
+    from tallyline.plans.analytics import ISSUER_CONCENTRATION_SQL
+    from tallyline.sources.tables import read_invoices
+    from tests.oracle import assert_same
+
+    _, invoices = generate_tables(spark, 20000, 120000, 5, END)
+    invoices.write.parquet(str(tmp_path / "invoices.parquet"))
+    inv = read_invoices(spark, str(tmp_path))
+    busiest = inv.groupBy(F.trunc("issue_date", "month")).agg(F.count_distinct("issuer_id").alias("n")) \
+        .agg(F.max("n")).first()[0]
+    assert busiest > 1000
+    assert_same(issuer_concentration(inv), str(tmp_path), ISSUER_CONCENTRATION_SQL)
