@@ -99,7 +99,7 @@ def read_ledger(spark: SparkSession, root: str, months: list[dt.date] | None = N
     into the Parquet scan. With ``view`` the result is registered as a
     temporary view for ad hoc SQL.
     """
-    df = spark.read.schema(LEDGER).parquet(root)
+    df = spark.read.schema(LEDGER).parquet(root).select(*LEDGER.names)
     if months is not None:
         df = df.where(F.col(MONTH).isin([date_literal(m) for m in months]))
     if business_id is not None:

@@ -129,3 +129,9 @@ def test_project_role(edge):
     assert (None, D("3.00")) in rows and (5, D("20.00")) in rows
     with pytest.raises(ValueError):
         L.project_role(edge, "payer")
+
+
+def test_read_back_keeps_column_order(spark, edge, tmp_path):
+    root = str(tmp_path / "ledger")
+    store.write_ledger(L.monthly_ledger(edge), root)
+    assert store.read_ledger(spark, root).columns == L.monthly_ledger(edge).columns
