@@ -61,3 +61,16 @@ def test_failed_write_raises(spark, mid_dir, tmp_path):
     with pytest.raises(Exception):
         Q.load_uploads(read_uploads(spark, mid_dir), read_invoices(spark, mid_dir), read_customers(spark, mid_dir),
                        str(blocker / "invoices"), str(tmp_path / "quarantine"))
+
+
+def test_round_to_cents_matches_decimal_rounding(spark):
+    """Random doubles, including halves, huge and tiny values, against Python's Decimal."""
+    import random
+    rng = random.Random(3)
+    values = [rng.uniform(-1e11, 1e11) for _ in range(300)] + [rng.uniform(-5, 5) for _ in range(300)]
+    values += [round(rng.uniform(-1000, 1000), 2) + 0.005 for _ in range(300)]
+    values += [9999999999.994, 9999999999.995, -9999999999.995, 5e-324, -0.005, 0.015, 1.005, 2.675]
+    df = spark.createDataFrame([(v,) for v in values], "a double")
+    got = [r.r for r in df.select(round_to_cents(F.col("a")).alias("r")).collect()]
+    assert [None if g is None else str(g) for g in got] == [None if (w := py_round(v)) is None else str(w)
+                                                            for v in values]
