@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tallyline.functions.dates import date_literal, months_between
 from tallyline.session import materialise
@@ -38,6 +39,15 @@ LEDGER_BY_BUSINESS = T.StructType([
 ])
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; a file listing, no job."""
+    try:
+        spark.read.format("text").load(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def month_path(root: str, month: dt.date) -> str:
     return f"{root.rstrip('/')}/{MONTH}={month.isoformat()}"
 
@@ -63,8 +73,11 @@ def clear_month(spark: SparkSession, root: str, month: dt.date, schema: T.Struct
 
     An empty frame written over the month's path replaces its contents; with
     ``partition_cols`` nothing but the commit marker is left, so the folder
-    depth stays consistent for partition discovery.
+    depth stays consistent for partition discovery. A month that has no
+    folder is already clear and costs only a listing.
     """
+    if not folder_exists(spark, month_path(root, month)):
+        return
     body = T.StructType([f for f in schema.fields if f.name != MONTH])
     writer = spark.createDataFrame([], body).write.mode("overwrite")
     if partition_cols:

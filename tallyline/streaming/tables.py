@@ -51,8 +51,9 @@ def write_partitions(rows: DataFrame, root: str, part_col: str, touched: list, s
          .partitionBy(part_col).parquet(root))
     body = T.StructType([f for f in schema.fields if f.name != part_col])
     for value in touched:
-        if value not in present:
-            spark.createDataFrame([], body).write.mode("overwrite").parquet(f"{root}/{part_col}={value}")
+        path = f"{root}/{part_col}={value}"
+        if value not in present and table_exists(spark, path):
+            spark.createDataFrame([], body).write.mode("overwrite").parquet(path)
 
 
 def upsert_partitions(updates: DataFrame, root: str, schema: T.StructType, keys: list[str], part_col: str,
