@@ -387,7 +387,9 @@ def created_invoices(records: DataFrame, dedup_horizon: str | None = None) -> Da
     """Typed create records, one per invoice id (re-sent copies dropped)."""
     creates = typed_changes(unique_records(records, dedup_horizon)).where(F.col("kind") == "create")
     if dedup_horizon:
-        return creates.withWatermark("arrival_ts", dedup_horizon).dropDuplicatesWithinWatermark(["invoice_id"])
+        # The record-time watermark set for the record deduplication (carried
+        # by arrival_ts) also bounds this state.
+        return creates.dropDuplicatesWithinWatermark(["invoice_id"])
     return creates.dropDuplicates(["invoice_id"])
 
 

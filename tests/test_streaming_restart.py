@@ -158,3 +158,19 @@ def test_live_ledger_compaction_between_runs(spark, small_dir, landed, tmp_path)
     _run_in_two_steps(spark, landed, start)
     assert runs[0] >= 0 and runs[1] > runs[0]
     assert_same(S.read_live_ledger(spark, root), small_dir, P.LIVE_LEDGER_SQL)
+
+
+def test_bounded_dedup_state(spark, small_dir, landed, tmp_path):
+    """With a deduplication horizon (state kept for 40 days of record time)
+    the results over a month of records are the same."""
+    sink, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _run_in_two_steps(spark, landed, lambda rec: S.run_to_end(
+        S.decode_stream(rec, sink, ck, P.AVAILABLE_NOW, dedup_horizon="40 days")))
+    got = spark.read.schema(P.DECODED).parquet(sink)
+    want = decode_changes(dedupe_records(read_changes(spark, small_dir)))
+    assert rows(spark_rows(got), got.columns) == rows(spark_rows(want), got.columns)
+    root, ck2 = str(tmp_path / "kpis"), str(tmp_path / "ck2")
+    folder, files = landed
+    S.run_to_end(S.kpi_stream(S.read_change_stream(spark, fmt="parquet", path=str(folder)), root, ck2,
+                              P.AVAILABLE_NOW, dedup_horizon="40 days"))
+    assert_same(S.read_kpis(spark, root), small_dir, P.STREAMING_KPIS_SQL)
