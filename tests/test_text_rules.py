@@ -68,3 +68,14 @@ def test_profile_name_mismatch(spark, mid_dir):
 def test_citations(spark, text, ids):
     got = spark.createDataFrame([(text,)], "t string").select(cited_ids("t").alias("ids")).first().ids
     assert sorted(got) == ids
+
+
+def test_name_audit_edge_names(spark):
+    from tallyline.operators.quality import customer_name_audit
+    # Made-up customer names for the test.
+    names = [(1, "Acme Inc"), (2, "Café Ltd"), (3, "Acme Inc\t"), (4, " Acme"), (5, "   "),
+             (6, "x" * 256), (7, "\U0001F600" * 255), (8, None)]
+    df = spark.createDataFrame(names, "customer_id bigint, customer_name string")
+    got = {tuple(r) for r in customer_name_audit(df).collect()}
+    assert got == {(2, "name_not_nfc"), (3, "name_untrimmed"), (4, "name_untrimmed"), (5, "name_missing"),
+                   (5, "name_untrimmed"), (6, "name_too_long"), (8, "name_missing")}
