@@ -16,54 +16,55 @@ from tallyline.operators.pairs import both_parties
 from tallyline.session import materialise
 
 
-# Largest per-node table (labels, scores) broadcast to the edges, at about 32 bytes per node.
-BROADCAST_SCORE_BYTES = 256 * 1024 * 1024
-
-
 def business_nodes(invoices: DataFrame) -> DataFrame:
     """Every non-NULL issuer or receiver id, once."""
     return (invoices.select(F.explode(F.array_compact(F.array("issuer_id", "receiver_id"))).alias("node"))
             .distinct())
 
 
-def business_clusters(invoices: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the undirected invoicing graph.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of the undirected graph with edge columns ``src``, ``dst``.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and the round count grows with the log of
-    the component diameter. The label at the fixed point is the smallest id
-    in the component. The label table has one row per node, counted up
-    front, and is broadcast to the edges when it fits ``BROADCAST_SCORE_BYTES``.
+    Returns (node, component) for every node that has an edge; the component
+    is its smallest node. Each round a node takes the smallest label around
+    it, hands that label on to the node its old label names, and then takes
+    the label of its label. Whole subtrees move at once, so the rounds grow
+    with the logarithm of the longest path; they go on until nothing changes.
     """
+    both = edges.select("src", "dst").where("src <> dst")
+    both = materialise(both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near")).select(
+        "node", F.least("node", "near").alias("label"), F.lit(True).alias("moved"))
+    labels = materialise(labels)
+    while not labels.where("moved").isEmpty():
+        near = (both.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
+                .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("near")))
+        seen = labels.select("node", "label").join(near, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        handed = seen.groupBy(F.col("old").alias("node")).agg(F.min("label").alias("handed"))
+        hooked = seen.join(handed, "node", "left").select(
+            "node", "old", F.least("label", F.coalesce("handed", "label")).alias("label"))
+        above = hooked.select(F.col("node").alias("label"), F.col("label").alias("top"))
+        labels = materialise(hooked.join(above, "label").select(
+            "node", F.least("label", "top").alias("label"),
+            (F.least("label", "top") < F.col("old")).alias("moved")))
+    return labels.select("node", F.col("label").alias("component"))
+
+
+def business_clusters(invoices: DataFrame) -> DataFrame:
+    """Connected components of the undirected invoicing graph, named by their
+    smallest business id; a business without a counterparty is its own."""
     pairs = both_parties(invoices).where(F.col("issuer_id") != F.col("receiver_id"))
-    edges = (pairs.select(F.least("issuer_id", "receiver_id").alias("a"),
-                          F.greatest("issuer_id", "receiver_id").alias("b")).distinct())
-    adj = materialise(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
-    labels = materialise(business_nodes(invoices).select("node", F.col("node").alias("label")))
-    fits = labels.count() * 32 <= BROADCAST_SCORE_BYTES
-    for _ in range(max_rounds):
-        known = labels.withColumnRenamed("node", "dst")
-        from_nbrs = adj.join(F.broadcast(known) if fits else known, "dst").select(
-            F.col("src").alias("node"), "label")
-        hop = (labels.unionByName(from_nbrs).groupBy("node").agg(F.min("label").alias("label")))
-        jump = hop.alias("h").join(hop.alias("p"), F.col("h.label") == F.col("p.node"), "left").select(
-            F.col("h.node").alias("node"),
-            F.least(F.col("h.label"), F.coalesce(F.col("p.label"), F.col("h.label"))).alias("label"))
-        jump = materialise(jump)
-        changed = jump.alias("n").join(labels.alias("o"), "node").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jump
-        if changed == 0:
-            break
+    found = connected_components(pairs.select(F.col("issuer_id").alias("src"), F.col("receiver_id").alias("dst")))
+    labels = materialise(business_nodes(invoices).join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label")))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(size, "label").select(
         F.col("node").alias("business_id"), F.col("label").alias("cluster_id"), "cluster_size")
 
 
 def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                    max_rounds: int = 400, rounds_per_check: int = 3) -> DataFrame:
+                    rounds_per_check: int = 3) -> DataFrame:
     """Damped random-walk score on the payer -> payee graph.
 
     Edge receiver -> issuer weighted by the sum of positive amounts; nodes
@@ -75,10 +76,9 @@ def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-
     the small side, then summed per node with a zero row for every node), so
     ``rounds_per_check`` rounds chain into one job;
     after each batch of rounds the scores are checkpointed and the change is
-    measured. The result is divided by its total, so ranks sum to 1. The
-    score table has exactly one row per node, counted up front, so it is
-    broadcast to the edges when that count keeps it under
-    ``BROADCAST_SCORE_BYTES``; otherwise the join shuffles.
+    measured; rounds go on until the scores move by less than ``tol`` in
+    total. The result is divided by its total, so ranks sum to 1. Whether the
+    scores are broadcast to the edges is left to adaptive execution.
     """
     nodes = materialise(business_nodes(invoices))
     pos = both_parties(invoices).where(
@@ -91,22 +91,18 @@ def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-
     if n == 0:
         return nodes.select(F.col("node").alias("business_id"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    fits = n * 32 <= BROADCAST_SCORE_BYTES
     every_node = nodes.select("node", F.lit(0.0).alias("c"))
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
-    done = 0
-    while done < max_rounds:
+    change = tol
+    while change >= tol:
         prev = x
         for _ in range(rounds_per_check):
-            moved = edges.join(F.broadcast(x) if fits else x, edges["src"] == x["node"]).select(
+            moved = edges.join(x, edges["src"] == x["node"]).select(
                 F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("c"))
             x = (moved.unionByName(every_node).groupBy("node")
                  .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("x")))
-        done += rounds_per_check
         x = materialise(x)
         change = x.join(prev.withColumnRenamed("x", "old"), "node").agg(
             F.sum(F.abs(F.col("x") - F.col("old")))).first()[0] or 0.0
-        if change < tol:
-            break
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("business_id"), (F.col("x") / F.lit(total)).alias("rank"))

@@ -69,3 +69,12 @@ def materialise(df: DataFrame) -> DataFrame:
     and lets later steps read a result more than once without recomputing it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new work folder and continue from the
+    file: each row is computed once, later steps read only the columns they
+    need, and no lineage remains to replay after a lost executor."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,6 +4,7 @@ import collections
 
 import numpy as np
 
+from tallyline.operators.graph import connected_components
 from tallyline.plans import analytics as A
 from tests.oracle import duck
 
@@ -66,3 +67,14 @@ def test_money_flow_rank_matches_power_iteration(spark, small_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for b in nodes:
         assert abs(got[b] - rank[idx[b]]) < 1e-9
+
+
+def test_long_chains_form_one_component(spark):
+    chain = [(i, i + 1) for i in range(1, 600)]
+    # The second chain is numbered from both ends towards the middle.
+    order = [1000 + (i if i % 2 == 0 else 700 - i) for i in range(400)]
+    chain += list(zip(order, order[1:]))
+    edges = spark.createDataFrame(chain + [(5000, 5000)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    want = {n: 1 for n in range(1, 601)} | {n: min(order) for n in order}
+    assert got == want
