@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyline.functions.text import is_json_object
+
 ROW_FIELDS = ["invoice_id", "issue_date", "issuer_id", "receiver_id", "amount_usd"]
 
 _TYPED_ROW = T.StructType([
@@ -77,8 +79,9 @@ def format_epoch_micros(col: Column) -> Column:
 
 
 def parse_envelope(value: Column) -> tuple[Column, Column]:
-    """Typed and all-text parses of a change envelope."""
+    """Typed and all-text parses of a change envelope, NULL unless it is one JSON object."""
     text = message_text(value)
+    text = F.when(is_json_object(text), text)
     return F.from_json(text, TYPED_ENVELOPE), F.from_json(text, TEXT_ENVELOPE)
 
 
@@ -134,7 +137,7 @@ def typed_changes(records: DataFrame) -> DataFrame:
     staged = records.select(
         "partition", "offset", F.col("timestamp").alias("arrival_ts"),
         F.col("value").isNull().alias("is_null"),
-        F.json_object_keys(message_text("value")).isNotNull().alias("is_object"),
+        is_json_object(message_text("value")).alias("is_object"),
         typed.alias("t"), text.alias("x"),
     )
     p, pt = F.col("t")["payload"], F.col("x")["payload"]

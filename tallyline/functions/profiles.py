@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.text import is_json_object
+
 
 def parse_doc(col: Column | str) -> Column:
-    """The JSON document as a VARIANT, NULL when it does not parse."""
-    return F.try_parse_json(F.col(col) if isinstance(col, str) else col)
+    """The JSON document as a VARIANT, NULL when it is not one JSON object."""
+    text = F.col(col) if isinstance(col, str) else col
+    return F.when(is_json_object(text), F.try_parse_json(text))
 
 
 def is_object(variant: Column) -> Column:

@@ -46,3 +46,10 @@ def cited_ids(text: Column, pattern: str = CITATION) -> Column:
     """Distinct invoice ids cited in a text; runs too long for bigint are dropped."""
     ids = F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), lambda s: s.try_cast("bigint"))
     return F.array_distinct(F.array_compact(ids))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object. JSON functions ignore what
+    follows the first value; wrapped into an array, it would break the array."""
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.json_object_keys(text).isNotNull() & F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))

@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.changes import TYPED_ENVELOPE, dedupe_records, message_text, typed_changes
+from tallyline.functions.changes import TYPED_ENVELOPE, message_text, typed_changes
 from tallyline.functions.dates import month_start
 from tallyline.operators.ledger import monthly_ledger, role_rows
+from tallyline.functions.text import is_json_object
 from tallyline.session import materialise
 
 APPLIED_KINDS = ("create", "update", "snapshot", "delete")
@@ -24,8 +25,9 @@ VALUE_FIELDS = ["issue_date", "issuer_id", "receiver_id", "amount_usd"]
 
 
 def typed_log(records: DataFrame) -> DataFrame:
-    """Deduplicated and typed change records."""
-    return typed_changes(dedupe_records(records))
+    """Typed change records, each once. Copies of a record are equal, so they
+    are removed after typing, when the rows are small."""
+    return typed_changes(records).distinct()
 
 
 def latest_events(changes: DataFrame, before: dt.datetime | None = None) -> DataFrame:
@@ -129,8 +131,9 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def redelivered_messages(records: DataFrame) -> DataFrame:
     """Records sent again at later offsets with identical key and value bytes."""
-    rec = dedupe_records(records).where(F.col("value").isNotNull())
-    return (rec.groupBy("partition", "key", "value")
+    rec = records.where(F.col("value").isNotNull()).select(
+        "partition", "offset", "key", F.sha2("value", 256).alias("digest"))
+    return (rec.groupBy("partition", "key", "digest")
             .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
                  F.count_distinct("offset").alias("copies"))
             .where(F.col("copies") >= 2)
@@ -178,12 +181,11 @@ def change_kind_daily_counts(records: DataFrame) -> DataFrame:
 
 def change_arrival_lag(records: DataFrame) -> DataFrame:
     """Hourly delay between commit in the database and arrival on the topic."""
-    rec = dedupe_records(records)
     text = message_text("value")
     ts_ms = F.from_json(text, TYPED_ENVELOPE)["payload"]["source"]["ts_ms"]
     lag = (F.floor(F.unix_micros("timestamp") / F.lit(1000)) - F.col("ts_ms")).cast("bigint")
-    return (rec.select("timestamp", ts_ms.alias("ts_ms"), F.json_object_keys(text).isNotNull().alias("ok"))
-            .where(F.col("ok") & F.col("ts_ms").isNotNull())
+    return (records.select("partition", "offset", "timestamp", ts_ms.alias("ts_ms"), is_json_object(text).alias("ok"))
+            .distinct().where(F.col("ok") & F.col("ts_ms").isNotNull())
             .withColumn("lag_ms", lag)
             .groupBy(utc_hour_start(F.col("timestamp")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("records"), F.max("lag_ms").alias("max_lag_ms"),

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.changes import ntz_to_micros
 from tallyline.operators.risk import earlier_history, earlier_history_for
 
 FEATURES = ["log_amount", "is_credit", "round_100", "round_1000", "no_issuer", "no_receiver", "self_invoice",
@@ -60,7 +61,7 @@ def invoice_features(invoices: DataFrame, customers: DataFrame, targets: DataFra
         (F.col("receiver_id").isNotNull() & F.col("kr").isNull()).cast("double").alias("unknown_receiver"),
         F.hour("issue_date").cast("double").alias("hour"),
         F.dayofweek("issue_date").cast("double").alias("day_of_week"),
-        (F.second("issue_date") == F.floor(F.second("issue_date"))).cast("double").alias("whole_second"),
+        (ntz_to_micros(F.col("issue_date")) % 1_000_000 == 0).cast("double").alias("whole_second"),
         F.log1p(F.col("ic").cast("double")).alias("issuer_history"),
         F.coalesce(F.log10((F.abs(amt) + F.lit(0.01)) / (F.abs(avg) + F.lit(0.01))), F.lit(0.0)).alias("issuer_ratio"),
         F.log1p(F.col("rc").cast("double")).alias("receiver_history"),

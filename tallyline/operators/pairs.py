@@ -135,8 +135,7 @@ def issuer_concentration(invoices: DataFrame, top_fraction: float = 0.01, accura
 
     Exact, without sorting a whole month: a ``percentile_approx`` cut at
     twice the top fraction (rank error at most n/accuracy) keeps every issuer
-    that can be in the top k, so only those candidates are ranked; months with
-    at most 1,000 issuers keep all their rows.
+    that can be in the top k, so only those candidates are ranked.
     """
     tot = materialise(issuer_totals_by_month(invoices))
     cut_q = 1.0 - 2 * top_fraction
@@ -145,7 +144,7 @@ def issuer_concentration(invoices: DataFrame, top_fraction: float = 0.01, accura
         F.sum("total").cast("decimal(38,2)").alias("month_total"),
         F.percentile_approx(F.col("total").cast("double"), cut_q, accuracy).alias("cut"))
     cand = (tot.join(stats.select("issue_date_yearmonth", "issuers", "cut"), "issue_date_yearmonth")
-            .where((F.col("issuers") <= 1000) | (F.col("total").cast("double") >= F.col("cut"))))
+            .where(F.col("total").cast("double") >= F.col("cut")))
     w = Window.partitionBy("issue_date_yearmonth").orderBy(F.col("total").desc())
     k = F.greatest(F.lit(1), F.ceil(F.col("issuers") * F.lit(top_fraction)))
     top = (cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import WHITE, nfc, normalize_name, strip_white
+from tallyline.session import stored
 
 def rule_flags(checks: list[tuple[str, Column]]) -> Column:
     """The names of the rules whose condition holds, as an array."""
@@ -92,7 +93,8 @@ def assign_ids(rows: DataFrame, order_by: list[str], start_after: Column | int,
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = rows.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
+    # Stored, because ranges are sampled anew whenever they are computed: numbers and counts need the same ones.
+    parted = stored(rows.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()), "numbered")
     w = Window.partitionBy("_part").orderBy(*order_by)
     local = parted.withColumn("_local", F.row_number().over(w))
     counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -119,7 +121,7 @@ def assign_invoice_ids(uploads: DataFrame, invoices: DataFrame) -> DataFrame:
 def accepted_lines(uploads: DataFrame, invoices: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split deduplicated upload lines into accepted rows (with new ids) and
     rejected (line, rule) rows."""
-    flagged = upload_rule_flags(uploads, customers)
+    flagged = stored(upload_rule_flags(uploads, customers), "flagged-lines")
     rejected = flagged.where(F.size("rules") > 0).select("batch_id", "line_no", F.explode("rules").alias("rule"))
     good = flagged.where(F.size("rules") == 0).drop("rules", "submitted_at")
     numbered = assign_ids(good, ["batch_id", "line_no"], max_invoice_id(invoices))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import quality as Q
 from tallyline.operators.synthetic import generate_invoices
 from tallyline.session import materialise, work_dir
-from tallyline.sources.extract import land_invoices, read_parquet_ranges
+from tallyline.sources.extract import append_rows, land_invoices, read_parquet_ranges
 from tallyline.sources.tables import INVOICES, read_customers, read_invoices, read_uploads, table_path
 
 EXTRACT_PARTITIONS = 8
@@ -25,8 +25,8 @@ def load_uploads(uploads: DataFrame, invoices: DataFrame, customers: DataFrame,
     invoice table. Write errors propagate. Returns the accepted rows."""
     accepted, rejected = Q.accepted_lines(uploads, invoices, customers)
     accepted = materialise(accepted)
-    rejected.write.mode("append").parquet(quarantine_root)
-    accepted.select(*INVOICES.names).write.mode("append").parquet(invoices_root)
+    append_rows(rejected, quarantine_root)
+    append_rows(accepted.select(*INVOICES.names), invoices_root)
     return accepted
 
 

@@ -105,7 +105,7 @@ def change_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "notice-stream")
     S.run_to_end(S.notices_stream(change_records(spark, data_dir), f"{root}/notices", f"{root}/checkpoint",
                                   AVAILABLE_NOW))
-    return spark.read.schema(S.NOTICE).parquet(f"{root}/notices")
+    return spark.read.schema(S.NOTICE).parquet(f"{root}/notices").select(*S.NOTICE.names)
 
 
 def risk_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def risk_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     history = spark.read.parquet(f"{root}/history")
     S.run_to_end(S.risk_scoring_stream(change_records(spark, data_dir), history, f"{root}/scores",
                                        f"{root}/checkpoint", AVAILABLE_NOW))
-    return spark.read.schema(SCORES).parquet(f"{root}/scores")
+    return spark.read.schema(SCORES).parquet(f"{root}/scores").select(*SCORES.names)
 
 
 # The same results stated in SQL ---------------------------------------------

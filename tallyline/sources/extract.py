@@ -53,30 +53,6 @@ def land_invoices(ranges: DataFrame, landing: str) -> DataFrame:
     return ranges.sparkSession.read.schema(INVOICES).parquet(landing)
 
 
-def ledger_pushdown_query(run_date_month: str) -> str:
-    """The month's ledger as one SQL statement for the source database, so
-    only its result crosses the network (for ``read_jdbc_query``)."""
-    return f"""
-        WITH issuers AS (
-            SELECT issuer_id AS business_id, CAST(date_trunc('month', issue_date) AS date) AS issue_date_yearmonth,
-                   SUM(amount_usd) AS total_amount_issued
-            FROM invoices
-            WHERE issue_date >= DATE '{run_date_month}' AND issue_date < DATE '{run_date_month}' + INTERVAL '1 month'
-            GROUP BY 1, 2),
-        receivers AS (
-            SELECT receiver_id AS business_id, CAST(date_trunc('month', issue_date) AS date) AS issue_date_yearmonth,
-                   SUM(amount_usd) AS total_amount_received
-            FROM invoices
-            WHERE issue_date >= DATE '{run_date_month}' AND issue_date < DATE '{run_date_month}' + INTERVAL '1 month'
-            GROUP BY 1, 2)
-        SELECT COALESCE(i.business_id, r.business_id) AS business_id,
-               COALESCE(i.issue_date_yearmonth, r.issue_date_yearmonth) AS issue_date_yearmonth,
-               COALESCE(i.total_amount_issued, 0) AS total_amount_issued,
-               COALESCE(r.total_amount_received, 0) AS total_amount_received
-        FROM issuers i FULL JOIN receivers r
-          ON i.business_id = r.business_id AND i.issue_date_yearmonth = r.issue_date_yearmonth"""
-
-
 def append_rows(df: DataFrame, target: str, batch_size: int = 10_000, jdbc_table: str | None = None,
                 props: dict | None = None) -> None:
     """Append rows to a Parquet folder, or to a database table over JDBC in

@@ -8,14 +8,13 @@ where it left off:
 
 * append-only outputs go to the Parquet file sink, whose commit log makes
   them exactly-once;
-* keyed outputs (replica, KPIs, live ledger) go through ``foreachBatch`` into
-  partitioned tables with idempotent upserts, so a replayed batch rewrites
-  the same rows.
-
-Re-landed copies of a record share (topic, partition, offset) and are
-dropped with streaming deduplication; by default its state keeps every key
-(exact, growing with the topic -- use the RocksDB state store), and with
-``dedup_horizon`` it keeps keys for that long on the record timestamp.
+* other outputs go through ``foreachBatch``: a batch either has a folder of its
+  own, which a replay replaces, or is merged into the partitions it touches in
+  a way that gives the same rows when repeated.
+
+A write counts only with its success marker, so a job that was stopped at any
+point starts the interrupted step again. Re-landed copies of a record share
+(partition, offset).
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyline.functions.changes import decode_changes, typed_changes
 from tallyline.functions.dates import month_start
@@ -32,10 +30,7 @@ from tallyline.operators.changes import VALUE_FIELDS, latest_events, ledger_coun
 from tallyline.operators.risk import score_against_history
 from tallyline.session import materialise
 from tallyline.sources.tables import INVOICE_CHANGES, INVOICES
-from tallyline.streaming.notice_state import NOTICE_STATE, first_copy_notices
-from tallyline.streaming.tables import read_partitions, table_exists, upsert_partitions, write_partitions
-
-RECORD_KEYS = ["topic", "partition", "offset"]
+from tallyline.streaming.tables import is_complete, new_keys, write_batch, write_partitions
 
 
 def read_change_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
@@ -60,13 +55,6 @@ def read_change_stream(spark: SparkSession, fmt: str = "kafka", options: dict |
     return reader.load(path) if path else reader.load()
 
 
-def unique_records(records: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Drop re-landed copies of a record (same topic, partition and offset)."""
-    if dedup_horizon:
-        return records.withWatermark("timestamp", dedup_horizon).dropDuplicatesWithinWatermark(RECORD_KEYS)
-    return records.dropDuplicates(RECORD_KEYS)
-
-
 def _start(writer, path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     if trigger:
         writer = writer.trigger(**trigger)
@@ -91,9 +79,10 @@ def write_stream(df: DataFrame, fmt: str = "console", checkpoint: str | None = N
 
 
 def decode_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
-                  fmt: str = "parquet", dedup_horizon: str | None = None) -> StreamingQuery:
-    """Decode every record into flat invoice columns and append them to a sink."""
-    rows = decode_changes(unique_records(records, dedup_horizon))
+                  fmt: str = "parquet") -> StreamingQuery:
+    """Decode every record into flat invoice columns and append them to a sink,
+    each (partition, offset) once. Only the decoded columns are shuffled."""
+    rows = decode_changes(records).dropDuplicates(["partition", "offset"])
     w = rows.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     return _start(w, sink if fmt not in ("console", "memory") else None, trigger)
 
@@ -116,13 +105,13 @@ def bootstrap_replica(snapshot: DataFrame, root: str, range_size: int) -> None:
     """Write the starting snapshot as the replica table (once). Snapshot rows
     take position (-1, -1), before any record of the topic."""
     spark = snapshot.sparkSession
-    if table_exists(spark, root):
+    if is_complete(spark, root):
         return
     rows = snapshot.select("invoice_id", *VALUE_FIELDS, F.lit(-1).alias("pos_partition"),
                            F.lit(-1).cast("bigint").alias("pos_offset"), F.lit(False).alias("deleted"))
     (with_range(rows, range_size)
      .repartition(REPLICA_RANGE).sortWithinPartitions(REPLICA_RANGE, "invoice_id")
-     .write.partitionBy(REPLICA_RANGE).parquet(root))
+     .write.mode("overwrite").partitionBy(REPLICA_RANGE).parquet(root))
 
 
 def read_replica(spark: SparkSession, root: str) -> DataFrame:
@@ -130,39 +119,46 @@ def read_replica(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(REPLICA).parquet(root).where(~F.col("deleted")).select("invoice_id", *VALUE_FIELDS)
 
 
-def merge_into_replica(latest: DataFrame, root: str, range_size: int) -> tuple[list, DataFrame, DataFrame]:
-    """Merge one batch's latest events with the touched id ranges (not yet written).
+def merge_into_replica(latest: DataFrame, root: str, range_size: int, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Merge one batch's latest events with the touched id ranges (not yet in the replica).
 
     Each replica row remembers the (partition, offset) of the record that
     wrote it, and a delete leaves a row marked deleted, so an event only wins
     over a row written from an earlier position. The merge is therefore
     idempotent and order-insensitive: replaying a batch, or reading landed
-    files out of order, leaves the same replica. Only the touched invoices
-    are merged; the other rows of the touched ranges pass through. Returns
-    the touched ranges,
-    the previous rows of the touched invoices (to be read before the ranges
-    are rewritten) and the merged rows of the touched ranges (materialised).
+    files out of order, leaves the same replica.
+
+    The merged ranges are stored beside the replica before any range is
+    replaced. If the replacement is interrupted, the repeated batch takes them
+    from there and never reads a damaged range. Returns the previous rows of
+    the touched invoices (to be read before the ranges are replaced) and the
+    merged rows of the touched ranges.
     """
     spark = latest.sparkSession
     events = with_range(latest.select(
         "invoice_id", *VALUE_FIELDS, F.col("partition").alias("pos_partition"), F.col("offset").alias("pos_offset"),
         (F.col("kind") == "delete").alias("deleted")), range_size)
-    touched = [r[0] for r in events.select(REPLICA_RANGE).distinct().collect()]
     cols = REPLICA.names
-    current = read_partitions(spark, root, REPLICA, REPLICA_RANGE, touched).select(*cols)
+    current = spark.read.schema(REPLICA).parquet(root).select(*cols).join(
+        events.select(REPLICA_RANGE).distinct(), REPLICA_RANGE, "left_semi")
     keys = events.select("invoice_id")
     previous = current.join(keys, "invoice_id", "left_semi")
-    winners = (previous.unionByName(events.select(*cols)).groupBy("invoice_id")
-               .agg(F.max_by(F.struct(*cols), F.struct("pos_partition", "pos_offset")).alias("w"))
-               .select("w.*"))
-    merged = materialise(current.join(keys, "invoice_id", "left_anti").unionByName(winners))
-    return touched, previous, merged
+    merged_root = f"{root}-merged"
+    schema = T.StructType([*REPLICA.fields, T.StructField("merged_batch", T.LongType())])
+    stored = spark.read.schema(schema)
+    if not is_complete(spark, merged_root) or stored.parquet(merged_root).where(F.col("merged_batch") == batch_id).isEmpty():
+        winners = (previous.select(*cols).unionByName(events.select(*cols)).groupBy("invoice_id")
+                   .agg(F.max_by(F.struct(*cols), F.struct("pos_partition", "pos_offset")).alias("w"))
+                   .select("w.*"))
+        merged = current.select(*cols).join(keys, "invoice_id", "left_anti").unionByName(winners)
+        merged.withColumn("merged_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(merged_root)
+    return previous, stored.parquet(merged_root).select(*cols)
 
 
-def apply_batch_to_replica(latest: DataFrame, root: str, range_size: int) -> None:
-    """Upsert one batch's latest events into the replica; deletes remove rows."""
-    touched, _, merged = merge_into_replica(latest, root, range_size)
-    write_partitions(merged, root, REPLICA_RANGE, touched, REPLICA, ["invoice_id"])
+def replace_ranges(merged: DataFrame, root: str) -> None:
+    """Put merged id ranges into the replica. Deleted invoices keep a marked row, so no range gets empty."""
+    (merged.hint("rebalance", REPLICA_RANGE).sortWithinPartitions(REPLICA_RANGE, "invoice_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(REPLICA_RANGE).parquet(root))
 
 
 def _batch_latest(batch: DataFrame) -> DataFrame:
@@ -182,9 +178,9 @@ def replica_stream(records: DataFrame, snapshot: DataFrame, root: str, checkpoin
     bootstrap_replica(snapshot, root, range_size)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch_to_replica(_batch_latest(batch), root, range_size)
+        replace_ranges(merge_into_replica(_batch_latest(batch), root, range_size, batch_id)[1], root)
 
-    w = unique_records(records).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    w = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(w, None, trigger)
 
 
@@ -215,19 +211,14 @@ LIVE_LEDGER = T.StructType([
 def _current_base(spark: SparkSession, base_root: str) -> tuple[int, DataFrame]:
     """The newest base version and the last batch it includes."""
     versions = spark.read.schema(LEDGER_BASE).parquet(base_root)
-    upto = versions.agg(F.max("upto_batch")).first()[0]
-    upto = -1 if upto is None else upto
+    found = sorted((r[0] for r in versions.select("upto_batch").distinct().collect()), reverse=True)
+    upto = next((v for v in found if is_complete(spark, f"{base_root}/upto_batch={v}")), -1)
     return upto, versions.where(F.col("upto_batch") == upto).select(*LEDGER_STATE.names)
 
 
-def _ledger_parts(spark: SparkSession, root: str, base: tuple[int, DataFrame] | None = None) -> DataFrame:
-    """A base version plus the deltas of later batches, in delta form.
-
-    Any base version gives the same sum as long as every later delta is
-    added, so a running stream may keep the version it started with while a
-    compaction writes a newer one.
-    """
-    upto, rows = base or _current_base(spark, f"{root}/base")
+def _ledger_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The newest base version plus the deltas of later batches, in delta form."""
+    upto, rows = _current_base(spark, f"{root}/base")
     deltas = spark.read.schema(LEDGER_DELTAS).parquet(f"{root}/deltas")
     return rows.unionByName(deltas.where(F.col("batch_id") > upto).select(*LEDGER_STATE.names))
 
@@ -293,19 +284,18 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
     deltas_root, ledger_root = f"{root}/deltas", f"{root}/ledger"
     bootstrap_replica(snapshot, replica_root, range_size)
     state_cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_STATE.fields]
-    if not table_exists(spark, base_root):
+    if not is_complete(spark, f"{base_root}/upto_batch=-1"):
         (ledger_counts(snapshot).select(*state_cols).hint("rebalance", "issue_date_yearmonth")
-         .write.partitionBy("issue_date_yearmonth").parquet(f"{base_root}/upto_batch=-1"))
-        folded = _fold(_current_base(spark, base_root)[1])
-        folded.repartition("issue_date_yearmonth").write.partitionBy("issue_date_yearmonth").parquet(ledger_root)
-
-    base = _current_base(spark, base_root)
+         .write.mode("overwrite").partitionBy("issue_date_yearmonth").parquet(f"{base_root}/upto_batch=-1"))
+    if not is_complete(spark, ledger_root):
+        (_fold(_current_base(spark, base_root)[1]).hint("rebalance", "issue_date_yearmonth")
+         .write.mode("overwrite").partitionBy("issue_date_yearmonth").parquet(ledger_root))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         delta_path = f"{deltas_root}/batch_id={batch_id}"
         latest = _batch_latest(batch)
-        touched, previous, merged = merge_into_replica(latest, replica_root, range_size)
-        if not table_exists(spark, delta_path):
+        previous, merged = merge_into_replica(latest, replica_root, range_size, batch_id)
+        if not is_complete(spark, delta_path):
             # Written before the replica: a retry after a crash in between
             # finds the delta and only redoes the (idempotent) replica write.
             old = previous.where(~F.col("deleted")).select("invoice_id", *VALUE_FIELDS)
@@ -313,16 +303,16 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
                 "invoice_id", F.when(F.col("deleted"), "delete").otherwise("update").alias("kind"), *VALUE_FIELDS)
             (ledger_delta(old, new).select(*state_cols).write.mode("overwrite")
              .partitionBy("issue_date_yearmonth").parquet(delta_path))
-        write_partitions(merged, replica_root, REPLICA_RANGE, touched, REPLICA, ["invoice_id"])
+        replace_ranges(merged, replica_root)
         d = spark.read.schema(LEDGER_STATE).parquet(delta_path)
         months = [r[0] for r in d.select("issue_date_yearmonth").distinct().collect()]
         if not months:
             return
         # Base and deltas are partitioned by month: only the touched months are read.
-        parts = _ledger_parts(spark, root, base).where(F.col("issue_date_yearmonth").isin(months))
+        parts = _ledger_parts(spark, root).where(F.col("issue_date_yearmonth").isin(months))
         write_partitions(materialise(_fold(parts)), ledger_root, "issue_date_yearmonth", months, LIVE_LEDGER)
 
-    w = unique_records(records).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    w = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(w, None, trigger)
 
 
@@ -383,47 +373,47 @@ KPIS = T.StructType([
 ])
 
 
-def created_invoices(records: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Typed create records, one per invoice id (re-sent copies dropped)."""
-    creates = typed_changes(unique_records(records, dedup_horizon)).where(F.col("kind") == "create")
-    if dedup_horizon:
-        # The record-time watermark set for the record deduplication (carried
-        # by arrival_ts) also bounds this state.
-        return creates.dropDuplicatesWithinWatermark(["invoice_id"])
-    return creates.dropDuplicates(["invoice_id"])
+def first_changes(batch: DataFrame, kinds: tuple[str, ...], keys: list[str]) -> DataFrame:
+    """Typed records of the given kinds in one micro-batch, the one with the
+    smallest (partition, offset) for each of the ``keys``."""
+    typed = typed_changes(batch).where(F.col("kind").isin(*kinds))
+    return typed.groupBy(*keys).agg(
+        F.min_by(F.struct(*typed.columns), F.struct("partition", "offset")).alias("r")).select("r.*")
 
 
-def kpi_stream(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-               dedup_horizon: str | None = None) -> StreamingQuery:
+def kpi_stream(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running count and issued/received totals per business and month over
-    created invoices, upserted per micro-batch into a month-partitioned table."""
-    c = created_invoices(records, dedup_horizon)
+    created invoices.
+
+    Each micro-batch adds the ids of the invoices it is the first to hold under
+    ``root/invoices`` and their totals under ``root/totals``; readers add the
+    totals up. Nothing written earlier is touched.
+    """
     roles = F.array(
         F.struct(F.col("issuer_id").alias("business_id"), F.lit(True).alias("issued")),
         F.struct(F.col("receiver_id").alias("business_id"), F.lit(False).alias("issued")))
     zero = F.lit(0).cast("decimal(12,2)")
-    rows = (c.select(month_start("issue_date").alias("issue_date_yearmonth"), "amount_usd", F.inline(roles))
-            .where(F.col("business_id").isNotNull()))
-    agg = rows.groupBy("business_id", "issue_date_yearmonth").agg(
-        F.count(F.when(F.col("issued"), 1)).alias("invoices_issued"),
-        F.sum(F.when(F.col("issued"), F.col("amount_usd")).otherwise(zero)).alias("total_issued"),
-        F.count(F.when(~F.col("issued"), 1)).alias("invoices_received"),
-        F.sum(F.when(~F.col("issued"), F.col("amount_usd")).otherwise(zero)).alias("total_received"))
-    spark = records.sparkSession
-    if not table_exists(spark, root):
-        spark.createDataFrame([], KPIS).write.partitionBy("issue_date_yearmonth").parquet(root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, root, KPIS, ["business_id", "issue_date_yearmonth"], "issue_date_yearmonth")
+        created = first_changes(batch, ("create",), ["invoice_id"])
+        created = materialise(new_keys(created, f"{root}/invoices", batch_id, ["invoice_id"]))
+        rows = (created.select(month_start("issue_date").alias("issue_date_yearmonth"), "amount_usd", F.inline(roles))
+                .where(F.col("business_id").isNotNull()))
+        totals = rows.groupBy("business_id", "issue_date_yearmonth").agg(
+            F.count(F.when(F.col("issued"), 1)).alias("invoices_issued"),
+            F.sum(F.when(F.col("issued"), F.col("amount_usd")).otherwise(zero)).alias("total_issued"),
+            F.count(F.when(~F.col("issued"), 1)).alias("invoices_received"),
+            F.sum(F.when(~F.col("issued"), F.col("amount_usd")).otherwise(zero)).alias("total_received"))
+        write_batch(totals, f"{root}/totals", batch_id)
+        write_batch(created.select("invoice_id"), f"{root}/invoices", batch_id)
 
-    w = agg.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
-    return _start(w, None, trigger)
+    return _start(records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), None, trigger)
 
 
 def read_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(KPIS).parquet(root).select(
-        "business_id", "issue_date_yearmonth", "invoices_issued", "total_issued",
-        "invoices_received", "total_received")
+    """The running totals, summed over all micro-batches."""
+    return spark.read.schema(KPIS).parquet(f"{root}/totals").groupBy("business_id", "issue_date_yearmonth").agg(
+        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in KPIS.fields if f.name.startswith(("invoices", "total"))])
 
 
 # Notices -------------------------------------------------------------------
@@ -438,32 +428,43 @@ NOTICE = T.StructType([
     T.StructField("amount_usd", T.DecimalType(12, 2)),
     T.StructField("notice_ts", T.TimestampType()),
 ])
+
+
 def notices_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """One notice per party of each created or updated invoice, appended to a table.
 
-    A change is identified by (invoice_id, lsn); re-sent copies repeat both,
-    and a small state per change makes sure only its first record notifies.
+    A change is identified by (invoice_id, lsn); re-sent copies repeat both, and
+    only its first record notifies.
     """
-    changes = typed_changes(unique_records(records)).where(F.col("kind").isin("create", "update"))
-    notices = changes.groupBy("invoice_id", "lsn").applyInPandasWithState(
-        first_copy_notices, NOTICE, NOTICE_STATE, "append", GroupStateTimeout.NoTimeout)
-    w = notices.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(w, sink, trigger)
+    parties = F.array(F.struct(F.lit("issuer").alias("role"), F.col("issuer_id").alias("business_id")),
+                      F.struct(F.lit("receiver").alias("role"), F.col("receiver_id").alias("business_id")))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        change = ["invoice_id", "lsn"]
+        changes = new_keys(first_changes(batch, ("create", "update"), change), sink, batch_id, change)
+        notices = changes.select("*", F.inline(parties)).where(F.col("business_id").isNotNull()).select(
+            "invoice_id", "lsn", "role", "business_id", F.col("kind").alias("status"), "issue_date", "amount_usd",
+            F.col("arrival_ts").alias("notice_ts"))
+        write_batch(materialise(notices), sink, batch_id)
+
+    return _start(records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), None, trigger)
 
 
 # Risk scoring --------------------------------------------------------------
 
 def risk_scoring_stream(records: DataFrame, history: DataFrame, sink: str, checkpoint: str,
-                        trigger: dict | None = None, dedup_horizon: str | None = None) -> StreamingQuery:
+                        trigger: dict | None = None) -> StreamingQuery:
     """Score each newly created invoice against a static per-issuer history.
 
     ``history`` (issuer_id, history_count, history_total) should be a
-    materialised table: the stream-static join re-reads it every micro-batch.
+    materialised table: every micro-batch reads it again.
     """
-    c = created_invoices(records, dedup_horizon).select("invoice_id", "issuer_id", "amount_usd")
-    scored = score_against_history(c, history)
-    w = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(w, sink, trigger)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        created = new_keys(first_changes(batch, ("create",), ["invoice_id"]), sink, batch_id, ["invoice_id"])
+        scored = score_against_history(created.select("invoice_id", "issuer_id", "amount_usd"), history)
+        write_batch(materialise(scored), sink, batch_id)
+
+    return _start(records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), None, trigger)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tallyline.session import materialise
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists at ``path`` (an empty table counts); only lists files."""
@@ -28,6 +26,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was committed: it left its success marker.
+    What an interrupted write leaves behind doesn't count."""
+    return table_exists(spark, f"{path}/_SUCCESS")
+
+
+def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to the table at ``root`` as a folder of its
+    own; a repeated batch replaces what it wrote before."""
+    rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+
+def new_keys(rows: DataFrame, root: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` no other batch has written to ``root``."""
+    spark = rows.sparkSession
+    if not table_exists(spark, root):
+        return rows
+    schema = T.StructType([rows.schema[k] for k in keys] + [T.StructField("batch_id", T.LongType())])
+    known = spark.read.schema(schema).parquet(root).where(F.col("batch_id") != batch_id)
+    on = [rows[k].eqNullSafe(known[k]) for k in keys]
+    return rows.join(known, on, "left_anti")
+
+
 def read_partitions(spark: SparkSession, root: str, schema: T.StructType, part_col: str,
                     values: list) -> DataFrame:
     """Rows of the given partitions only (pruned to their folders)."""
@@ -43,7 +64,7 @@ def write_partitions(rows: DataFrame, root: str, part_col: str, touched: list, s
     """
     spark = rows.sparkSession
     present = {r[0] for r in rows.select(part_col).distinct().collect()}
-    out = rows.repartition(part_col)
+    out = rows.hint("rebalance", part_col)
     if sort_by:
         out = out.sortWithinPartitions(part_col, *sort_by)
     if present:
@@ -54,27 +75,3 @@ def write_partitions(rows: DataFrame, root: str, part_col: str, touched: list, s
         path = f"{root}/{part_col}={value}"
         if value not in present and table_exists(spark, path):
             spark.createDataFrame([], body).write.mode("overwrite").parquet(path)
-
-
-def upsert_partitions(updates: DataFrame, root: str, schema: T.StructType, keys: list[str], part_col: str,
-                      deleted: DataFrame | None = None, sort_by: list[str] | None = None) -> None:
-    """Upsert ``updates`` (full rows, with ``part_col``) into the table at ``root``
-    by ``keys``; rows whose keys are in ``deleted`` are removed.
-
-    The partitions touched are the distinct partition values of the batch, a
-    list bounded by the table's partition count.
-    """
-    spark = updates.sparkSession
-    touched_df = updates.select(part_col)
-    if deleted is not None:
-        touched_df = touched_df.unionByName(deleted.select(part_col))
-    touched = [r[0] for r in touched_df.distinct().collect()]
-    if not touched:
-        return
-    cols = [f.name for f in schema.fields]
-    current = read_partitions(spark, root, schema, part_col, touched)
-    gone = updates.select(*keys)
-    if deleted is not None:
-        gone = gone.unionByName(deleted.select(*keys))
-    merged = current.join(gone, keys, "left_anti").select(*cols).unionByName(updates.select(*cols))
-    write_partitions(materialise(merged), root, part_col, touched, schema, sort_by)

@@ -32,9 +32,11 @@ MESSAGES = [
     '{"payload":{"op":"z","before":null,"after":null}}',
     '{"payl0ad":{"op":"c"}}',
     '[1, 2]',
+    '{"payload":{"op":"d","before":{"invoice_id":2},"after":null}} junk',
+    '{"payload":{"op":"d","before":{"invoice_id":2},"after":null}}}',
 ]
 KINDS = ["create", "snapshot", "update", "delete", "tombstone", "malformed", "create", "malformed",
-         "malformed", "malformed", "malformed", "malformed", "malformed"]
+         "malformed", "malformed", "malformed", "malformed", "malformed", "malformed", "malformed"]
 
 
 @pytest.fixture(scope="module")

@@ -74,3 +74,10 @@ def test_round_to_cents_matches_decimal_rounding(spark):
     got = [r.r for r in df.select(round_to_cents(F.col("a")).alias("r")).collect()]
     assert [None if g is None else str(g) for g in got] == [None if (w := py_round(v)) is None else str(w)
                                                             for v in values]
+
+
+def test_loaded_ids_are_unique_and_gapless(spark, large_dir):
+    """With all columns kept and enough rows for the ranges to be sampled."""
+    ids = sorted(r.invoice_id for r in Q.invoice_load(spark, large_dir).collect())
+    first = read_invoices(spark, large_dir).agg(F.max("invoice_id")).first()[0] + 1
+    assert ids == list(range(first, first + len(ids)))

@@ -1,8 +1,10 @@
 """Streaming jobs stopped and restarted from their checkpoints must give the
 batch answer, with nothing repeated or lost."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tallyline.functions.changes import decode_changes, dedupe_records
 from tallyline.operators.changes import replica
 from tallyline.operators.risk import issuer_history
 from tallyline.plans import streams as P
-from tallyline.sources.tables import read_changes, read_invoices
+from tallyline.sources.tables import INVOICE_CHANGES, read_changes, read_invoices
 from tallyline.streaming import jobs as S
 from tests.oracle import assert_same, rows, spark_rows
 
@@ -97,7 +99,7 @@ def test_kpis_restart(spark, small_dir, landed, tmp_path):
 def test_notices_restart(spark, small_dir, landed, tmp_path):
     sink, ck = str(tmp_path / "notices"), str(tmp_path / "ck")
     _run_in_two_steps(spark, landed, lambda rec: S.run_to_end(S.notices_stream(rec, sink, ck, P.AVAILABLE_NOW)))
-    assert_same(spark.read.schema(S.NOTICE).parquet(sink), small_dir, P.CHANGE_NOTICES_SQL)
+    assert_same(spark.read.schema(S.NOTICE).parquet(sink).select(*S.NOTICE.names), small_dir, P.CHANGE_NOTICES_SQL)
 
 
 def test_risk_scoring_restart(spark, small_dir, landed, tmp_path):
@@ -106,7 +108,7 @@ def test_risk_scoring_restart(spark, small_dir, landed, tmp_path):
     history = spark.read.parquet(str(tmp_path / "history"))
     _run_in_two_steps(spark, landed, lambda rec: S.run_to_end(
         S.risk_scoring_stream(rec, history, sink, ck, P.AVAILABLE_NOW)))
-    assert_same(spark.read.schema(P.SCORES).parquet(sink), small_dir, P.RISK_SCORING_STREAM_SQL)
+    assert_same(spark.read.schema(P.SCORES).parquet(sink).select(*P.SCORES.names), small_dir, P.RISK_SCORING_STREAM_SQL)
 
 
 def test_hourly_counts_restart(spark, small_dir, landed, tmp_path):
@@ -160,17 +162,58 @@ def test_live_ledger_compaction_between_runs(spark, small_dir, landed, tmp_path)
     assert_same(S.read_live_ledger(spark, root), small_dir, P.LIVE_LEDGER_SQL)
 
 
-def test_bounded_dedup_state(spark, small_dir, landed, tmp_path):
-    """With a deduplication horizon (state kept for 40 days of record time)
-    the results over a month of records are the same."""
-    sink, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    _run_in_two_steps(spark, landed, lambda rec: S.run_to_end(
-        S.decode_stream(rec, sink, ck, P.AVAILABLE_NOW, dedup_horizon="40 days")))
-    got = spark.read.schema(P.DECODED).parquet(sink)
-    want = decode_changes(dedupe_records(read_changes(spark, small_dir)))
-    assert rows(spark_rows(got), got.columns) == rows(spark_rows(want), got.columns)
-    root, ck2 = str(tmp_path / "kpis"), str(tmp_path / "ck2")
+def test_leftovers_of_interrupted_writes(spark, small_dir, landed, tmp_path):
+    """Half-written tables, without their success marker, are written again."""
     folder, files = landed
-    S.run_to_end(S.kpi_stream(S.read_change_stream(spark, fmt="parquet", path=str(folder)), root, ck2,
-                              P.AVAILABLE_NOW, dedup_horizon="40 days"))
-    assert_same(S.read_kpis(spark, root), small_dir, P.STREAMING_KPIS_SQL)
+    _land(files, folder, PARTS)
+    root, ck = str(tmp_path / "live"), str(tmp_path / "ck")
+    snap = read_invoices(spark, small_dir)
+    for path in ("replica/id_range=0", "base/upto_batch=-1/issue_date_yearmonth=2024-01-01",
+                 "deltas/batch_id=0/issue_date_yearmonth=2024-01-01", "ledger/issue_date_yearmonth=2024-01-01",
+                 "replica-merged"):
+        part = os.path.join(root, path)
+        os.makedirs(part)
+        pq.write_table(pa.table({"invoice_id": pa.array([1], pa.int64())}), os.path.join(part, "part-0.parquet"))
+    rec = S.read_change_stream(spark, fmt="parquet", path=str(folder), max_files_per_trigger=1)
+    S.run_to_end(S.live_ledger_stream(rec, snap, root, ck, range_size=1 << 12, trigger=P.AVAILABLE_NOW))
+    assert_same(S.read_live_ledger(spark, root), small_dir, P.LIVE_LEDGER_SQL)
+    want = replica(snap, read_changes(spark, small_dir))
+    assert rows(spark_rows(S.read_replica(spark, f"{root}/replica")), want.columns) == rows(spark_rows(want), want.columns)
+
+
+def test_interrupted_replacement_of_ranges(spark, small_dir, landed, tmp_path):
+    """A batch stopped while it replaced id ranges is repeated from its stored merge."""
+    root = str(tmp_path / "replica")
+    snap, records = read_invoices(spark, small_dir), read_changes(spark, small_dir)
+    S.bootstrap_replica(snap, root, 1 << 12)
+    latest = S._batch_latest(records)
+    merged = S.merge_into_replica(latest, root, 1 << 12, 0)[1]
+    for row in merged.select("id_range").distinct().collect():
+        folder = os.path.join(root, f"id_range={row.id_range}")
+        for file in os.listdir(folder) if os.path.isdir(folder) else []:
+            os.remove(os.path.join(folder, file))
+    S.replace_ranges(S.merge_into_replica(latest, root, 1 << 12, 0)[1], root)
+    want = replica(snap, records)
+    assert rows(spark_rows(S.read_replica(spark, root)), want.columns) == rows(spark_rows(want), want.columns)
+
+
+def test_first_of_several_creates_counts(spark, small_dir, tmp_path):
+    """Two different create records of one invoice, the later one read first (made up for the test)."""
+    def record(offset, amount):
+        value = ('{"payload":{"op":"c","before":null,"after":{"invoice_id":1,"issue_date":1733000000000000,'
+                 f'"issuer_id":7,"receiver_id":8,"amount_usd":"{amount}"}},"source":{{"lsn":5}}}}}}')
+        return (None, value.encode(), "invoices", 0, offset, dt.datetime(2024, 12, 2), 0)
+
+    path = str(tmp_path / "records")
+    spark.createDataFrame([record(50, "900.00"), record(10, "5.00")], INVOICE_CHANGES).coalesce(1).write.parquet(path)
+
+    def stream():
+        return S.read_change_stream(spark, fmt="parquet", path=path)
+
+    S.run_to_end(S.kpi_stream(stream(), str(tmp_path / "kpis"), str(tmp_path / "c1"), P.AVAILABLE_NOW))
+    assert {float(r.total_issued + r.total_received) for r in S.read_kpis(spark, str(tmp_path / "kpis")).collect()} == {5.0}
+    history = issuer_history(read_invoices(spark, small_dir))
+    S.run_to_end(S.risk_scoring_stream(stream(), history, str(tmp_path / "risk"), str(tmp_path / "c2"), P.AVAILABLE_NOW))
+    assert [float(r.amount_usd) for r in spark.read.parquet(str(tmp_path / "risk")).collect()] == [5.0]
+    S.run_to_end(S.notices_stream(stream(), str(tmp_path / "notices"), str(tmp_path / "c3"), P.AVAILABLE_NOW))
+    assert [float(r.amount_usd) for r in spark.read.parquet(str(tmp_path / "notices")).collect()] == [5.0, 5.0]
