@@ -45,8 +45,9 @@ def paragraph_sums(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     of = np.repeat(np.arange(len(words)), [len(w) for w in words])
     runs = hashed.copy()
     for k in range(1, RUN):
-        # A run ends with its paragraph.
-        runs[:-k] = runs[:-k] * np.uint64(0x9E3779B97F4A7C15) + hashed[k:] * (of[k:] == of[:-k]) if k < len(runs) else runs[:-k]
+        later = np.zeros_like(hashed)
+        later[:-k] = hashed[k:] * (of[k:] == of[:-k])  # a run ends with its paragraph
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + later
     runs ^= runs >> np.uint64(29)
     runs *= np.uint64(0xBF58476D1CE4E5B9)
     signs = 1 - 2 * (runs >> np.uint64(63)).astype(np.int64)

@@ -72,10 +72,9 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
     taking it brings the source nearer to its target.
     """
     docs = docs.drop("source_size", "target", "times")
-    # -log(u) / quality is exponential; 1 - exp(-key) orders alike and lies between 0 and 1.
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
-    key = F.lit(1.0) - F.pow(uniform, F.lit(1.0) / F.greatest("quality", F.lit(1e-3)))
-    keyed = stored(docs.withColumn("_key", key), "mix")
+    key = -F.log(uniform) / F.greatest("quality", F.lit(1e-3))
+    keyed = stored(docs.select("*", key.alias("_key"), F.monotonically_increasing_id().alias("_row")), "mix")
 
     per_source = keyed.groupBy("source").agg(
         F.sum("size").alias("source_size"),
@@ -89,11 +88,12 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
         return rows.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}_of")) for c in ("source", *keys)], "left").drop(
             *[f"_{c}_of" for c in ("source", *keys)])
 
-    ranged = with_source(keyed, targets).withColumn("_range", F.floor(F.col("_key") * F.col("_ranges")))
+    # 1 - exp(-key) lies between 0 and 1 and orders like the key.
+    ranged = with_source(keyed, targets).withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * F.col("_ranges")))
     before = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranged.groupBy("source", "_range").agg(F.sum("size").alias("_size")).select(
         "source", "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
-    in_order = Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size").rowsBetween(
+    in_order = Window.partitionBy("source", "_range").orderBy("_key", "_row").rowsBetween(
         Window.unboundedPreceding, 0)
     ranged = with_source(ranged, ranges, "_range").withColumn(
         "_reached", F.col("_before") + F.sum("size").over(in_order))
@@ -102,10 +102,10 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
     # What is left after the last whole document, and the untaken document that fits it best.
     gaps = ranged.groupBy("source").agg((F.first("_left") - F.sum(F.when(F.col("_taken"), F.col("size")).otherwise(0)))
                                         .alias("_gap"))
-    misses = with_source(ranged.where(~F.col("_taken") & (F.col("size") > 0)).select("source", "size", "_key"), gaps)
+    misses = with_source(ranged.where(~F.col("_taken") & (F.col("size") > 0)).select("source", "size", "_row"), gaps)
     last = misses.where(F.abs(F.col("size") - F.col("_gap")) < F.col("_gap")).groupBy("source").agg(
-        F.min(F.struct(F.abs(F.col("size") - F.col("_gap")), "_key"))["_key"].alias("_last"))
-    taken = F.col("_taken") | (F.col("_key") == F.coalesce("_last", F.lit(-1.0))) & (F.col("size") > 0)
+        F.min_by("_row", F.struct(F.abs(F.col("size") - F.col("_gap")), "_row")).alias("_last"))
+    taken = F.col("_taken") | F.col("_row").eqNullSafe(F.col("_last"))
     return with_source(ranged, last).select(
         *docs.columns, "source_size", "target", (F.col("_passes") + F.when(taken, 1).otherwise(0)).alias("times"))
 

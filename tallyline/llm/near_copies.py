@@ -163,8 +163,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with the first document of each class only."""
-    kept = near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return kept.dropDuplicates(["text_key", "doc_id"]).select(*docs.columns)
+    kept = near_copies(docs.select("doc_id", "text", F.struct("*").alias("row"))).where(
+        F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return kept.dropDuplicates(["text_key", "doc_id"]).select("row.*")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
