@@ -23,8 +23,7 @@ from tallyline.session import stored
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model of the labelled ones finds toxic."""
-    labels = read_text_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(toxicity.training_texts(docs, read_text_table(spark, sf_dir, "labels")))
     scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
     return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select("row.*")
 

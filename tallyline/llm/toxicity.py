@@ -27,12 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.tables import read_text_table
+from tallyline.session import stored
 
 WORDS = re.compile(r"\w+")
 WORD_PATTERN = r"(?U)\w+"
 
 # Size of the model: words kept for their evidence. The strongest come first.
 MOST_TERMS = 50_000
+# Labels that the model is fitted to.
+MOST_LABELS = 50_000
 # Standard errors by which a word's log-odds must exceed zero to count.
 LEAST_EVIDENCE = 3.0
 # Occurrences that the Dirichlet prior adds to each word on either side: rarely seen words score less.
@@ -96,6 +99,15 @@ def surprise(text: str | None, model: ToxicityModel) -> tuple[float, list[tuple[
     return total, spans
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -> DataFrame:
+    """(text, toxic) of the documents named by ``most`` labels, a sample by a
+    hash of their ids; all of them if there are fewer."""
+    usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
+    # Its size is bounded by the sample, so the texts stay where they are.
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+
+
 def train(labelled: DataFrame) -> ToxicityModel:
     """Fit a model to ``labelled`` (text, toxic 0/1); other labels are ignored.
 
@@ -103,8 +115,8 @@ def train(labelled: DataFrame) -> ToxicityModel:
     toxic text come to the driver, ``MOST_TERMS`` at most.
     """
     # Copies of a text are one piece of evidence, and so are repeats of a word within it.
-    rows = labelled.where("toxic in (0, 1) and text is not null").groupBy(F.md5("text")).agg(
-        F.first("text").alias("text"), F.max(F.col("toxic").cast("int")).alias("toxic"))
+    rows = stored(labelled.where("toxic in (0, 1) and text is not null").groupBy(F.md5("text")).agg(
+        F.first("text").alias("text"), F.max(F.col("toxic").cast("int")).alias("toxic")), "labelled")
     held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0)))
     counts = rows.select("toxic", F.explode(held).alias("word")).groupBy("word").agg(
         F.sum("toxic").cast("double").alias("bad"), F.sum(1 - F.col("toxic")).cast("double").alias("good"))
@@ -144,8 +156,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     the documents, chosen by a checksum of their ids, is held out of training."""
     docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
-    labels = read_text_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train(docs.join(labels, "doc_id").where(~held_out))
+    model = train(training_texts(docs, read_text_table(spark, data_dir, "labels").where(~held_out)))
     return score_toxicity(docs, model).select(
         "doc_id", held_out, F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"), "toxic_spans")
