@@ -74,7 +74,9 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
     docs = docs.drop("source_size", "target", "times")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
     key = -F.log(uniform) / F.greatest("quality", F.lit(1e-3))
-    keyed = stored(docs.select("*", key.alias("_key"), F.monotonically_increasing_id().alias("_row")), "mix")
+    whole = stored(docs.select("*", key.alias("_key"), F.monotonically_increasing_id().alias("_row")), "mix")
+    # Documents are chosen by four numbers each; their other columns are joined to the result.
+    keyed = whole.select("source", "size", "_key", "_row")
 
     per_source = keyed.groupBy("source").agg(
         F.sum("size").alias("source_size"),
@@ -106,8 +108,9 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
     last = misses.where(F.abs(F.col("size") - F.col("_gap")) < F.col("_gap")).groupBy("source").agg(
         F.min_by("_row", F.struct(F.abs(F.col("size") - F.col("_gap")), "_row")).alias("_last"))
     taken = F.col("_taken") | F.col("_row").eqNullSafe(F.col("_last"))
-    return with_source(ranged, last).select(
-        *docs.columns, "source_size", "target", (F.col("_passes") + F.when(taken, 1).otherwise(0)).alias("times"))
+    chosen = with_source(ranged, last).select(
+        "_row", "source_size", "target", (F.col("_passes") + F.when(taken, 1).otherwise(0)).alias("times"))
+    return whole.join(chosen, "_row").select(*docs.columns, "source_size", "target", "times")
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
