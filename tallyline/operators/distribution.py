@@ -114,24 +114,28 @@ def approx_amount_quantiles(invoices: DataFrame, accuracy: int = 10_000) -> Data
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_receivers(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct receivers per issuer."""
+def approx_distinct_receivers(invoices: DataFrame) -> DataFrame:
+    """Distinct receivers per issuer, without error.
+
+    Most issuers have few receivers, so distinct pairs take less room than a
+    sketch per issuer and task, and a large issuer's pairs spread over all tasks.
+    """
     inv = invoices.where(F.col("issuer_id").isNotNull() & F.col("receiver_id").isNotNull())
-    return inv.groupBy("issuer_id").agg(
-        F.approx_count_distinct("receiver_id", rsd).cast("double").alias("distinct_receivers_estimate"))
+    return inv.select("issuer_id", "receiver_id").distinct().groupBy("issuer_id").agg(
+        F.count(F.lit(1)).cast("double").alias("distinct_receivers_estimate"))
 
 
 def frequent_receivers(invoices: DataFrame, share: float = 0.01) -> DataFrame:
     """Receivers with at least ``share`` of a month's invoices.
 
     Counts per (month, receiver) are exact, aggregated map-side before the
-    shuffle, which is as cheap as a sketch here and needs no error margin;
-    the month total is a window sum over those counts, so the invoices are
-    scanned once and the window sees one row per receiver and month.
+    shuffle, which is as cheap as a sketch here and needs no error margin.
+    Month totals have one row per month and are sent to the counts, so no
+    task holds a whole month.
     """
     c = (invoices.groupBy(month_start("issue_date").alias("issue_date_yearmonth"), "receiver_id")
          .agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("issue_date_yearmonth")
-    return (c.withColumn("n", F.sum("c").over(w))
+    totals = c.groupBy(F.col("issue_date_yearmonth").alias("m")).agg(F.sum("c").alias("n"))
+    return (c.join(F.broadcast(totals), F.col("issue_date_yearmonth").eqNullSafe(F.col("m")))
             .where(F.col("receiver_id").isNotNull() & (F.col("c") >= F.col("n") * F.lit(share)))
             .select("issue_date_yearmonth", "receiver_id", F.col("c").alias("invoices_estimate")))

@@ -150,16 +150,17 @@ def last_n_months(invoices: DataFrame, as_of: dt.date, n: int, by_month: bool =
 
 
 def ledger_rollup(invoices: DataFrame) -> DataFrame:
-    """Totals per business and month, per month and overall, in one aggregate.
+    """Totals per business and month, per month and overall.
 
-    Grouping sets are evaluated by a single Expand and one shuffle. At the
-    business level the NULL issuer and NULL receiver rows of a month share one
+    Invoices are summed to business and month first, so only those few rows
+    are expanded to the three levels. At the business level the NULL issuer and NULL receiver rows of a month share one
     NULL business row.
     """
-    rows = role_rows(invoices)
-    g = (rows.rollup("issue_date_yearmonth", "business_id")
-         .agg(_role_sum("issuer").alias("total_amount_issued"),
-              _role_sum("receiver").alias("total_amount_received"),
+    totals = role_rows(invoices).groupBy("issue_date_yearmonth", "business_id").agg(
+        _role_sum("issuer").alias("issued"), _role_sum("receiver").alias("received"))
+    g = (totals.rollup("issue_date_yearmonth", "business_id")
+         .agg(F.sum("issued").cast("decimal(22,2)").alias("total_amount_issued"),
+              F.sum("received").cast("decimal(22,2)").alias("total_amount_received"),
               F.grouping_id().alias("gid")))
     level = (F.when(F.col("gid") == 0, "business_month")
              .when(F.col("gid") == 1, "month").otherwise("all"))

@@ -22,17 +22,22 @@ FEATURES = ["log_amount", "is_credit", "round_100", "round_1000", "no_issuer", "
             "issuer_history", "issuer_ratio", "receiver_history", "pair_history"]
 
 
-def invoice_features(invoices: DataFrame, customers: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """One row per invoice (or per invoice id in ``targets``) with the numeric
+def invoice_features(invoices: DataFrame, customers: DataFrame, targets: DataFrame | None = None,
+                     new: DataFrame | None = None) -> DataFrame:
+    """One row per invoice (or per invoice id in ``targets``, or per row of
+    ``new``, invoices that ``invoices`` may not hold yet) with the numeric
     features in ``FEATURES``. Histories of a subset are computed from
     per-day aggregates, without ranking the whole table."""
-    keyed = invoices.withColumn("pair_key", F.when(
-        F.col("issuer_id").isNotNull() & F.col("receiver_id").isNotNull(),
-        F.xxhash64("issuer_id", "receiver_id")))
-    subset = keyed if targets is None else keyed.join(targets.select("invoice_id"), "invoice_id", "left_semi")
+    pair_key = F.when(F.col("issuer_id").isNotNull() & F.col("receiver_id").isNotNull(),
+                      F.xxhash64("issuer_id", "receiver_id"))
+    keyed = invoices.withColumn("pair_key", pair_key)
+    if new is not None:
+        subset = new.select(*invoices.columns).withColumn("pair_key", pair_key)
+    else:
+        subset = keyed if targets is None else keyed.join(targets.select("invoice_id"), "invoice_id", "left_semi")
 
     def history(party: str):
-        if targets is None:
+        if targets is None and new is None:
             return earlier_history(keyed, party)
         return earlier_history_for(keyed, subset, party)
 

@@ -74,28 +74,31 @@ def earlier_history(invoices: DataFrame, party: str = "issuer_id") -> DataFrame:
 
 def earlier_history_for(invoices: DataFrame, targets: DataFrame, party: str = "issuer_id") -> DataFrame:
     """Count and total of each target invoice's strictly earlier invoices
-    with the same ``party``, for a subset of invoices.
+    with the same ``party``. Targets need not be among ``invoices``.
 
-    Earlier days come from per-(party, day) aggregates of the whole table and
-    a running sum over each party's days; the same day from a join with only
-    the invoices sharing a target's (party, day). No window sorts the table.
+    Earlier days come from per-(party, day) aggregates and a running sum over
+    each party's days; the same day from a window over only those (party, day)
+    groups that hold a target. Parties without a target are left out.
     ``targets`` carries ``invoice_id``, ``party``, ``issue_date``.
     """
-    day = F.to_date("issue_date")
-    inv = invoices.where(F.col(party).isNotNull()).select(
-        F.col(party).alias("k"), day.alias("day"), ntz_to_micros(F.col("issue_date")).alias("us"), "amount_usd")
-    days = inv.groupBy("k", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("amount_usd").alias("s"))
+    def dated(rows: DataFrame, invoice_id, amount, counted: int) -> DataFrame:
+        return rows.select(F.col(party).alias("k"), F.to_date("issue_date").alias("day"),
+                           ntz_to_micros(F.col("issue_date")).alias("us"), invoice_id.alias("invoice_id"),
+                           amount.cast("decimal(12,2)").alias("amount_usd"), F.lit(counted).alias("n"))
+
+    t = dated(targets, F.col("invoice_id"), F.lit(0), 0)
+    inv = dated(invoices, F.lit(None).cast("bigint"), F.col("amount_usd"), 1).join(
+        t.select("k").distinct(), "k", "left_semi")
+    both = inv.unionByName(t)
+    days = both.where(F.col("k").isNotNull()).groupBy("k", "day").agg(F.sum("n").alias("n"), F.sum("amount_usd").alias("s"))
     wp = Window.partitionBy("k").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     prior = days.select("k", "day", F.sum("n").over(wp).alias("c_prior"), F.sum("s").over(wp).alias("s_prior"))
-    t = targets.select("invoice_id", F.col(party).alias("k"), day.alias("day"),
-                       ntz_to_micros(F.col("issue_date")).alias("t_us"))
-    same = (t.where(F.col("k").isNotNull())
-            .join(inv.join(t.select("k", "day").distinct(), ["k", "day"], "left_semi"), ["k", "day"])
-            .where(F.col("us") < F.col("t_us"))
-            .groupBy("invoice_id").agg(F.count(F.lit(1)).alias("c_day"), F.sum("amount_usd").alias("s_day")))
+    wd = Window.partitionBy("k", "day").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    same = (inv.join(t.select("k", "day").distinct(), ["k", "day"], "left_semi").unionByName(t)
+            .select("k", "day", "invoice_id", F.col("n").alias("counted"), F.sum("n").over(wd).alias("c_day"),
+                    F.sum("amount_usd").over(wd).alias("s_day")).where("counted = 0"))
     zero = F.lit(0).cast("decimal(22,2)")
-    out = t.join(prior, ["k", "day"], "left").join(same, "invoice_id", "left")
-    return out.select(
+    return same.join(prior, ["k", "day"], "left").select(
         "invoice_id",
         (F.coalesce("c_prior", F.lit(0)) + F.coalesce("c_day", F.lit(0))).cast("bigint").alias("history_count"),
         (F.coalesce("s_prior", zero) + F.coalesce("s_day", zero)).cast("decimal(22,2)").alias("history_total"))

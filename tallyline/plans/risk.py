@@ -39,6 +39,14 @@ def train_and_score(invoices: DataFrame, customers: DataFrame, reviews: DataFram
     return M.score(model, features.join(held_out.select("invoice_id"), "invoice_id"))
 
 
+def save_fraud_model(invoices: DataFrame, customers: DataFrame, reviews: DataFrame, cutoff: dt.datetime,
+                     model_path: str) -> None:
+    """Fit the model on labels reviewed before ``cutoff`` and save it."""
+    train, _ = R.split_at(R.labelled_invoices(reviews), cutoff)
+    features = M.invoice_features(invoices, customers, targets=train)
+    M.fit_fraud_model(materialise(features.join(train, "invoice_id"))).write().save(model_path)
+
+
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(read_invoices(spark, data_dir), read_customers(spark, data_dir),
                            read_reviews(spark, data_dir), TRAINING_CUTOFF, work_dir(spark, "fraud-model"))

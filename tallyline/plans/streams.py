@@ -8,14 +8,16 @@ new work folder, and returns the sink table read back.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.operators.risk import issuer_history
 from tallyline.plans.changes import LATEST_CTE, TYPED_LOG_CTE
+from tallyline.plans.risk import TRAINING_CUTOFF, save_fraud_model
 from tallyline.session import work_dir
-from tallyline.sources.tables import read_changes, read_invoices
+from tallyline.sources.tables import read_changes, read_customers, read_invoices, read_reviews
 from tallyline.streaming import jobs as S
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -45,6 +47,8 @@ SCORES = T.StructType([
     T.StructField("risk", T.StringType()),
 ])
 
+MODEL_SCORES = T.StructType([*SCORES.fields[:3], T.StructField("fraud_probability", T.DoubleType())])
+
 
 def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed change table of ``data_dir`` as a file stream."""
@@ -119,6 +123,19 @@ def risk_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCORES).parquet(f"{root}/scores").select(*SCORES.names)
 
 
+def model_scoring_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fraud probabilities of created invoices by the model saved at
+    ``model_path``; without one, a model is fitted on past reviews and saved first."""
+    root = work_dir(spark, "model-stream")
+    invoices, customers = read_invoices(spark, data_dir), read_customers(spark, data_dir)
+    if model_path is None:
+        model_path = f"{root}/model"
+        save_fraud_model(invoices, customers, read_reviews(spark, data_dir), TRAINING_CUTOFF, model_path)
+    S.run_to_end(S.model_scoring_stream(change_records(spark, data_dir), invoices, customers,
+                                        PipelineModel.load(model_path), f"{root}/scores", f"{root}/checkpoint", AVAILABLE_NOW))
+    return spark.read.schema(MODEL_SCORES).parquet(f"{root}/scores").select(*MODEL_SCORES.names)
+
+
 # The same results stated in SQL ---------------------------------------------
 
 DECODE_SQL = r"""

@@ -19,6 +19,7 @@ point starts the interrupted step again. Re-landed copies of a record share
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.changes import decode_changes, typed_changes
 from tallyline.functions.dates import month_start
 from tallyline.operators.changes import VALUE_FIELDS, latest_events, ledger_counts, ledger_delta
+from tallyline.operators.model import invoice_features, score
 from tallyline.operators.risk import score_against_history
 from tallyline.session import materialise
 from tallyline.sources.tables import INVOICE_CHANGES, INVOICES
@@ -467,6 +469,22 @@ def risk_scoring_stream(records: DataFrame, history: DataFrame, sink: str, check
     return _start(records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), None, trigger)
 
 
+def model_scoring_stream(records: DataFrame, invoices: DataFrame, customers: DataFrame, model: PipelineModel,
+                         sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Fraud probability of each newly created invoice by a fitted ``model``.
+
+    Its features come from the create record and, as history, from the given
+    ``invoices`` and ``customers``, so the cut into micro-batches changes no score.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        created = materialise(new_keys(first_changes(batch, ("create",), ["invoice_id"]), sink, batch_id, ["invoice_id"]))
+        scored = score(model, invoice_features(invoices, customers, new=created))
+        rows = created.select("invoice_id", "issuer_id", "amount_usd").join(scored, "invoice_id")
+        write_batch(materialise(rows), sink, batch_id)
+
+    return _start(records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), None, trigger)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query started with ``availableNow`` and surface its error."""
     query.awaitTermination()
