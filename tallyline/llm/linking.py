@@ -125,9 +125,12 @@ def count_links(members: DataFrame, payloads: DataFrame, alike: Alike) -> DataFr
 
 
 def name_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, class_id, n_links) for all ``nodes`` (node, id, copies): the least
-    id in the node's component, and the other items linked to one of its copies."""
+    """(node, class_id, n_links, head) for all ``nodes`` (node, id, copies): the
+    least id in the node's component, the other items linked to one of its
+    copies, and whether it is the one node that stands for its component."""
     placed = nodes.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    heads = placed.groupBy("component").agg(F.min("id").alias("class_id"))
+    heads = placed.groupBy("component").agg(
+        F.min("id").alias("class_id"), F.min_by("node", F.struct(F.col("id").isNull(), "id", "node")).alias("first"))
     return stored(placed.join(heads, "component").select(
-        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
+        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.col("node") == F.col("first")).alias("head")), "classes")

@@ -116,17 +116,22 @@ def path_buckets(sketches: DataFrame, similarity: float = SIMILARITY, recall: fl
         opened, first = split.where(F.col("size") > SMALL_BUCKET).select("node", F.col("bucket").alias("parent")), False
         if opened.isEmpty():
             break
+        # Few sets are left in large buckets; only their sketches are read again.
+        sketches = stored(sketches.join(opened.select("node").distinct(), "node", "left_semi"), "open-sketches")
     found = done[0]
     for more in done[1:]:
         found = found.unionByName(more)
     return found.distinct()
 
 
-def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """``docs`` with ``class_id``, the least ``doc_id`` among the documents that
-    are connected by near copies, ``n_links``, the number of other documents
-    that are near copies of this one, and ``text_key``, equal for equal texts."""
-    docs = docs.drop("class_id", "n_links", "text_key").withColumn("text_key", F.md5(F.coalesce("text", F.lit(""))))
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text_key``, equal for equal texts."""
+    return docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit(""))))
+
+
+def text_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """(node, class_id, n_links, head) for every distinct text of ``docs``
+    (text_key, doc_id, text); ``node`` is its key. One text of each class is its head."""
     texts = stored(docs.groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "texts")
 
@@ -158,14 +163,25 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
     links = count_links(members.withColumn("home", F.lit(True)), payloads, alike)
 
     nodes = texts.select(F.col("text_key").alias("node"), F.col("doc_id").alias("id"), "copies")
-    return docs.join(name_classes(nodes, links).withColumnRenamed("node", "text_key"), "text_key")
+    return name_classes(nodes, links)
+
+
+def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """``docs`` with ``class_id``, the least ``doc_id`` among the documents that
+    are connected by near copies, ``n_links``, the number of other documents
+    that are near copies of this one, and ``text_key``, equal for equal texts."""
+    docs = with_text_key(docs.drop("class_id", "n_links", "head"))
+    classes = text_classes(docs, similarity, recall).drop("head")
+    return docs.join(classes.withColumnRenamed("node", "text_key"), "text_key")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the first document of each class only."""
-    kept = near_copies(docs.select("doc_id", "text", F.struct("*").alias("row"))).where(
-        F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return kept.dropDuplicates(["text_key", "doc_id"]).select("row.*")
+    """``docs`` with one document of each class only, that with the least ``doc_id``."""
+    keyed = with_text_key(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    heads = text_classes(keyed).where("head").select(F.col("node").alias("text_key"))
+    # One row of each text is chosen before the join, which then finds the rows in place: they move once.
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id"))
+    return keyed.groupBy("text_key").agg(first.alias("row")).join(heads, "text_key", "left_semi").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,13 @@ def test_one_copy_stays(spark):
     assert Counter(map(tuple, kept.collect())) == {(1, text, "b"): 1, (None, "other", "c"): 1}
 
 
+def test_one_near_copy_stays_when_ids_repeat(spark):
+    base = [f"w{x}" for x in range(100)]
+    texts = [" ".join([*base[:99], end]) for end in ("a", "b", "c")]
+    docs = spark.createDataFrame([(7, texts[0]), (7, texts[1]), (None, texts[2]), (9, "another text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_copies.drop_near_copies(docs).collect()) == [7, 9]
+
+
 def test_vectors_match_brute_force(spark, small_blocks):
     rng = np.random.default_rng(2)
     vectors = [rng.normal(size=16) for _ in range(60)]
