@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import quality as Q
-from tallyline.operators.synthetic import generate_invoices
+from tallyline.operators.synthetic import generate_invoices, generate_tables
 from tallyline.session import materialise, work_dir
 from tallyline.sources.extract import append_rows, land_invoices, read_parquet_ranges
 from tallyline.sources.tables import INVOICES, read_customers, read_invoices, read_uploads, table_path
 
 EXTRACT_PARTITIONS = 8
 SYNTHETIC_SEED = 42
+INVOICES_PER_CUSTOMER = 50
 
 
 def load_uploads(uploads: DataFrame, invoices: DataFrame, customers: DataFrame,
@@ -84,6 +85,17 @@ def synthetic_invoice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return generate_invoices(spark, n_inv, max(n_cust, 2), SYNTHETIC_SEED, end)
 
 
+def synthetic_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated customers, ten for each given one, written together with
+    invoices between them; returns the written customers."""
+    n = 10 * read_customers(spark, data_dir).count()
+    customers, invoices = generate_tables(spark, n, n * INVOICES_PER_CUSTOMER, 0, dt.datetime(2025, 1, 1))
+    root = work_dir(spark, "synthetic-tables")
+    invoices.write.parquet(table_path(root, "invoices"))
+    customers.write.parquet(table_path(root, "customers"))
+    return read_customers(spark, root)
+
+
 # The same results stated in SQL ---------------------------------------------
 
 _LINES_CTE = """

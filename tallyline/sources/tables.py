@@ -69,6 +69,13 @@ RISK_REVIEWS = T.StructType([
     T.StructField("notes", T.StringType()),
 ])
 
+INVOICE_PAYMENTS = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("invoice_id", T.LongType()),
+    T.StructField("paid_at", T.TimestampNTZType()),
+    T.StructField("amount_usd", T.DecimalType(12, 2)),
+])
+
 LEDGER = T.StructType([
     T.StructField("business_id", T.LongType()),
     T.StructField("issue_date_yearmonth", T.DateType()),
@@ -84,6 +91,7 @@ SCHEMAS = {
     "business_profiles": BUSINESS_PROFILES,
     "correspondence": CORRESPONDENCE,
     "risk_reviews": RISK_REVIEWS,
+    "invoice_payments": INVOICE_PAYMENTS,
 }
 
 
@@ -123,3 +131,7 @@ def read_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "risk_reviews")
+
+
+def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoice_payments")

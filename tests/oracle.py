@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["customers", "invoices", "invoice_changes", "invoice_uploads", "business_profiles",
-          "correspondence", "risk_reviews"]
+          "correspondence", "risk_reviews", "invoice_payments"]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -20,6 +20,13 @@ def test_same_rows_for_any_partitioning(spark):
     assert sorted(map(tuple, c1.collect())) == sorted(map(tuple, c2.collect()))
 
 
+def test_ten_customers_for_each_given_one(spark, small_dir):
+    from tallyline.plans.loading import synthetic_customers
+    from tallyline.sources.tables import read_customers
+    ids = sorted(r.customer_id for r in synthetic_customers(spark, small_dir).collect())
+    assert ids == list(range(1, 10 * read_customers(spark, small_dir).count() + 1))
+
+
 def test_rules(spark):
     customers, invoices = generate_tables(spark, 50, 5000, 11, END)
     s = invoices.agg(

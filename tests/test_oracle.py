@@ -9,6 +9,7 @@ from tallyline.plans import changes as C
 from tallyline.plans import enrichment as E
 from tallyline.plans import ledger as L
 from tallyline.plans import loading as Q
+from tallyline.plans import payments as P
 from tallyline.plans import risk as R
 from tallyline.plans import streams as S
 from tests.conftest import data_root
@@ -82,6 +83,7 @@ CASES = [
     (Q.primary_key_audit, Q.PRIMARY_KEY_AUDIT_SQL),
     (Q.invoice_party_audit, Q.PARTY_AUDIT_SQL),
     (Q.invoice_extract, Q.INVOICE_EXTRACT_SQL),
+    (P.receivables_aging, P.RECEIVABLES_AGING_SQL),
     (R.rule_risk_score_batch, R.RULE_RISK_SCORE_SQL),
     (R.review_label_resolution, R.REVIEW_RESOLUTION_SQL),
     (R.risk_rule_backtest, R.RISK_BACKTEST_SQL),
@@ -93,7 +95,7 @@ def test_matches_sql_small(spark, small_dir, fn, sql):
     assert_same(fn(spark, small_dir), small_dir, sql)
 
 
-ODD = [(f, s) for f, s in CASES if f.__module__.endswith(("ledger", "changes", "streams", "loading"))]
+ODD = [(f, s) for f, s in CASES if f.__module__.endswith(("ledger", "changes", "streams", "loading", "payments"))]
 
 
 @pytest.mark.parametrize("fn,sql", ODD, ids=[f.__name__ for f, _ in ODD])
