@@ -1,15 +1,15 @@
 """Language-model scores of documents by stupid backoff.
 
-The model counts words and pairs of words over all documents. A word after
-another scores the share of the first word's occurrences that the second one
-follows; a pair that no other document has backs off to the word's own share,
-times a constant. A document's score is the mean logarithm over its words.
+The model counts all words, pairs and triples of words over all documents. A
+word scores the share of the two words before it that it follows; a triple that
+no other document has backs off to the pair, and such a pair to the word's own
+share, each time at a constant cost. A document's score is the mean logarithm
+over its words.
 
-The vocabulary is the ``VOCABULARY`` most frequent words; all others count as
-one unknown word. Pair counts are a table partitioned by a hash of the pair, to
-which each document's pairs are joined and then summed per document. Pairs so
-frequent that they would crowd one partition are few whatever the corpus, and
-are looked up where the document is read.
+The model is as large as the texts, so it is never gathered. Documents are read
+in blocks. Each block sends its n-grams, every one once with its count, to the
+tasks that add up a range of keys, and gets the sums back. A frequent n-gram is
+thus one entry per block, and no task has more of it than of any other.
 
 Defined results: a NULL or empty text has no words and a NULL score; rows with
 NULL or repeated ids are scored one by one; ``text`` is left out, other columns
@@ -31,97 +31,142 @@ from pyspark.sql import types as T
 from tallyline.llm.tables import read_text_table
 from tallyline.session import stored
 
-VOCABULARY = 8190
-FREQUENT_PAIRS = 100_000
 BACKOFF = 0.4
-# Ids before the vocabulary's: the start of a text and any unknown word.
-START, UNKNOWN = 0, 1
-PAIR_BASE = VOCABULARY + 2
-
-
-def word_hashes(text: str | None) -> np.ndarray:
-    return hash_array(np.array((text or "").split(), dtype=object), categorize=False)
-
-
-def find(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``keys`` in the sorted ``table``, and which of them are there."""
-    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-    return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
-
-
-def word_pairs(text: str | None, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word of a text with the one before it, as one number."""
-    at, known = find(word_hashes(text), vocabulary)
-    ids = np.where(known, at + UNKNOWN + 1, UNKNOWN)
-    return np.concatenate([[START], ids[:-1]]).astype(np.int64) * PAIR_BASE + ids if len(ids) else ids.astype(np.int64)
-
-
-def _counted(docs: DataFrame, keys) -> DataFrame:
-    """(key, n): how often each of the numbers that ``keys`` finds occurs in
-    all texts, summed per batch before anything is shuffled."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found, n = np.unique(np.concatenate([np.empty(0, np.int64), *(keys(t) for t in batch["text"])]), return_counts=True)
-            yield pd.DataFrame({"key": found, "n": n})
-
-    return docs.select("text").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+# Words after which a block ends, and words of all texts for each range of keys.
+BLOCK_WORDS = 400_000
+RANGE_WORDS = 1_500_000
+LEAST_RANGES = 32
+# Stands before the first word of a text.
+START = np.uint64(0x5851F42D4C957F2D)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compressed, with bytes of equal weight side by side, as the leading ones are mostly zero."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def followed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of n-grams from the keys of what comes before and of the last word."""
+    key = before * np.uint64(0x9E3779B97F4A7C15) + word
+    key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return key ^ (key >> np.uint64(32))
+
+
+def ngrams(lengths: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where texts start, the text of each position, and the keys of the word, pair
+    and triple that end there, one after another. Each text with words has a start before them."""
+    texts = np.flatnonzero(lengths)
+    owner = np.repeat(texts, lengths[texts] + 1)
+    starts = np.cumsum(lengths[texts] + 1) - lengths[texts] - 1
+    one = np.full(len(owner), START)
+    inside = np.ones(len(owner), bool)
+    inside[starts] = False
+    one[inside] = words
+    before = np.roll(one, 1)
+    before[starts] = START
+    two = followed(before, one)
+    before = np.roll(two, 1)
+    before[starts] = two[starts]
+    return starts, owner, np.concatenate([one, two, followed(before, one)])
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of texts: their other columns, lengths and words."""
+    def block(rows: pa.RecordBatch, lengths: list[int], words: list[str]) -> pa.RecordBatch:
+        codes, known = pd.factorize(np.array(words, dtype=object))
+        kept = pa.StructArray.from_arrays(rows.columns, fields=list(rows.schema))
+        data = [pack(np.array(lengths, np.int64)), pack(hash_array(known, categorize=False)), pack(codes.astype(np.int32))]
+        return pa.RecordBatch.from_arrays(
+            [rows.column("_row")[:1], pa.array([len(words)], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(kept)], pa.int32()), kept),
+             *(pa.array([x], pa.binary()) for x in data)], ["block", "words", "kept", "lengths", "known", "codes"])
+
+    for batch in batches:
+        rows, first, lengths, words = batch.drop_columns(["_text"]), 0, [], []
+        for k, text in enumerate(batch.column("_text")):
+            found = (text.as_py() or "").split()
+            lengths.append(len(found))
+            words += found
+            if len(words) >= BLOCK_WORDS or k == len(rows) - 1:
+                yield block(rows.slice(first, len(lengths)), lengths, words)
+                first, lengths, words = k + 1, [], []
+
+
+def _block_ngrams(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``ngrams`` finds in a block, its keys as positions among the distinct ones, and the order of these."""
+    words = unpack(row["known"], np.uint64)[unpack(row["codes"], np.int32)]
+    starts, owner, keys = ngrams(unpack(row["lengths"], np.int64), words)
+    at, distinct = pd.factorize(keys)
+    return starts, owner, at, distinct, np.argsort(distinct)
+
+
+def _sum_range(asked: pa.Table) -> pa.Table:
+    """Counts of all blocks added up, for each block in the order of its keys."""
+    keys = [np.cumsum(unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in asked["keys"]]
+    own = np.concatenate([unpack(x.as_py(), np.int64) for x in asked["n"]])
+    at, distinct = pd.factorize(np.concatenate(keys))
+    sums = np.bincount(at, own, len(distinct)).astype(np.int64)[at]
+    parts = np.split(sums, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"block": asked["block"], "range": asked["range"], "sums": pa.array([pack(x) for x in parts], pa.binary())})
 
 
 def score_fluency(docs: DataFrame) -> DataFrame:
     """``docs`` without ``text`` and with ``n_words`` and ``fluency``, the mean natural logarithm of
     the words' scores under a model of all ``docs``."""
     docs = docs.drop("n_words", "fluency")
-    words = _counted(docs, lambda text: word_hashes(text).view(np.int64)).orderBy(F.desc("n"), "key").limit(VOCABULARY)
-    vocabulary = np.sort(np.array([r.key for r in words.collect()], np.int64).view(np.uint64))
-    pairs = stored(_counted(docs, lambda text: word_pairs(text, vocabulary)), "pairs")
-
-    # One count for each id: as the first word of a pair, and as the second.
-    def by_id(column) -> np.ndarray:
-        counts = np.zeros(PAIR_BASE)
-        for r in pairs.groupBy(column.alias("id")).agg(F.sum("n").alias("n")).collect():
-            counts[r.id] = r.n
-        return counts
-
-    first, second = by_id(F.floor(F.col("key") / PAIR_BASE)), by_id(F.col("key") % PAIR_BASE)
-    shares = np.log(np.maximum(second, 1) / max(second.sum(), 1))
-    frequent = sorted((r.key, r.n) for r in pairs.orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).collect())
-    frequent = np.array(frequent, np.int64).reshape(-1, 2)
-
-    def score(keys: np.ndarray, own: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
-        """Sum over a document's occurrences ``own`` of each pair; its own ones are no evidence."""
-        others = everywhere - own
-        seen = np.log(np.maximum(others, 1) / np.maximum(first[keys // PAIR_BASE], 1))
-        return own * np.where(others > 0, seen, np.log(BACKOFF) + shares[keys % PAIR_BASE])
-
-    added = [T.StructField("n_words", T.LongType()), T.StructField("_sum", T.DoubleType()),
-             T.StructField("_keys", T.ArrayType(T.LongType())), T.StructField("_own", T.ArrayType(T.LongType()))]
-
-    def frequent_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text in batch.column("_text").to_pylist():
-                keys, own = np.unique(word_pairs(text, vocabulary), return_counts=True)
-                at, known = find(keys, frequent[:, 0])
-                total = score(keys[known], own[known], frequent[at[known], 1]).sum()
-                rows.append((own.sum(), total, keys[~known], own[~known]))
-            types = (pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            found = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(types)]
-            kept = batch.drop_columns(["_text"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, *found], [*kept.schema.names, *(f.name for f in added)])
-
-    @F.pandas_udf("double")
-    def rare_scores(keys: pd.Series, own: pd.Series, everywhere: pd.Series) -> pd.Series:
-        return pd.Series(score(keys.to_numpy(), own.to_numpy(), everywhere.to_numpy()))
-
-    kept = docs.drop("text").withColumn("_row", F.monotonically_increasing_id())
     read = docs.withColumn("_row", F.monotonically_increasing_id()).withColumnRenamed("text", "_text")
-    scored = stored(read.mapInArrow(frequent_scores, T.StructType([*kept.schema.fields, *added])), "scores")
-    rare = scored.select("_row", F.inline(F.arrays_zip("_keys", "_own"))).join(
-        pairs, F.col("_keys") == F.col("key")).select("_row", rare_scores("_keys", "_own", "n").alias("score"))
-    rare = rare.groupBy("_row").agg(F.sum("score").alias("_rare"))
-    total = F.col("_sum") + F.coalesce("_rare", F.lit(0.0))
-    return scored.join(rare, "_row", "left").select(
-        *kept.drop("_row").columns, "n_words", (total / F.nullif("n_words", F.lit(0))).alias("fluency"))
+    kept = T.StructType([f for f in read.schema if f.name != "_text"])
+    blocks = stored(read.mapInArrow(_read_blocks, T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("words", T.LongType()), T.StructField("kept", T.ArrayType(kept)),
+        *(T.StructField(name, T.BinaryType()) for name in ("lengths", "known", "codes"))])), "blocks")
+    everything = blocks.agg(F.sum("words")).first()[0] or 0
+    ranges = max(LEAST_RANGES, -(-everything // RANGE_WORDS))
+    borders = np.array([k * 2**64 // ranges for k in range(1, ranges)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.slice(k, 1).to_pylist()[0]
+                _, _, at, distinct, order = _block_ngrams(row)
+                keys, n = distinct[order], np.bincount(at, minlength=len(distinct))[order]
+                cuts = np.searchsorted(keys, borders)
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([row["block"]] * ranges, pa.int64()), "range": pa.array(range(ranges), pa.int32()),
+                    "keys": pa.array([pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, cuts)], pa.binary()),
+                    "n": pa.array([pack(x) for x in np.split(n, cuts)], pa.binary())})
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.select(["lengths", "known", "codes"]).to_pylist()[0]
+        starts, owner, at, distinct, order = _block_ngrams(row)
+        sums = np.empty(len(distinct), np.int64)
+        sums[order] = np.concatenate([unpack(x.as_py(), np.int64) for x in answers.sort_by("range")["sums"]])
+        total = sums[at]
+        # A text's own n-grams are no evidence; one that occurs once has no others.
+        others, several = np.zeros(len(at), np.int64), np.flatnonzero(total > 1)
+        pairs, _ = pd.factorize(np.tile(owner, 3)[several] * len(distinct) + at[several])
+        others[several] = total[several] - np.bincount(pairs)[pairs]
+        (one, two, _), (_, two_others, three_others) = total.reshape(3, -1), others.reshape(3, -1)
+        scores = np.where(
+            three_others > 0, np.log(np.maximum(three_others, 1) / np.roll(two, 1)), np.where(
+                two_others > 0, np.log(BACKOFF * np.maximum(two_others, 1) / np.roll(one, 1)),
+                np.log(BACKOFF**2 * one / max(everything, 1))))
+        scores[starts] = 0
+        lengths = unpack(row["lengths"], np.int64)
+        mean = np.bincount(owner, scores, len(lengths)) / np.maximum(lengths, 1)
+        rows = block["kept"].combine_chunks().flatten()
+        return pa.Table.from_arrays([rows, pa.array(lengths), pa.array(mean, mask=lengths == 0)], ["kept", "n_words", "fluency"])
+
+    sums = blocks.select("block", "lengths", "known", "codes").mapInArrow(
+        ask, "block long, range int, keys binary, n binary").groupBy("range").applyInArrow(
+        _sum_range, "block long, range int, sums binary")
+    scored = blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, T.StructType([
+        T.StructField("kept", blocks.schema["kept"].dataType.elementType), T.StructField("n_words", T.LongType()), T.StructField("fluency", T.DoubleType())]))
+    return scored.select(*[F.col("kept")[f.name].alias(f.name) for f in kept if f.name != "_row"], "n_words", "fluency")
 
 
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
