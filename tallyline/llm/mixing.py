@@ -5,7 +5,7 @@ number of passes over its texts; what it can't use goes to the others. A source
 is then taken in whole passes (epochs) first. The rest of its budget is a
 sample: every document draws an exponential key that runs slower the better its
 quality, and documents are taken in the order of their keys until the budget is
-used up (Efraimidis and Spirakis).
+used up (Efraimidis and Spirakis). One that is longer than what is left is passed over.
 
 Everything runs as DataFrame expressions, and the keys come from hashes, so a
 rerun gives the same mix.
@@ -18,6 +18,8 @@ the same names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from tallyline.llm.tables import read_text_table
 from tallyline.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Key ranges of a source; only the range in which its budget ends is put in order.
+# Documents of a source that are put in order together.
 ROWS_TO_ORDER = 20_000
 
 
@@ -67,9 +69,10 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
     """``docs`` (doc_id, source, size, quality and others) with ``source_size``,
     ``target`` and ``times``: how often the mix takes the document.
 
-    Documents are taken whole. The one at which a source's budget ends is
-    replaced by the untaken one whose size comes nearest to what is left, if
-    taking it brings the source nearer to its target.
+    Documents are taken whole, in rounds: each takes documents up to the first
+    that exceeds what is left of its source's budget, and the next one goes on
+    without those that are too long by then. When none fits any more, the
+    shortest untaken one is added if that brings the source nearer to its target.
     """
     docs = docs.drop("source_size", "target", "times")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
@@ -90,26 +93,33 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
         return rows.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}_of")) for c in ("source", *keys)], "left").drop(
             *[f"_{c}_of" for c in ("source", *keys)])
 
-    # 1 - exp(-key) lies between 0 and 1 and orders like the key.
-    ranged = with_source(keyed, targets).withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * F.col("_ranges")))
     before = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranged.groupBy("source", "_range").agg(F.sum("size").alias("_size")).select(
-        "source", "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
     in_order = Window.partitionBy("source", "_range").orderBy("_key", "_row").rowsBetween(
         Window.unboundedPreceding, 0)
-    ranged = with_source(ranged, ranges, "_range").withColumn(
-        "_reached", F.col("_before") + F.sum("size").over(in_order))
-    ranged = ranged.withColumn("_taken", (F.col("_reached") <= F.col("_left")) & (F.col("size") > 0))
-
-    # What is left after the last whole document, and the untaken document that fits it best.
-    gaps = ranged.groupBy("source").agg((F.first("_left") - F.sum(F.when(F.col("_taken"), F.col("size")).otherwise(0)))
-                                        .alias("_gap"))
-    misses = with_source(ranged.where(~F.col("_taken") & (F.col("size") > 0)).select("source", "size", "_row"), gaps)
-    last = misses.where(F.abs(F.col("size") - F.col("_gap")) < F.col("_gap")).groupBy("source").agg(
-        F.min_by("_row", F.struct(F.abs(F.col("size") - F.col("_gap")), "_row")).alias("_last"))
-    taken = F.col("_taken") | F.col("_row").eqNullSafe(F.col("_last"))
-    chosen = with_source(ranged, last).select(
-        "_row", "source_size", "target", (F.col("_passes") + F.when(taken, 1).otherwise(0)).alias("times"))
+    left, rest, rounds = targets.select("source", "_left", "_ranges"), keyed.where("size > 0"), []
+    while True:
+        # One of twice the size of what is left, or more, never brings a source nearer to its target.
+        near = with_source(rest, left).where(F.col("size") < 2 * F.col("_left"))
+        # 1 - exp(-key) lies between 0 and 1 and orders like the key.
+        ranged = near.withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * F.col("_ranges"))).withColumn(
+            "_cost", F.when(F.col("size") <= F.col("_left"), F.col("size")).otherwise(0))
+        ranges = ranged.groupBy("source", "_range").agg(F.sum("_cost").alias("_size")).select(
+            "source", "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+        reached = F.col("_before") + F.sum("_cost").over(in_order)
+        tried = stored(with_source(ranged, ranges, "_range").select(
+            *keyed.columns, ((F.col("_cost") > 0) & (reached <= F.col("_left"))).alias("_taken")), "round")
+        taken = tried.where("_taken")
+        if taken.isEmpty():
+            break
+        rounds.append(taken.select("_row"))
+        left = stored(with_source(left, taken.groupBy("source").agg(F.sum("size").alias("_used"))).select(
+            "source", (F.col("_left") - F.coalesce("_used", F.lit(0))).alias("_left"), "_ranges"), "left")
+        rest = tried.where(~F.col("_taken"))
+
+    rounds.append(tried.groupBy("source").agg(F.min_by("_row", F.struct("size", "_row")).alias("_row")).select("_row"))
+    sampled = reduce(DataFrame.unionAll, rounds).withColumn("_sampled", F.lit(1))
+    chosen = with_source(keyed, targets).join(sampled, "_row", "left").select(
+        "_row", "source_size", "target", (F.col("_passes") + F.coalesce("_sampled", F.lit(0))).alias("times"))
     return whole.join(chosen, "_row").select(*docs.columns, "source_size", "target", "times")
 
 

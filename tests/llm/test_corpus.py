@@ -116,6 +116,14 @@ def test_mix_comes_near_its_targets(spark, monkeypatch):
     assert part.iloc[-1] > part.iloc[0]
 
 
+def test_a_long_document_does_not_end_the_sample(spark):
+    """It is longer than its source's target, which the others can reach."""
+    rows = [(i, "a", 600 + i % 7, 1.0) for i in range(2000)] + [(-1, "a", 1_500_000, 1.0), (-2, "b", 800_000, 1.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double")
+    got = mixing.mix_sources(docs).where("source = 'a'").toPandas()
+    assert abs((got["size"] * got["times"]).sum() - got["target"][0]) <= 303
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns = docs.columns
