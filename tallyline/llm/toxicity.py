@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -82,16 +83,43 @@ def top_segments(gains: list[tuple[int, float]], other: float) -> list[tuple[int
     return [(first, end, right - left) for first, end, left, right in found]
 
 
+def passages(gains: list[tuple[int, float, str]], other: float) -> list[tuple[int, int, float]]:
+    """Maximal segments of a text with words that gain (position, score, word),
+    scored anew so that repeats within a segment tell ever less.
+
+    Where that leaves a segment weaker than one side of its widest gap, the two
+    sides are passages of their own, and neither lowers the other.
+    """
+    def rescored(part: list[tuple[int, float, str]]) -> float:
+        seen, total = Counter(), other * (part[-1][0] - part[0][0] + 1 - len(part))
+        for _, gain, word in part:
+            seen[word] += 1
+            total += gain / seen[word]
+        return total
+
+    found, places = [], [at for at, _, _ in gains]
+    for first, last, _ in top_segments([(at, gain) for at, gain, _ in gains], other):
+        part = gains[bisect_left(places, first):bisect_left(places, last) + 1]
+        open_parts = [(part, rescored(part))]
+        while open_parts:
+            part, score = open_parts.pop()
+            if len(part) > 1:
+                # Of equal gaps the middle one, which keeps the number of splits over each word low.
+                cut = max(range(1, len(part)), key=lambda k: (part[k][0] - part[k - 1][0], -abs(2 * k - len(part))))
+                sides = [(side, rescored(side)) for side in (part[cut:], part[:cut])]
+                if max(sides[0][1], sides[1][1]) > score:
+                    open_parts += sides
+                    continue
+            found.append((part[0][0], part[-1][0], score))
+    return found
+
+
 def surprise(text: str | None, model: ToxicityModel) -> tuple[float, list[tuple[int, int]]]:
     """Summed surprise of a text's significant segments, and their spans in code points."""
     words = [(m.start(), m.end(), m[0].lower()) for m in WORDS.finditer(text)] if text and model.scores else []
-    gains, seen = [], Counter()
-    for i, (_, _, word) in enumerate(words):
-        if word in model.scores:
-            seen[word] += 1
-            gains.append((i, model.scores[word] / seen[word]))  # repeats tell ever less
+    gains = [(i, model.scores[word], word) for i, (_, _, word) in enumerate(words) if word in model.scores]
     by_chance, total, spans = math.log(len(words) + 1), 0.0, []
-    for first, last, score in top_segments(gains, model.other):
+    for first, last, score in passages(gains, model.other):
         excess = model.decay * score - by_chance
         if excess > 0:
             total += excess
