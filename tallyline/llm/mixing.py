@@ -11,7 +11,7 @@ Everything runs as DataFrame expressions, and the keys come from hashes, so a
 rerun gives the same mix.
 
 Defined results: a NULL source is a source of its own, the last one; a NULL or
-empty text has no words and is never sampled; rows that are repeated are taken
+empty text has no words, costs no budget and is taken at least once; rows that are repeated are taken
 one by one; an empty table gives an empty mix; added columns replace columns of
 the same names.
 """
@@ -119,7 +119,8 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
     rounds.append(tried.groupBy("source").agg(F.min_by("_row", F.struct("size", "_row")).alias("_row")).select("_row"))
     sampled = reduce(DataFrame.unionAll, rounds).withColumn("_sampled", F.lit(1))
     chosen = with_source(keyed, targets).join(sampled, "_row", "left").select(
-        "_row", "source_size", "target", (F.col("_passes") + F.coalesce("_sampled", F.lit(0))).alias("times"))
+        "_row", "source_size", "target", F.greatest(
+            F.col("_passes") + F.coalesce("_sampled", F.lit(0)), F.when(F.col("size") == 0, 1)).alias("times"))
     return whole.join(chosen, "_row").select(*docs.columns, "source_size", "target", "times")
 
 

@@ -124,6 +124,12 @@ def test_a_long_document_does_not_end_the_sample(spark):
     assert abs((got["size"] * got["times"]).sum() - got["target"][0]) <= 303
 
 
+def test_documents_without_words_stay_in_the_mix(spark):
+    rows = [(1, "a", 0, 0.1), (2, "a", 100, 1.0), (3, "b", 90, 1.0), (4, "c", 0, 0.1)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double")
+    assert {r.doc_id: r.times for r in mixing.mix_sources(docs).where("size = 0").collect()} == {1: 1, 4: 1}
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns = docs.columns
