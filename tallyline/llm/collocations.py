@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.tables import read_text_table
+from tallyline.llm.words import byte_table, joined_bytes, word_slices
 from tallyline.session import stored
 
 LEAST_COUNT = 30
@@ -39,15 +40,12 @@ COVERED_PERCENT = 80
 SCORE_UNIT = 2_000_000
 
 BITS = 1 << 27
-# Text handled at once in a task, in bytes; it bounds the memory of the arrays made from it.
-SLICE_BYTES = 8 << 20
 # Parts of a stripe, by the following word, so that a common word's stripe is not one task's work.
 PARTS = 16
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A"):ord("Z") + 1] += 32
-BORDER = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
-BLANK = np.isin(np.arange(256), list(b" \t"))
+# Ends a piece of text; phrases don't reach across.
+BORDER = byte_table(b".,;:!?\n\x0b\x0c\r")
+BETWEEN = BORDER | byte_table(b" \t")
 
 
 def mixed(before: np.ndarray, then: np.ndarray) -> np.ndarray:
@@ -60,43 +58,23 @@ def hashed(words: pa.Array) -> np.ndarray:
     return hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
 
 
-def word_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-    """The words of ``texts`` in slices: each word's number in the slice's vocabulary, the
-    vocabulary, and whether the next word stands in the same piece. No piece is cut."""
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts.fill_null("")), "\n")
-    data = LOWER[np.frombuffer(joined[0].as_buffer(), np.uint8)]
-    start = 0
-    while start < len(data):
-        end = start + SLICE_BYTES
-        while end < len(data) and not BORDER[data[end]]:
-            end += 1
-        part = data[start:end]
-        start = end
-        border = BORDER[part]
-        inside = ~(border | BLANK[part])
-        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-        begins, sizes = edges[::2], edges[1::2] - edges[::2]
-        if not len(begins):
-            continue
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        words = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(part[inside])).dictionary_encode()
-        piece = np.searchsorted(np.flatnonzero(border), begins)
-        yield words.indices.to_numpy().astype(np.int64), words.dictionary, np.append(piece[1:] == piece[:-1], False)
-
-
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
+    """Words slice by slice: their language, numbers, vocabulary, and whether the next word stands in the same piece."""
     for batch in batches:
         langs = batch.column("lang")
         for lang in langs.unique():
-            for found in word_slices(batch.column("text").filter(pc.equal(langs, lang))):
-                yield lang.as_py(), *found
+            data, _ = joined_bytes(batch.column("text").filter(pc.equal(langs, lang)))
+            borders = np.flatnonzero(BORDER[data])
+            for begins, codes, known in word_slices(data, BETWEEN, BORDER):
+                piece = np.searchsorted(borders, begins)
+                yield lang.as_py(), codes, known, np.append(piece[1:] == piece[:-1], False)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, word, n), with all words together under the empty word."""
     for lang, codes, known, _ in _by_language(batches):
         n = np.append(np.bincount(codes, minlength=len(known)), len(codes))
-        words = pa.concat_arrays([known.cast(pa.string()), pa.array([""])])
+        words = pa.concat_arrays([known, pa.array([""])])
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), words, pa.array(n)], ["lang", "word", "n"])
 
 
@@ -113,7 +91,6 @@ def stripes_of(codes: np.ndarray, known: pa.Array, follows: np.ndarray, starts:
     groups = np.unique(keys, return_inverse=True)[1] * PARTS + part[after]
     _, first, n = np.unique(groups * (len(known) + 1) + after, return_index=True, return_counts=True)
     begins = np.flatnonzero(np.diff(groups[first], prepend=-1))
-    known = known.cast(pa.string())
     prefix = [known.take(pa.array(codes[starts[first[begins]] + k])) for k in range(size)]
     following = pa.StructArray.from_arrays(
         [pa.concat_arrays([pa.array([""]), known]).take(pa.array(after[first])), pa.array(n)], ["word", "n"])

@@ -27,6 +27,8 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW = 3
 # Share of a host's documents that may break a rule.
 MOST_FAILURES = 0.5
+# Documents that the prior counts for at least, so that a few bad ones don't condemn a small host.
+LEAST_PRIOR = 10.0
 
 RULES = {
     "short": "n_words < 50",
@@ -94,12 +96,11 @@ def host_failure_rates(measured: DataFrame, host: str, rules: dict[str, str] = R
         excess = total[name].kk - total.n * share**2 - (total.hosts - 1) * chance if total.n else 0.0
         room = total.n - total.squares / total.n - (total.hosts - 1) if total.n else 0.0
         spread = excess / room if room > 0 else 0.0
-        if 0 < spread < chance:
-            strength = chance / spread - 1
+        if spread > 0:
+            strength = max(chance / spread - 1, LEAST_PRIOR)
             rates.append(((F.col(name) + share * strength) / (n + strength)).alias(name))
         else:
-            # Hosts that don't differ have the common share; hosts that differ as much as they can have their own.
-            rates.append((F.lit(share) if spread <= 0 else F.col(name) / n).alias(name))
+            rates.append(F.lit(share).alias(name))
     return hosts.select(host, "documents", *rates)
 
 
