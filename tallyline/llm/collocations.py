@@ -1,10 +1,10 @@
 """Phrases whose words keep together, found with stripes.
 
-A stripe belongs to a phrase and counts the words that follow it; what can't
-be part of a frequent phrase, and the end of a piece of text, is counted under an
-empty word. Tasks build the stripes of their texts, and stripes of the same phrase
-are added up word by word. The sums hold all that is needed: a phrase's
-extensions, its own total, and how much of it a longer phrase covers.
+A stripe belongs to a word or phrase and counts the words that follow it. Tasks
+build the stripes of their texts, and stripes of the same phrase are added up word
+by word. The sums hold all that is needed: a phrase's extensions, its own total,
+and how much of it a longer phrase covers. For its word's total, a single word's
+stripe also counts, under an empty word, rare followers and ends of pieces of text.
 
 A phrase can only be frequent if its parts are. Texts are therefore read three
 times: for words, for pairs of frequent words, and for longer phrases made of
@@ -40,8 +40,10 @@ COVERED_PERCENT = 80
 SCORE_UNIT = 2_000_000
 
 BITS = 1 << 27
-# Parts of a stripe, by the following word, so that a common word's stripe is not one task's work.
-PARTS = 16
+# Stripes of phrases that begin with a word of this share of all words, or more, are
+# cut into parts by the following word, so that no stripe is one task's work.
+HOT_SHARE = 0.001
+PARTS = 32
 
 # Ends a piece of text; phrases don't reach across.
 BORDER = byte_table(b".,;:!?\n\x0b\x0c\r")
@@ -78,29 +80,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), words, pa.array(n)], ["lang", "word", "n"])
 
 
-def stripes_of(codes: np.ndarray, known: pa.Array, follows: np.ndarray, starts: np.ndarray, size: int) -> pa.RecordBatch:
-    """Stripes (prefix, part, following) of the phrases of ``size`` words that begin at ``starts``.
-    ``follows`` tells whether the word after a position counts as such."""
+def stripes_of(codes: np.ndarray, known: pa.Array, parts: np.ndarray, hot: np.ndarray, follows: np.ndarray,
+               starts: np.ndarray, size: int) -> pa.RecordBatch:
+    """Stripes (prefix, part, words, n) of the phrases of ``size`` words that begin at ``starts``; ``words`` are
+    joined by blanks. ``follows`` tells whether the word after a position counts as such, ``parts`` and ``hot``
+    have each known word's part in stripes that are cut, and whether it cuts the stripes of phrases that it begins."""
     keys = codes[starts]
     for k in range(1, size):
         # Numbered anew each time, so that keys stay small.
         keys = np.unique(keys, return_inverse=True)[1] * len(known) + codes[starts + k]
     last = starts + size - 1
     after = np.where(follows[last], codes[np.minimum(last + 1, len(codes) - 1)] + 1, 0)
-    part = np.append(0, hashed(known) % PARTS).astype(np.int64)
-    groups = np.unique(keys, return_inverse=True)[1] * PARTS + part[after]
+    part = np.append(0, parts)[after] * hot[codes[starts]]
+    groups = np.unique(keys, return_inverse=True)[1] * PARTS + part
     _, first, n = np.unique(groups * (len(known) + 1) + after, return_index=True, return_counts=True)
     begins = np.flatnonzero(np.diff(groups[first], prepend=-1))
     prefix = [known.take(pa.array(codes[starts[first[begins]] + k])) for k in range(size)]
-    following = pa.StructArray.from_arrays(
-        [pa.concat_arrays([pa.array([""]), known]).take(pa.array(after[first])), pa.array(n)], ["word", "n"])
+    borders = pa.array(np.append(begins, len(first)).astype(np.int32))
+    words = pa.ListArray.from_arrays(borders, pa.concat_arrays([pa.array([""]), known]).take(pa.array(after[first])))
     return pa.RecordBatch.from_arrays([
-        pc.binary_join_element_wise(*prefix, " "), pa.array(part[after[first[begins]]].astype(np.int32)),
-        pa.ListArray.from_arrays(pa.array(np.append(begins, len(first)).astype(np.int32)), following)], ["prefix", "part", "following"])
+        pc.binary_join_element_wise(*prefix, " "), pa.array(part[first[begins]].astype(np.int32)), pc.binary_join(words, " "),
+        pa.ListArray.from_arrays(borders, pa.array(n.astype(np.int32)))], ["prefix", "part", "words", "n"])
 
 
-def _build_stripes(sizes: range, bits) -> Callable:
-    """Stripes of phrases of the given sizes. ``bits`` has the frequent words for one-word phrases, else the frequent pairs."""
+def _build_stripes(sizes: range, bits, hot_words: np.ndarray) -> Callable:
+    """Stripes of phrases of the given sizes. ``bits`` has the frequent words for one-word phrases, else the
+    frequent pairs; ``hot_words`` has the keys of words that cut stripes."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = bits.value
 
@@ -111,6 +116,7 @@ def _build_stripes(sizes: range, bits) -> Callable:
         for lang, codes, known, follows in _by_language(batches):
             hashes = hashed(known)
             words = mixed(hashed(pa.array([lang])), hashes)
+            parts, hot = (hashes % PARTS).astype(np.int64), np.isin(words, hot_words)
             if sizes[0] == 1:
                 good = is_frequent(words)[codes]
                 starts, follows = np.flatnonzero(good), follows & np.append(good[1:], False)
@@ -120,10 +126,10 @@ def _build_stripes(sizes: range, bits) -> Callable:
                 follows = np.zeros(len(codes), bool)
                 follows[starts] = True
             for size in sizes:
-                if size > 2:
-                    starts = starts[follows[starts + size - 2]]
+                if size > 1:
+                    starts = starts[follows[starts + size - 1]]
                 if len(starts):
-                    made = stripes_of(codes, known, follows, starts, size)
+                    made = stripes_of(codes, known, parts, hot, follows, starts, size)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(made)), *made.columns], ["lang", *made.schema.names])
 
     return build
@@ -133,7 +139,8 @@ def merge_stripes(stripes: DataFrame, least: int) -> DataFrame:
     """Stripes of the same phrase added up word by word: (lang, prefix, part, total, following), where ``following``
     keeps the words that are frequent after the phrase. Stripes move once; all sums are made where they arrive."""
     phrase = ["lang", "prefix", "part"]
-    added = stripes.repartition(*phrase).select(*phrase, F.inline("following")).groupBy(*phrase, "word").agg(F.sum("n").alias("n"))
+    following = F.arrays_zip(F.split("words", " ").alias("word"), F.col("n").alias("n"))
+    added = stripes.repartition(*phrase).select(*phrase, F.inline(following)).groupBy(*phrase, "word").agg(F.sum("n").alias("n"))
     frequent = F.when((F.col("word") != "") & (F.col("n") >= least), F.struct("word", "n"))
     return added.groupBy(*phrase).agg(F.sum("n").alias("total"), F.collect_list(frequent).alias("following"))
 
@@ -164,10 +171,11 @@ def score_phrases(stripes: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     Each phrase is cut where its two parts keep together least: twice its count by the sum of theirs.
     """
-    totals = stripes.groupBy("lang", "prefix").agg(F.sum("total").alias("f")).where(F.col("f") >= least)
     words = F.split(F.concat_ws(" ", "prefix", "word"), " ")
     found = stripes.select("lang", "prefix", F.inline("following")).select(
         "lang", F.concat_ws(" ", "prefix", "word").alias("phrase"), "prefix", words.alias("words"), F.col("n").alias("a"))
+    single = stripes.where(~F.contains("prefix", F.lit(" "))).groupBy("lang", F.col("prefix").alias("phrase")).agg(F.sum("total").alias("f"))
+    totals = single.unionByName(found.select("lang", "phrase", F.col("a").alias("f")))
     # The phrase without its last word and without its first are the longest ones that it may cover.
     shorter = F.array("prefix", F.array_join(F.slice("words", F.lit(2), F.size("words")), " "))
     covers = found.select("lang", F.explode(shorter).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
@@ -176,8 +184,8 @@ def score_phrases(stripes: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     cuts = kept.select("lang", "phrase", "words", "a", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
         "lang", "phrase", "a", "k", F.array_join(F.slice("words", F.lit(1), F.col("k")), " ").alias("first"),
         F.array_join(F.slice("words", F.col("k") + 1, F.size("words")), " ").alias("rest"))
-    parts = (cuts.join(totals.select("lang", F.col("prefix").alias("first"), F.col("f").alias("l")), ["lang", "first"])
-             .join(totals.select("lang", F.col("prefix").alias("rest"), F.col("f").alias("r")), ["lang", "rest"]))
+    parts = (cuts.join(totals.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l")), ["lang", "first"])
+             .join(totals.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r")), ["lang", "rest"]))
     scored = parts.withColumn("score", _floor_ratio(F.col("a"), F.col("l") + F.col("r"), SCORE_UNIT))
     return scored.groupBy("lang", "phrase", "a").agg(
         F.min_by(F.struct("l", "r", "score"), F.struct("score", "k")).alias("cut")).select("lang", "phrase", "a", "cut.*")
@@ -191,9 +199,13 @@ def find_collocations(docs: DataFrame, least: int = LEAST_COUNT, most: int = MOS
     counts = stored(texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(
         F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("word") == "")), "words")
     frequent, merged = counts.where("word != ''").select("lang", "word"), []
+    everything = counts.where("word = ''").agg(F.sum("n")).first()[0] or 0
+    # There are 1 / HOT_SHARE such words at most.
+    hot = counts.where((F.col("word") != "") & (F.col("n") >= HOT_SHARE * everything)).select("lang", "word").toArrow()
+    hot_words = mixed(hashed(hot["lang"].combine_chunks()), hashed(hot["word"].combine_chunks()))
     for sizes in (range(1, 2), range(2, LONGEST)):
-        build = _build_stripes(sizes, spark.sparkContext.broadcast(frequent_bits(frequent)))
-        stripes = texts.mapInArrow(build, "lang string, prefix string, part int, following array<struct<word:string,n:long>>")
+        build = _build_stripes(sizes, spark.sparkContext.broadcast(frequent_bits(frequent)), hot_words)
+        stripes = texts.mapInArrow(build, "lang string, prefix string, part int, words string, n array<int>")
         merged.append(stored(merge_stripes(stripes, least), "stripes"))
         frequent = merged[0].select("lang", "prefix", F.inline("following")).select("lang", "prefix", "word")
     order = F.row_number().over(
