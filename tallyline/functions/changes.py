@@ -156,7 +156,7 @@ def typed_changes(records: DataFrame) -> DataFrame:
             .otherwise("malformed"))
     k = F.col("kind")
     is_row = k.isin("create", "update", "snapshot")
-    return staged.withColumn("kind", kind).select(
+    typed_row = staged.withColumn("kind", kind).select(F.struct(
         "partition", "offset", "kind",
         F.when(is_row, a["invoice_id"]).when(k == "delete", p["before"]["invoice_id"]).alias("invoice_id"),
         F.when(is_row, micros_to_ntz(a["issue_date"])).alias("issue_date"),
@@ -165,7 +165,9 @@ def typed_changes(records: DataFrame) -> DataFrame:
         F.when(is_row, amount).alias("amount_usd"),
         p["source"]["lsn"].alias("lsn"),
         "arrival_ts",
-    )
+    ).alias("row"))
+    # A filter on the result can't move below the generator, where it would parse the JSON again for each condition.
+    return typed_row.select(F.inline(F.array("row")))
 
 
 def encode_changes(changes: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ def cited_ids(text: Column, pattern: str = CITATION) -> Column:
     return F.array_distinct(F.array_compact(ids))
 
 
+def quoted_amount(text: Column) -> Column:
+    """The first amount in US dollars with cents, such as ``USD 12.50``; NULL if there is none or it doesn't fit."""
+    return F.regexp_extract(text, r"USD ([0-9]+\.[0-9]{2})", 1).try_cast("decimal(12,2)")
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object. JSON functions ignore what
     follows the first value; wrapped into an array, it would break the array."""

@@ -35,13 +35,13 @@ def latest_events(changes: DataFrame, before: dt.datetime | None = None) -> Data
 
     ``before`` (a UTC wall-clock time) keeps only records that arrived
     strictly before that instant. Returns ``invoice_id``, ``kind``, the typed columns and the
-    deciding record's ``partition`` and ``offset``.
+    deciding record's ``partition``, ``offset`` and ``arrival_ts``.
     """
     ev = changes.where(F.col("kind").isin(*APPLIED_KINDS))
     if before is not None:
         ev = ev.where(F.col("arrival_ts") < utc_instant(before))
     latest = ev.groupBy("invoice_id").agg(F.max_by(
-        F.struct("kind", *VALUE_FIELDS, "partition", "offset"), F.struct("partition", "offset")).alias("e"))
+        F.struct("kind", *VALUE_FIELDS, "partition", "offset", "arrival_ts"), F.struct("partition", "offset")).alias("e"))
     return latest.select("invoice_id", "e.*")
 
 

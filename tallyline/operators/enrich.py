@@ -103,10 +103,10 @@ def profile_name_mismatch(customers: DataFrame, latest: DataFrame) -> DataFrame:
         "customer_id", "customer_name", "legal_name")
 
 
-def citations(messages: DataFrame) -> DataFrame:
-    """One row per (message, cited invoice id) from subject and body."""
+def citations(messages: DataFrame, *more: str) -> DataFrame:
+    """One row per (message, cited invoice id) from subject and body, with ``more`` of the message's columns."""
     text = F.concat_ws("\n", F.coalesce("subject", F.lit("")), "body")
-    return messages.select("message_id", "customer_id", "received_at",
+    return messages.select("message_id", "customer_id", "received_at", *more,
                            F.explode(cited_ids(text)).alias("invoice_id"))
 
 

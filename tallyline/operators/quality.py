@@ -7,11 +7,16 @@ distributed check that reports offending rows instead of failing a load.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import WHITE, nfc, normalize_name, strip_white
 from tallyline.session import stored
+from tallyline.sources.tables import INVOICE_UPLOADS
+
 
 def rule_flags(checks: list[tuple[str, Column]]) -> Column:
     """The names of the rules whose condition holds, as an array."""
@@ -42,6 +47,21 @@ def conform_uploads(uploads: DataFrame) -> DataFrame:
                           round_to_cents(F.col("amount_usd")).alias("amount_usd"))
 
 
+def conform_feeds(feeds: list[DataFrame], load_time: dt.datetime) -> DataFrame:
+    """Upload lines of feeds that don't all send the same columns, with the invoice table's types; every row kept.
+
+    A feed without an ``issue_date`` column gets the load time, the default of the invoice table. Where the column
+    exists, a NULL in it was sent as such and stays. Other absent columns are NULL, and unknown ones are left out.
+    """
+    defaults = {"issue_date": F.lit(load_time).cast("timestamp_ntz")}
+
+    def complete(feed: DataFrame) -> DataFrame:
+        return feed.select(*[(F.col(f.name) if f.name in feed.columns else defaults.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+                             for f in INVOICE_UPLOADS.fields])
+
+    return conform_uploads(reduce(DataFrame.unionByName, map(complete, feeds)))
+
+
 def latest_lines(uploads: DataFrame) -> DataFrame:
     """One row per (batch_id, line_no): the copy with the latest ``submitted_at``."""
     latest = F.max_by(F.struct("submitted_at", "issue_date", "issuer_id", "receiver_id", "amount_usd"),

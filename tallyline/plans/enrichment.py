@@ -149,7 +149,7 @@ FROM r JOIN prof p ON p.customer_id = r.business_id
 WHERE p.credit_limit_usd IS NOT NULL AND r.t > p.credit_limit_usd
 """
 
-_MENTIONS_CTE = """
+MENTIONS_CTE = """
   c AS (
     SELECT DISTINCT message_id, customer_id, received_at, TRY_CAST(t AS BIGINT) AS invoice_id
     FROM (SELECT message_id, customer_id, received_at,
@@ -159,10 +159,10 @@ _MENTIONS_CTE = """
     SELECT c.message_id, c.invoice_id, c.customer_id, c.received_at, i.issuer_id, i.receiver_id, i.amount_usd
     FROM c JOIN invoices i ON i.invoice_id = c.invoice_id)"""
 
-INVOICE_MENTIONS_SQL = f"WITH {_MENTIONS_CTE} SELECT * FROM mentions"
+INVOICE_MENTIONS_SQL = f"WITH {MENTIONS_CTE} SELECT * FROM mentions"
 
 MENTION_COUNTS_SQL = f"""
-WITH {_MENTIONS_CTE}
+WITH {MENTIONS_CTE}
 SELECT invoice_id, COUNT(*) AS messages, MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at,
        COUNT(CASE WHEN customer_id = issuer_id OR customer_id = receiver_id THEN 1 END) AS from_party
 FROM mentions GROUP BY 1

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.sources.tables import read_invoices, read_payments
+from tallyline.operators import balances
+from tallyline.plans.enrichment import MENTIONS_CTE
+from tallyline.sources.tables import read_correspondence, read_invoices, read_payments
 
 AGING_DATE = "2024-12-01"
+QUARTER = "2024-07-01", "2024-10-01"
 
 
 def open_receivables(invoices: DataFrame, payments: DataFrame, as_of: str) -> DataFrame:
@@ -29,6 +32,22 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_receivables(read_invoices(spark, data_dir), read_payments(spark, data_dir), AGING_DATE)
 
 
+def payer_settlement_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.payer_settlement_days(read_invoices(spark, data_dir), read_payments(spark, data_dir))
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements of account for the third quarter of 2024."""
+    return balances.account_statements(read_invoices(spark, data_dir), read_payments(spark, data_dir), *QUARTER)
+
+
+def claimed_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.claimed_amounts(read_correspondence(spark, data_dir), read_invoices(spark, data_dir), read_payments(spark, data_dir))
+
+
+# The same results stated in SQL ---------------------------------------------
+
+
 RECEIVABLES_AGING_SQL = f"""
 WITH paid AS (SELECT invoice_id, SUM(amount_usd) AS paid FROM invoice_payments
               WHERE paid_at < TIMESTAMP '{AGING_DATE}' GROUP BY invoice_id),
@@ -40,3 +59,40 @@ SELECT issuer_id AS business_id,
        COUNT(*) AS invoices, SUM(left_open) AS open_amount
 FROM due WHERE left_open > 0 GROUP BY ALL
 """
+
+SETTLEMENT_DAYS_SQL = """
+WITH times AS (SELECT invoice_id, paid_at, SUM(SUM(amount_usd)) OVER (PARTITION BY invoice_id ORDER BY paid_at) AS paid
+               FROM invoice_payments GROUP BY invoice_id, paid_at),
+settled AS (SELECT invoice_id, MIN(paid_at) AS settled_at FROM times JOIN invoices USING (invoice_id) WHERE paid >= amount_usd GROUP BY invoice_id),
+dated AS (SELECT receiver_id, date_diff('day', CAST(issue_date AS DATE), CAST(settled_at AS DATE)) AS days
+          FROM invoices LEFT JOIN settled USING (invoice_id) WHERE receiver_id IS NOT NULL AND amount_usd > 0)
+SELECT receiver_id AS business_id, COUNT(*) AS invoices, COUNT(days) AS settled_invoices, AVG(days) AS avg_days,
+       list_sort(list(days) FILTER (WHERE days IS NOT NULL))[(COUNT(days) + 1) // 2] AS median_days
+FROM dated GROUP BY receiver_id
+"""
+
+ACCOUNT_STATEMENTS_SQL = f"""
+WITH entries AS (
+  SELECT issuer_id, receiver_id, 'invoice' AS entry, invoice_id AS document_id, issue_date AS entry_time, amount_usd AS amount FROM invoices
+  UNION ALL
+  SELECT issuer_id, receiver_id, 'payment', payment_id, paid_at, -p.amount_usd FROM invoice_payments p JOIN invoices USING (invoice_id)),
+accounts AS (
+  SELECT issuer_id, receiver_id, COALESCE(SUM(amount) FILTER (WHERE entry_time < TIMESTAMP '{QUARTER[0]}'), 0) AS opening,
+         COUNT(*) FILTER (WHERE entry_time >= TIMESTAMP '{QUARTER[0]}') AS moves
+  FROM entries WHERE issuer_id IS NOT NULL AND receiver_id IS NOT NULL AND entry_time < TIMESTAMP '{QUARTER[1]}' GROUP BY issuer_id, receiver_id)
+SELECT issuer_id, receiver_id, 0 AS line_no, 'opening' AS entry, NULL AS document_id, NULL AS entry_time, NULL AS amount, opening AS balance
+FROM accounts WHERE moves > 0 OR opening <> 0
+UNION ALL
+SELECT issuer_id, receiver_id, row_number() OVER w, entry, document_id, entry_time, amount, opening + SUM(amount) OVER w
+FROM entries JOIN accounts USING (issuer_id, receiver_id)
+WHERE entry_time >= TIMESTAMP '{QUARTER[0]}' AND entry_time < TIMESTAMP '{QUARTER[1]}'
+WINDOW w AS (PARTITION BY issuer_id, receiver_id ORDER BY entry_time, entry, document_id ROWS UNBOUNDED PRECEDING)
+"""
+
+CLAIMED_AMOUNTS_SQL = f"""
+WITH {MENTIONS_CTE},
+quotes AS (SELECT message_id, TRY_CAST(regexp_extract(body, 'USD ([0-9]+[.][0-9][0-9])', 1) AS DECIMAL(12,2)) AS quoted_amount FROM correspondence)
+SELECT m.message_id, m.invoice_id, quoted_amount, m.amount_usd AS billed_amount, COALESCE(SUM(p.amount_usd), 0) AS paid_amount
+FROM mentions m JOIN quotes USING (message_id) LEFT JOIN invoice_payments p ON p.invoice_id = m.invoice_id AND p.paid_at <= m.received_at
+WHERE quoted_amount IS NOT NULL GROUP BY ALL
+"""

@@ -8,6 +8,8 @@ new work folder, and returns the sink table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ from tallyline.operators.risk import issuer_history
 from tallyline.plans.changes import LATEST_CTE, TYPED_LOG_CTE
 from tallyline.plans.risk import TRAINING_CUTOFF, save_fraud_model
 from tallyline.session import work_dir
-from tallyline.sources.tables import read_changes, read_customers, read_invoices, read_reviews
+from tallyline.sources.tables import INVOICE_PAYMENTS, read_changes, read_customers, read_invoices, read_reviews
 from tallyline.streaming import jobs as S
+from tallyline.streaming.payments import payment_status_stream, read_payment_status
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -38,16 +41,10 @@ HOURLY = T.StructType([
     T.StructField("new_invoices", T.LongType()),
     T.StructField("records", T.LongType()),
 ])
-SCORES = T.StructType([
-    T.StructField("invoice_id", T.LongType()),
-    T.StructField("issuer_id", T.LongType()),
-    T.StructField("amount_usd", T.DecimalType(12, 2)),
-    T.StructField("history_count", T.LongType()),
-    T.StructField("history_total", T.DecimalType(22, 2)),
-    T.StructField("risk", T.StringType()),
-])
 
-MODEL_SCORES = T.StructType([*SCORES.fields[:3], T.StructField("fraud_probability", T.DoubleType())])
+# Delete markers older than this many days at this time (UTC) leave the compacted replica.
+COMPACTED_AS_OF = dt.datetime(2025, 1, 1)
+MARKER_RETENTION = dt.timedelta(days=7)
 
 
 def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +66,34 @@ def invoice_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_replica(spark, f"{root}/replica")
 
 
+def replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the replica from the stream, fold its changes and drop expired delete markers; all rows that are left."""
+    root = work_dir(spark, "replica-compaction")
+    S.run_to_end(S.replica_stream(change_records(spark, data_dir), read_invoices(spark, data_dir),
+                                  f"{root}/replica", f"{root}/checkpoint", trigger=AVAILABLE_NOW))
+    S.compact_replica(spark, f"{root}/replica", COMPACTED_AS_OF, MARKER_RETENTION)
+    return S.replica_table(f"{root}/replica").read(spark).select(
+        "invoice_id", F.col("deleted_at").isNotNull().alias("is_deleted"), "deleted_at",
+        "issue_date", "issuer_id", "receiver_id", "amount_usd")
+
+
+def live_ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the live ledger from the stream, fold its deltas into a new base, and read only that."""
+    root = work_dir(spark, "ledger-compaction")
+    S.run_to_end(S.live_ledger_stream(change_records(spark, data_dir), read_invoices(spark, data_dir),
+                                      f"{root}/tables", f"{root}/checkpoint", trigger=AVAILABLE_NOW))
+    S.compact_live_ledger(spark, f"{root}/tables")
+    return S.read_ledger_base(spark, f"{root}/tables")
+
+
+def live_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment status of every invoice after all payments of the landed table have arrived."""
+    root = work_dir(spark, "payment-status")
+    payments = spark.readStream.schema(INVOICE_PAYMENTS).option("pathGlobFilter", "invoice_payments.parquet").parquet(data_dir)
+    S.run_to_end(payment_status_stream(payments, read_invoices(spark, data_dir), root, f"{root}/checkpoint", trigger=AVAILABLE_NOW))
+    return read_payment_status(spark, root)
+
+
 def live_monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "live-ledger")
     S.run_to_end(S.live_ledger_stream(change_records(spark, data_dir), read_invoices(spark, data_dir),
@@ -109,7 +134,7 @@ def change_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "notice-stream")
     S.run_to_end(S.notices_stream(change_records(spark, data_dir), f"{root}/notices", f"{root}/checkpoint",
                                   AVAILABLE_NOW))
-    return spark.read.schema(S.NOTICE).parquet(f"{root}/notices").select(*S.NOTICE.names)
+    return S.read_notices(spark, f"{root}/notices")
 
 
 def risk_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +145,7 @@ def risk_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     history = spark.read.parquet(f"{root}/history")
     S.run_to_end(S.risk_scoring_stream(change_records(spark, data_dir), history, f"{root}/scores",
                                        f"{root}/checkpoint", AVAILABLE_NOW))
-    return spark.read.schema(SCORES).parquet(f"{root}/scores").select(*SCORES.names)
+    return S.read_scores(spark, f"{root}/scores")
 
 
 def model_scoring_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -133,7 +158,7 @@ def model_scoring_stream(spark: SparkSession, data_dir: str, model_path: str | N
         save_fraud_model(invoices, customers, read_reviews(spark, data_dir), TRAINING_CUTOFF, model_path)
     S.run_to_end(S.model_scoring_stream(change_records(spark, data_dir), invoices, customers,
                                         PipelineModel.load(model_path), f"{root}/scores", f"{root}/checkpoint", AVAILABLE_NOW))
-    return spark.read.schema(MODEL_SCORES).parquet(f"{root}/scores").select(*MODEL_SCORES.names)
+    return S.read_scores(spark, f"{root}/scores", S.MODEL_SCORES)
 
 
 # The same results stated in SQL ---------------------------------------------
@@ -218,3 +243,23 @@ SELECT business_id, m AS issue_date_yearmonth,
        SUM(CASE WHEN role = 'receiver' THEN amount_usd ELSE 0 END) AS total_amount_received
 FROM roles GROUP BY business_id, CASE WHEN business_id IS NULL THEN role END, m
 """
+
+REPLICA_COMPACTION_SQL = f"""
+WITH {TYPED_LOG_CTE},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY partition DESC, "offset" DESC) AS rn
+                          FROM typed WHERE kind IN ('create', 'update', 'snapshot', 'delete')) WHERE rn = 1)
+SELECT invoice_id, kind = 'delete' AS is_deleted, CASE WHEN kind = 'delete' THEN arrival_ts END AS deleted_at,
+       issue_date, issuer_id, receiver_id, amount_usd
+FROM latest WHERE kind <> 'delete' OR arrival_ts >= TIMESTAMPTZ '{COMPACTED_AS_OF - MARKER_RETENTION}+00'
+UNION ALL
+SELECT invoice_id, FALSE, NULL, issue_date, issuer_id, receiver_id, amount_usd
+FROM invoices WHERE invoice_id NOT IN (SELECT invoice_id FROM latest)
+"""
+
+PAYMENT_STATUS_SQL = """
+WITH paid AS (SELECT invoice_id, COUNT(DISTINCT payment_id) AS n, SUM(amount_usd) AS total, MAX(paid_at) AS last_paid_at
+              FROM invoice_payments GROUP BY invoice_id)
+SELECT invoice_id, COALESCE(n, 0) AS payments, COALESCE(total, 0) AS paid_amount, last_paid_at,
+       CASE WHEN COALESCE(total, 0) >= amount_usd THEN 'settled' WHEN total > 0 THEN 'partly_paid' ELSE 'open' END AS status
+FROM invoices LEFT JOIN paid USING (invoice_id)
+"""

@@ -8,9 +8,8 @@ where it left off:
 
 * append-only outputs go to the Parquet file sink, whose commit log makes
   them exactly-once;
-* other outputs go through ``foreachBatch``: a batch either has a folder of its
-  own, which a replay replaces, or is merged into the partitions it touches in
-  a way that gives the same rows when repeated.
+* other outputs go through ``foreachBatch``: a batch only adds a folder of its own,
+  which a replay replaces, and readers merge the batches (see ``keyed``).
 
 A write counts only with its success marker, so a job that was stopped at any
 point starts the interrupted step again. Re-landed copies of a record share
@@ -19,20 +18,24 @@ point starts the interrupted step again. Re-landed copies of a record share
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.changes import decode_changes, typed_changes
 from tallyline.functions.dates import month_start
-from tallyline.operators.changes import VALUE_FIELDS, latest_events, ledger_counts, ledger_delta
+from tallyline.operators.changes import VALUE_FIELDS, latest_events, ledger_counts, ledger_delta, utc_instant
 from tallyline.operators.model import invoice_features, score
 from tallyline.operators.risk import score_against_history
 from tallyline.session import materialise
 from tallyline.sources.tables import INVOICE_CHANGES, INVOICES
-from tallyline.streaming.tables import is_complete, new_keys, write_batch, write_partitions
+from tallyline.streaming.keyed import POSITION_COLUMNS, KeyedTable
+from tallyline.streaming.tables import is_complete, table_exists
 
 
 def read_change_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
@@ -91,101 +94,58 @@ def decode_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict
 
 # Replica -------------------------------------------------------------------
 
-REPLICA_RANGE = "id_range"
-POSITION = [T.StructField("pos_partition", T.IntegerType()), T.StructField("pos_offset", T.LongType()),
-            T.StructField("deleted", T.BooleanType())]
-REPLICA = T.StructType(list(INVOICES.fields) + POSITION + [T.StructField(REPLICA_RANGE, T.LongType())])
-
+REPLICA = T.StructType([*INVOICES.fields, T.StructField("deleted_at", T.TimestampType())])
 
-def with_range(df: DataFrame, range_size: int) -> DataFrame:
-    """Add the id-range partition column: ids grow with creation time, so
-    changes cluster in the newest ranges and a batch rewrites few folders."""
-    return df.withColumn(REPLICA_RANGE, F.floor(F.col("invoice_id") / F.lit(range_size)).cast("bigint"))
 
+def replica_table(root: str, range_size: int = 1 << 20) -> KeyedTable:
+    """The replica's rows by invoice. A deleted invoice keeps a marker, a row with ``deleted_at``, so that
+    older records of it that are read later don't bring it back."""
+    return KeyedTable(root, REPLICA, ("invoice_id",), range_size=range_size)
 
-def bootstrap_replica(snapshot: DataFrame, root: str, range_size: int) -> None:
-    """Write the starting snapshot as the replica table (once). Snapshot rows
-    take position (-1, -1), before any record of the topic."""
-    spark = snapshot.sparkSession
-    if is_complete(spark, root):
-        return
-    rows = snapshot.select("invoice_id", *VALUE_FIELDS, F.lit(-1).alias("pos_partition"),
-                           F.lit(-1).cast("bigint").alias("pos_offset"), F.lit(False).alias("deleted"))
-    (with_range(rows, range_size)
-     .repartition(REPLICA_RANGE).sortWithinPartitions(REPLICA_RANGE, "invoice_id")
-     .write.mode("overwrite").partitionBy(REPLICA_RANGE).parquet(root))
 
-
-def read_replica(spark: SparkSession, root: str) -> DataFrame:
-    """The live rows of the replica table."""
-    return spark.read.schema(REPLICA).parquet(root).where(~F.col("deleted")).select("invoice_id", *VALUE_FIELDS)
+def _start_replica(table: KeyedTable, snapshot: DataFrame) -> None:
+    table.start(snapshot.select("invoice_id", *VALUE_FIELDS).withColumn("deleted_at", F.lit(None).cast("timestamp")))
 
 
-def merge_into_replica(latest: DataFrame, root: str, range_size: int, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch's latest events with the touched id ranges (not yet in the replica).
+def _replica_rows(latest: DataFrame) -> DataFrame:
+    return latest.select("invoice_id", *VALUE_FIELDS, F.when(F.col("kind") == "delete", F.col("arrival_ts")).alias("deleted_at"),
+                         F.col("partition").alias("pos_partition"), F.col("offset").alias("pos_offset"))
 
-    Each replica row remembers the (partition, offset) of the record that
-    wrote it, and a delete leaves a row marked deleted, so an event only wins
-    over a row written from an earlier position. The merge is therefore
-    idempotent and order-insensitive: replaying a batch, or reading landed
-    files out of order, leaves the same replica.
 
-    The merged ranges are stored beside the replica before any range is
-    replaced. If the replacement is interrupted, the repeated batch takes them
-    from there and never reads a damaged range. Returns the previous rows of
-    the touched invoices (to be read before the ranges are replaced) and the
-    merged rows of the touched ranges.
-    """
-    spark = latest.sparkSession
-    events = with_range(latest.select(
-        "invoice_id", *VALUE_FIELDS, F.col("partition").alias("pos_partition"), F.col("offset").alias("pos_offset"),
-        (F.col("kind") == "delete").alias("deleted")), range_size)
-    cols = REPLICA.names
-    current = spark.read.schema(REPLICA).parquet(root).select(*cols).join(
-        events.select(REPLICA_RANGE).distinct(), REPLICA_RANGE, "left_semi")
-    keys = events.select("invoice_id")
-    previous = current.join(keys, "invoice_id", "left_semi")
-    merged_root = f"{root}-merged"
-    schema = T.StructType([*REPLICA.fields, T.StructField("merged_batch", T.LongType())])
-    stored = spark.read.schema(schema)
-    if not is_complete(spark, merged_root) or stored.parquet(merged_root).where(F.col("merged_batch") == batch_id).isEmpty():
-        winners = (previous.select(*cols).unionByName(events.select(*cols)).groupBy("invoice_id")
-                   .agg(F.max_by(F.struct(*cols), F.struct("pos_partition", "pos_offset")).alias("w"))
-                   .select("w.*"))
-        merged = current.select(*cols).join(keys, "invoice_id", "left_anti").unionByName(winners)
-        merged.withColumn("merged_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(merged_root)
-    return previous, stored.parquet(merged_root).select(*cols)
-
-
-def replace_ranges(merged: DataFrame, root: str) -> None:
-    """Put merged id ranges into the replica. Deleted invoices keep a marked row, so no range gets empty."""
-    (merged.hint("rebalance", REPLICA_RANGE).sortWithinPartitions(REPLICA_RANGE, "invoice_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(REPLICA_RANGE).parquet(root))
-
-
-def _batch_latest(batch: DataFrame) -> DataFrame:
-    """Latest event per invoice in one micro-batch, materialised once."""
-    return materialise(latest_events(typed_changes(batch)))
+def read_replica(spark: SparkSession, root: str) -> DataFrame:
+    """The live rows of the replica."""
+    return replica_table(root).read(spark).where(F.col("deleted_at").isNull()).select("invoice_id", *VALUE_FIELDS)
 
 
 def replica_stream(records: DataFrame, snapshot: DataFrame, root: str, checkpoint: str,
                    range_size: int = 1 << 20, trigger: dict | None = None) -> StreamingQuery:
     """Keep a replica of the invoice table by applying the change stream.
 
-    The snapshot is written once as a table partitioned by invoice-id range;
-    each micro-batch is typed, reduced to the latest event per invoice, and
-    upserted into the ranges it touches. Tombstones and malformed records
-    are skipped.
+    The snapshot is written once. Each micro-batch is typed, reduced to the latest event per
+    invoice and appended, so it writes as many rows as it touches invoices. Tombstones and
+    malformed records are skipped.
     """
-    bootstrap_replica(snapshot, root, range_size)
+    table = replica_table(root, range_size)
+    _start_replica(table, snapshot)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        replace_ranges(merge_into_replica(_batch_latest(batch), root, range_size, batch_id)[1], root)
+        table.append(_replica_rows(latest_events(typed_changes(batch))), batch_id)
 
     w = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(w, None, trigger)
 
 
+def compact_replica(spark: SparkSession, root: str, as_of: dt.datetime, retention: dt.timedelta,
+                    range_size: int = 1 << 20) -> int:
+    """Fold the replica's changes into a new base and drop markers of invoices deleted before ``as_of - retention`` (UTC).
+
+    Choose a retention longer than records can be late: a record of a dropped invoice that is
+    older than its delete would bring it back.
+    """
+    expired = F.col("deleted_at") < utc_instant(as_of - retention)
+    return replica_table(root, range_size).fold(spark, ~F.coalesce(expired, F.lit(False)))
+
+
 # Live ledger ---------------------------------------------------------------
 
 LEDGER_STATE = T.StructType([
@@ -199,15 +159,6 @@ LEDGER_STATE = T.StructType([
 ])
 LEDGER_DELTAS = T.StructType(list(LEDGER_STATE.fields) + [T.StructField("batch_id", T.LongType())])
 LEDGER_BASE = T.StructType(list(LEDGER_STATE.fields) + [T.StructField("upto_batch", T.LongType())])
-LIVE_LEDGER = T.StructType([
-    T.StructField("business_id", T.LongType()),
-    T.StructField("null_role", T.StringType()),
-    T.StructField("total_amount_issued", T.DecimalType(22, 2)),
-    T.StructField("total_amount_received", T.DecimalType(22, 2)),
-    T.StructField("invoices_issued", T.LongType()),
-    T.StructField("invoices_received", T.LongType()),
-    T.StructField("issue_date_yearmonth", T.DateType()),
-])
 
 
 def _current_base(spark: SparkSession, base_root: str) -> tuple[int, DataFrame]:
@@ -221,6 +172,8 @@ def _current_base(spark: SparkSession, base_root: str) -> tuple[int, DataFrame]:
 def _ledger_parts(spark: SparkSession, root: str) -> DataFrame:
     """The newest base version plus the deltas of later batches, in delta form."""
     upto, rows = _current_base(spark, f"{root}/base")
+    if not table_exists(spark, f"{root}/deltas"):
+        return rows
     deltas = spark.read.schema(LEDGER_DELTAS).parquet(f"{root}/deltas")
     return rows.unionByName(deltas.where(F.col("batch_id") > upto).select(*LEDGER_STATE.names))
 
@@ -271,57 +224,47 @@ def live_ledger_stream(records: DataFrame, snapshot: DataFrame, root: str, check
 
     Layout under ``root``: ``replica`` (as in ``replica_stream``),
     ``base/upto_batch=K`` (the ledger in delta form including every batch up
-    to K; the snapshot's is K = -1, ``compact_live_ledger`` adds newer ones),
-    ``deltas/batch_id=N`` (one signed delta per micro-batch: the previous
-    version of each touched invoice retracted, the new one added) and
-    ``ledger`` (the published table); all ledger tables are partitioned by
-    month. Per batch: the touched invoices are merged with the replica
-    (position-aware, see ``merge_into_replica``), the delta between their
-    previous and merged rows is written once (a rerun finds it), the replica
-    ranges are rewritten, and the touched months of ``ledger`` are recomputed
-    from base plus deltas, so every step is safe to repeat.
+    to K; the snapshot's is K = -1, ``compact_live_ledger`` adds newer ones) and
+    ``deltas/batch_id=N``: the business-months that a micro-batch changes, the previous
+    version of each touched invoice retracted and the new one added. Both are partitioned by
+    month. A batch looks up the touched invoices in the replica as earlier batches left
+    it, writes its delta and then appends to the replica, so every step is safe to repeat.
     """
     spark = records.sparkSession
-    replica_root, base_root = f"{root}/replica", f"{root}/base"
-    deltas_root, ledger_root = f"{root}/deltas", f"{root}/ledger"
-    bootstrap_replica(snapshot, replica_root, range_size)
+    table, base_root = replica_table(f"{root}/replica", range_size), f"{root}/base"
+    _start_replica(table, snapshot)
     state_cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_STATE.fields]
     if not is_complete(spark, f"{base_root}/upto_batch=-1"):
         (ledger_counts(snapshot).select(*state_cols).hint("rebalance", "issue_date_yearmonth")
          .write.mode("overwrite").partitionBy("issue_date_yearmonth").parquet(f"{base_root}/upto_batch=-1"))
-    if not is_complete(spark, ledger_root):
-        (_fold(_current_base(spark, base_root)[1]).hint("rebalance", "issue_date_yearmonth")
-         .write.mode("overwrite").partitionBy("issue_date_yearmonth").parquet(ledger_root))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        delta_path = f"{deltas_root}/batch_id={batch_id}"
-        latest = _batch_latest(batch)
-        previous, merged = merge_into_replica(latest, replica_root, range_size, batch_id)
+        delta_path = f"{root}/deltas/batch_id={batch_id}"
+        events = materialise(_replica_rows(latest_events(typed_changes(batch))))
         if not is_complete(spark, delta_path):
-            # Written before the replica: a retry after a crash in between
-            # finds the delta and only redoes the (idempotent) replica write.
-            old = previous.where(~F.col("deleted")).select("invoice_id", *VALUE_FIELDS)
-            new = merged.join(latest.select("invoice_id"), "invoice_id", "left_semi").select(
-                "invoice_id", F.when(F.col("deleted"), "delete").otherwise("update").alias("kind"), *VALUE_FIELDS)
+            previous = materialise(table.lookup(events, batch_id))
+            new = table.winners(previous.unionByName(events)).select(
+                "invoice_id", F.when(F.col("deleted_at").isNotNull(), "delete").otherwise("update").alias("kind"), *VALUE_FIELDS)
+            old = previous.where(F.col("deleted_at").isNull()).select("invoice_id", *VALUE_FIELDS)
             (ledger_delta(old, new).select(*state_cols).write.mode("overwrite")
              .partitionBy("issue_date_yearmonth").parquet(delta_path))
-        replace_ranges(merged, replica_root)
-        d = spark.read.schema(LEDGER_STATE).parquet(delta_path)
-        months = [r[0] for r in d.select("issue_date_yearmonth").distinct().collect()]
-        if not months:
-            return
-        # Base and deltas are partitioned by month: only the touched months are read.
-        parts = _ledger_parts(spark, root).where(F.col("issue_date_yearmonth").isin(months))
-        write_partitions(materialise(_fold(parts)), ledger_root, "issue_date_yearmonth", months, LIVE_LEDGER)
+        table.append(events, batch_id)
 
     w = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(w, None, trigger)
 
 
+LIVE_LEDGER_COLUMNS = ["business_id", "issue_date_yearmonth", "total_amount_issued", "total_amount_received"]
+
+
 def read_live_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The published live ledger in the monthly ledger's columns."""
-    return spark.read.schema(LIVE_LEDGER).parquet(f"{root}/ledger").select(
-        "business_id", "issue_date_yearmonth", "total_amount_issued", "total_amount_received")
+    """The live ledger in the monthly ledger's columns: the newest base and later deltas, added up."""
+    return _fold(_ledger_parts(spark, root)).select(*LIVE_LEDGER_COLUMNS)
+
+
+def read_ledger_base(spark: SparkSession, root: str) -> DataFrame:
+    """What the newest base of the live ledger holds, without later deltas."""
+    return _fold(_current_base(spark, f"{root}/base")[1]).select(*LIVE_LEDGER_COLUMNS)
 
 
 # Windowed counts -----------------------------------------------------------
@@ -363,126 +306,149 @@ def hourly_new_invoices_stream(records: DataFrame, sink: str, checkpoint: str,
     return _start(w, sink, trigger)
 
 
-# Running KPIs --------------------------------------------------------------
-
-KPIS = T.StructType([
-    T.StructField("business_id", T.LongType()),
-    T.StructField("invoices_issued", T.LongType()),
-    T.StructField("total_issued", T.DecimalType(22, 2)),
-    T.StructField("invoices_received", T.LongType()),
-    T.StructField("total_received", T.DecimalType(22, 2)),
-    T.StructField("issue_date_yearmonth", T.DateType()),
-])
-
+# First records -------------------------------------------------------------
 
 def first_changes(batch: DataFrame, kinds: tuple[str, ...], keys: list[str]) -> DataFrame:
     """Typed records of the given kinds in one micro-batch, the one with the
     smallest (partition, offset) for each of the ``keys``."""
     typed = typed_changes(batch).where(F.col("kind").isin(*kinds))
-    return typed.groupBy(*keys).agg(
+    first = typed.groupBy(*keys).agg(
         F.min_by(F.struct(*typed.columns), F.struct("partition", "offset")).alias("r")).select("r.*")
+    return first.withColumnsRenamed({"partition": "pos_partition", "offset": "pos_offset"})
 
 
-def kpi_stream(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running count and issued/received totals per business and month over
-    created invoices.
-
-    Each micro-batch adds the ids of the invoices it is the first to hold under
-    ``root/invoices`` and their totals under ``root/totals``; readers add the
-    totals up. Nothing written earlier is touched.
-    """
-    roles = F.array(
-        F.struct(F.col("issuer_id").alias("business_id"), F.lit(True).alias("issued")),
-        F.struct(F.col("receiver_id").alias("business_id"), F.lit(False).alias("issued")))
-    zero = F.lit(0).cast("decimal(12,2)")
-
+def _append_first(records: DataFrame, table: KeyedTable, kinds: tuple[str, ...], derive: Callable[[DataFrame], DataFrame],
+                  checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Append what ``derive`` makes of the first record of each key in a micro-batch. A record that is sent again
+    is a candidate too; readers take the first one by position, whichever was read first."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        created = first_changes(batch, ("create",), ["invoice_id"])
-        created = materialise(new_keys(created, f"{root}/invoices", batch_id, ["invoice_id"]))
-        rows = (created.select(month_start("issue_date").alias("issue_date_yearmonth"), "amount_usd", F.inline(roles))
-                .where(F.col("business_id").isNotNull()))
-        totals = rows.groupBy("business_id", "issue_date_yearmonth").agg(
-            F.count(F.when(F.col("issued"), 1)).alias("invoices_issued"),
-            F.sum(F.when(F.col("issued"), F.col("amount_usd")).otherwise(zero)).alias("total_issued"),
-            F.count(F.when(~F.col("issued"), 1)).alias("invoices_received"),
-            F.sum(F.when(~F.col("issued"), F.col("amount_usd")).otherwise(zero)).alias("total_received"))
-        write_batch(totals, f"{root}/totals", batch_id)
-        write_batch(created.select("invoice_id"), f"{root}/invoices", batch_id)
+        table.append(derive(first_changes(batch, kinds, list(table.keys))), batch_id)
 
     return _start(records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), None, trigger)
 
 
+def created_table(root: str) -> KeyedTable:
+    """Created invoices as their first create record has them."""
+    return KeyedTable(root, INVOICES, ("invoice_id",), last_counts=False)
+
+
+def kpi_stream(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the created invoices from which ``read_kpis`` counts: an amount that turns out to belong to
+    an earlier record than the one read first is corrected in every total."""
+    return _append_first(records, created_table(root), ("create",), lambda created: created, checkpoint, trigger)
+
+
 def read_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """The running totals, summed over all micro-batches."""
-    return spark.read.schema(KPIS).parquet(f"{root}/totals").groupBy("business_id", "issue_date_yearmonth").agg(
-        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in KPIS.fields if f.name.startswith(("invoices", "total"))])
+    """Running count and issued/received totals per business and month over created invoices."""
+    roles = F.array(
+        F.struct(F.col("issuer_id").alias("business_id"), F.lit(True).alias("issued")),
+        F.struct(F.col("receiver_id").alias("business_id"), F.lit(False).alias("issued")))
+    rows = created_table(root).read(spark).select(
+        month_start("issue_date").alias("issue_date_yearmonth"), "amount_usd", F.inline(roles)).where(F.col("business_id").isNotNull())
+    zero = F.lit(0).cast("decimal(12,2)")
+    return rows.groupBy("business_id", "issue_date_yearmonth").agg(
+        F.count_if("issued").alias("invoices_issued"),
+        F.sum(F.when(F.col("issued"), F.col("amount_usd")).otherwise(zero)).alias("total_issued"),
+        F.count_if(~F.col("issued")).alias("invoices_received"),
+        F.sum(F.when(~F.col("issued"), F.col("amount_usd")).otherwise(zero)).alias("total_received"))
 
 
 # Notices -------------------------------------------------------------------
 
-NOTICE = T.StructType([
+CHANGE_NOTICES = T.StructType([
     T.StructField("invoice_id", T.LongType()),
     T.StructField("lsn", T.LongType()),
-    T.StructField("role", T.StringType()),
-    T.StructField("business_id", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("issue_date", T.TimestampNTZType()),
     T.StructField("amount_usd", T.DecimalType(12, 2)),
     T.StructField("notice_ts", T.TimestampType()),
+    T.StructField("parties", T.ArrayType(T.StructType([
+        T.StructField("role", T.StringType()), T.StructField("business_id", T.LongType())]))),
 ])
 
 
-def notices_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """One notice per party of each created or updated invoice, appended to a table.
+def _parties() -> Column:
+    """The non-NULL parties of an invoice with their roles; a self-invoice has two."""
+    roles = [F.when(F.col(c).isNotNull(), F.struct(F.lit(role).alias("role"), F.col(c).alias("business_id")))
+             for role, c in (("issuer", "issuer_id"), ("receiver", "receiver_id"))]
+    return F.array_compact(F.array(*roles))
+
+
+def notices_table(root: str) -> KeyedTable:
+    return KeyedTable(root, CHANGE_NOTICES, ("invoice_id", "lsn"), last_counts=False)
+
+
+def notices_stream(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Notices to the parties of each created or updated invoice, appended to a table.
 
     A change is identified by (invoice_id, lsn); re-sent copies repeat both, and
     only its first record notifies.
     """
-    parties = F.array(F.struct(F.lit("issuer").alias("role"), F.col("issuer_id").alias("business_id")),
-                      F.struct(F.lit("receiver").alias("role"), F.col("receiver_id").alias("business_id")))
+    def noticed(changes: DataFrame) -> DataFrame:
+        return changes.withColumns({"status": F.col("kind"), "notice_ts": F.col("arrival_ts"), "parties": _parties()})
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        change = ["invoice_id", "lsn"]
-        changes = new_keys(first_changes(batch, ("create", "update"), change), sink, batch_id, change)
-        notices = changes.select("*", F.inline(parties)).where(F.col("business_id").isNotNull()).select(
-            "invoice_id", "lsn", "role", "business_id", F.col("kind").alias("status"), "issue_date", "amount_usd",
-            F.col("arrival_ts").alias("notice_ts"))
-        write_batch(materialise(notices), sink, batch_id)
+    return _append_first(records, notices_table(root), ("create", "update"), noticed, checkpoint, trigger)
 
-    return _start(records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), None, trigger)
+
+def read_notices(spark: SparkSession, root: str) -> DataFrame:
+    """One notice per change and party."""
+    return notices_table(root).read(spark).select("*", F.inline("parties")).select(
+        "invoice_id", "lsn", "role", "business_id", "status", "issue_date", "amount_usd", "notice_ts")
 
 
 # Risk scoring --------------------------------------------------------------
 
-def risk_scoring_stream(records: DataFrame, history: DataFrame, sink: str, checkpoint: str,
+RULE_SCORES = T.StructType([
+    T.StructField("invoice_id", T.LongType()),
+    T.StructField("issuer_id", T.LongType()),
+    T.StructField("amount_usd", T.DecimalType(12, 2)),
+    T.StructField("history_count", T.LongType()),
+    T.StructField("history_total", T.DecimalType(22, 2)),
+    T.StructField("risk", T.StringType()),
+])
+MODEL_SCORES = T.StructType([*RULE_SCORES.fields[:3], T.StructField("fraud_probability", T.DoubleType())])
+
+
+def _score_table(root: str, columns: T.StructType) -> KeyedTable:
+    return KeyedTable(root, columns, ("invoice_id",), last_counts=False)
+
+
+def _with_scores(created: DataFrame, scores: DataFrame) -> DataFrame:
+    return created.select("invoice_id", *POSITION_COLUMNS).join(scores, "invoice_id")
+
+
+def risk_scoring_stream(records: DataFrame, history: DataFrame, root: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Score each newly created invoice against a static per-issuer history.
 
     ``history`` (issuer_id, history_count, history_total) should be a
     materialised table: every micro-batch reads it again.
     """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        created = new_keys(first_changes(batch, ("create",), ["invoice_id"]), sink, batch_id, ["invoice_id"])
-        scored = score_against_history(created.select("invoice_id", "issuer_id", "amount_usd"), history)
-        write_batch(materialise(scored), sink, batch_id)
+    def scored(created: DataFrame) -> DataFrame:
+        created = materialise(created)
+        return _with_scores(created, score_against_history(created.select("invoice_id", "issuer_id", "amount_usd"), history))
 
-    return _start(records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), None, trigger)
+    return _append_first(records, _score_table(root, RULE_SCORES), ("create",), scored, checkpoint, trigger)
 
 
 def model_scoring_stream(records: DataFrame, invoices: DataFrame, customers: DataFrame, model: PipelineModel,
-                         sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                         root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Fraud probability of each newly created invoice by a fitted ``model``.
 
     Its features come from the create record and, as history, from the given
     ``invoices`` and ``customers``, so the cut into micro-batches changes no score.
     """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        created = materialise(new_keys(first_changes(batch, ("create",), ["invoice_id"]), sink, batch_id, ["invoice_id"]))
-        scored = score(model, invoice_features(invoices, customers, new=created))
-        rows = created.select("invoice_id", "issuer_id", "amount_usd").join(scored, "invoice_id")
-        write_batch(materialise(rows), sink, batch_id)
+    def scored(created: DataFrame) -> DataFrame:
+        created = materialise(created)
+        probabilities = score(model, invoice_features(invoices, customers, new=created))
+        return created.join(probabilities, "invoice_id")
 
-    return _start(records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), None, trigger)
+    return _append_first(records, _score_table(root, MODEL_SCORES), ("create",), scored, checkpoint, trigger)
+
+
+def read_scores(spark: SparkSession, root: str, columns: T.StructType = RULE_SCORES) -> DataFrame:
+    """The score of each created invoice by its first create record."""
+    return _score_table(root, columns).read(spark).select(*columns.names)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,19 +1,8 @@
-"""Partition-level upserts into Parquet tables, for ``foreachBatch`` sinks.
-
-A micro-batch touches a few partitions of a keyed table (invoice-id ranges
-of the replica, months of a ledger). Only those partitions are read, merged
-with the batch's rows by key, materialised with a reliable checkpoint (so the
-table is not read and overwritten by the same job), and written back with
-dynamic partition overwrite; touched partitions left without rows are
-cleared. Re-running the same batch gives the same table, which is what makes
-a ``foreachBatch`` sink exactly-once after a restart.
-"""
+"""Parquet folders as sinks of micro-batches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -36,42 +25,3 @@ def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
     """Add a micro-batch's rows to the table at ``root`` as a folder of its
     own; a repeated batch replaces what it wrote before."""
     rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-
-def new_keys(rows: DataFrame, root: str, batch_id: int, keys: list[str]) -> DataFrame:
-    """The ``rows`` whose ``keys`` no other batch has written to ``root``."""
-    spark = rows.sparkSession
-    if not table_exists(spark, root):
-        return rows
-    schema = T.StructType([rows.schema[k] for k in keys] + [T.StructField("batch_id", T.LongType())])
-    known = spark.read.schema(schema).parquet(root).where(F.col("batch_id") != batch_id)
-    on = [rows[k].eqNullSafe(known[k]) for k in keys]
-    return rows.join(known, on, "left_anti")
-
-
-def read_partitions(spark: SparkSession, root: str, schema: T.StructType, part_col: str,
-                    values: list) -> DataFrame:
-    """Rows of the given partitions only (pruned to their folders)."""
-    return spark.read.schema(schema).parquet(root).where(F.col(part_col).isin(values))
-
-
-def write_partitions(rows: DataFrame, root: str, part_col: str, touched: list, schema: T.StructType,
-                     sort_by: list[str] | None = None) -> None:
-    """Replace the ``touched`` partitions of ``root`` with ``rows``.
-
-    ``rows`` must already be materialised (checkpointed) when it was derived
-    from the same table.
-    """
-    spark = rows.sparkSession
-    present = {r[0] for r in rows.select(part_col).distinct().collect()}
-    out = rows.hint("rebalance", part_col)
-    if sort_by:
-        out = out.sortWithinPartitions(part_col, *sort_by)
-    if present:
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part_col).parquet(root))
-    body = T.StructType([f for f in schema.fields if f.name != part_col])
-    for value in touched:
-        path = f"{root}/{part_col}={value}"
-        if value not in present and table_exists(spark, path):
-            spark.createDataFrame([], body).write.mode("overwrite").parquet(path)

@@ -46,6 +46,9 @@ CASES = [
     (S.streaming_kpis, S.STREAMING_KPIS_SQL),
     (S.change_notices, S.CHANGE_NOTICES_SQL),
     (S.risk_scoring_stream, S.RISK_SCORING_STREAM_SQL),
+    (S.replica_compaction, S.REPLICA_COMPACTION_SQL),
+    (S.live_ledger_compaction, S.LIVE_LEDGER_SQL),
+    (S.live_payment_status, S.PAYMENT_STATUS_SQL),
     (A.customer_activity_summary, A.CUSTOMER_ACTIVITY_SQL),
     (A.dormant_businesses, A.DORMANT_SQL),
     (A.new_counterparty_invoices, A.NEW_COUNTERPARTY_SQL),
@@ -84,6 +87,9 @@ CASES = [
     (Q.invoice_party_audit, Q.PARTY_AUDIT_SQL),
     (Q.invoice_extract, Q.INVOICE_EXTRACT_SQL),
     (P.receivables_aging, P.RECEIVABLES_AGING_SQL),
+    (P.payer_settlement_days, P.SETTLEMENT_DAYS_SQL),
+    (P.account_statements, P.ACCOUNT_STATEMENTS_SQL),
+    (P.claimed_amount_check, P.CLAIMED_AMOUNTS_SQL),
     (R.rule_risk_score_batch, R.RULE_RISK_SCORE_SQL),
     (R.review_label_resolution, R.REVIEW_RESOLUTION_SQL),
     (R.risk_rule_backtest, R.RISK_BACKTEST_SQL),

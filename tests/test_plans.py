@@ -3,10 +3,13 @@ partition pruning on the export."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from tallyline.functions.changes import typed_changes
 from tallyline.operators import activity as A
 from tallyline.operators import ledger as L
 from tallyline.sources import ledger_store as store
-from tallyline.sources.tables import read_invoices
+from tallyline.sources.tables import read_changes, read_invoices
 
 
 def plan(df) -> str:
@@ -51,3 +54,10 @@ def test_top_k_limits_before_the_shuffle(spark, small_dir):
     limits = [line for line in p.splitlines() if "WindowGroupLimit" in line]
     assert any(line.rstrip().endswith("Partial") for line in limits)
     assert any(line.rstrip().endswith("Final") for line in limits)
+
+
+def test_change_records_are_parsed_once(spark, small_dir):
+    """A filter on the kind must not repeat the parse in front of it."""
+    typed = typed_changes(read_changes(spark, small_dir))
+    parses = plan(typed).count("from_json")
+    assert plan(typed.where(F.col("kind").isin("create", "delete"))).count("from_json") == parses <= 2
