@@ -40,6 +40,8 @@ WINDOW = 16
 CHUNK_BYTES = 1024
 # No token spans the place between a visible character and a space or line end.
 BORDER = re.compile(r"(?<=[^\s\x00-\x1f\x7f-\x9f])[ \n]")
+# The look-ahead of SPLIT can't go back over millions of white-space characters, so longer runs than this are cut out first.
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 # Bytes of chunk texts that a task remembers; beyond it the memory starts anew, which costs time only.
 REMEMBERED_BYTES = 32 << 20
 ROWS_PER_BATCH = 500
@@ -51,11 +53,23 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
-@functools.lru_cache(maxsize=1)
-def encoder(vocabulary: bytes) -> tiktoken.Encoding:
+@functools.lru_cache(maxsize=2)
+def encoder(vocabulary: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """The encoding of a vocabulary file; the id after the last rank ends a text."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    return tiktoken.Encoding("bytes", pat_str=split, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def encode_piece(vocabulary: bytes, text: str) -> np.ndarray:
+    """Ids of ``text``, whatever white space it holds. A run of it is one word, but for its last
+    character if a visible one follows."""
+    found, at, encoding = [], 0, encoder(vocabulary)
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+        found += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                  encoder(vocabulary, r"\s+").encode_to_numpy(text[run.start():end])]
+        at = end
+    return np.concatenate([*found, encoding.encode_to_numpy(text[at:], allowed_special="all")]).astype(np.int32)
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -92,7 +106,7 @@ def pieces(text: str) -> Iterator[tuple[str, bool]]:
 
 def text_encoder(vocabulary: bytes) -> Callable[[str | None], np.ndarray]:
     """A function from text to ids that remembers the chunks it has encoded."""
-    encoding, known, held = encoder(vocabulary), {}, 0
+    known, held = {}, 0
 
     def encode(text: str | None) -> np.ndarray:
         nonlocal held
@@ -100,7 +114,7 @@ def text_encoder(vocabulary: bytes) -> Callable[[str | None], np.ndarray]:
         for piece, body in pieces(text or ""):
             ids = known.get(piece) if body else None
             if ids is None and piece:
-                ids = encoding.encode_to_numpy(piece, allowed_special="all").astype(np.int32)
+                ids = encode_piece(vocabulary, piece)
                 if body:
                     if held > REMEMBERED_BYTES:
                         known.clear()
