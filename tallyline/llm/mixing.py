@@ -7,8 +7,8 @@ sample: every document draws an exponential key that runs slower the better its
 quality, and documents are taken in the order of their keys until the budget is
 used up (Efraimidis and Spirakis). One that is longer than what is left is passed over.
 
-Everything runs as DataFrame expressions, and the keys come from hashes, so a
-rerun gives the same mix.
+Everything runs as DataFrame expressions. The keys come from hashes, and a hash of
+the whole row breaks ties, so neither a rerun nor another order of rows changes the mix.
 
 Defined results: a NULL source is a source of its own, the last one; a NULL or
 empty text has no words, costs no budget and is taken at least once; rows that are repeated are taken
@@ -75,11 +75,13 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
     shortest untaken one is added if that brings the source nearer to its target.
     """
     docs = docs.drop("source_size", "target", "times")
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
-    key = -F.log(uniform) / F.greatest("quality", F.lit(1e-3))
-    whole = stored(docs.select("*", key.alias("_key"), F.monotonically_increasing_id().alias("_row")), "mix")
-    # Documents are chosen by four numbers each; their other columns are joined to the result.
-    keyed = whole.select("source", "size", "_key", "_row")
+    # Maps can't be hashed.
+    row = F.xxhash64(*[f.name for f in docs.schema if "map<" not in f.dataType.simpleString()])
+    drawn = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("_tie").cast("string")), F.lit(seed))
+    key = -F.log((F.shiftrightunsigned(drawn, 11) + 0.5) / F.lit(float(1 << 53))) / F.greatest("quality", F.lit(1e-3))
+    whole = stored(docs.withColumn("_tie", row).select("*", key.alias("_key"), F.monotonically_increasing_id().alias("_row")), "mix")
+    # Documents are chosen by five numbers each; their other columns are joined to the result.
+    keyed = whole.select("source", "size", "_key", "_tie", "_row")
 
     per_source = keyed.groupBy("source").agg(
         F.sum("size").alias("source_size"),
@@ -94,14 +96,14 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
             *[f"_{c}_of" for c in ("source", *keys)])
 
     before = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    in_order = Window.partitionBy("source", "_range").orderBy("_key", "_row").rowsBetween(
+    in_order = Window.partitionBy("source", "_range").orderBy("_key", "_tie", "_row").rowsBetween(
         Window.unboundedPreceding, 0)
     left, rest, rounds = targets.select("source", "_left", "_ranges"), keyed.where("size > 0"), []
     while True:
         # One of twice the size of what is left, or more, never brings a source nearer to its target.
         near = with_source(rest, left).where(F.col("size") < 2 * F.col("_left"))
-        # 1 - exp(-key) lies between 0 and 1 and orders like the key.
-        ranged = near.withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * F.col("_ranges"))).withColumn(
+        # Whatever the qualities, no more than 0.37 of a source's documents have keys within a factor e.
+        ranged = near.withColumn("_range", F.floor(F.log(F.greatest("_key", F.lit(1e-18))) * F.col("_ranges"))).withColumn(
             "_cost", F.when(F.col("size") <= F.col("_left"), F.col("size")).otherwise(0))
         ranges = ranged.groupBy("source", "_range").agg(F.sum("_cost").alias("_size")).select(
             "source", "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
@@ -116,7 +118,7 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), passes: int
             "source", (F.col("_left") - F.coalesce("_used", F.lit(0))).alias("_left"), "_ranges"), "left")
         rest = tried.where(~F.col("_taken"))
 
-    rounds.append(tried.groupBy("source").agg(F.min_by("_row", F.struct("size", "_row")).alias("_row")).select("_row"))
+    rounds.append(tried.groupBy("source").agg(F.min_by("_row", F.struct("size", "_key", "_tie", "_row")).alias("_row")).select("_row"))
     sampled = reduce(DataFrame.unionAll, rounds).withColumn("_sampled", F.lit(1))
     chosen = with_source(keyed, targets).join(sampled, "_row", "left").select(
         "_row", "source_size", "target", F.greatest(

@@ -124,6 +124,19 @@ def test_a_long_document_does_not_end_the_sample(spark):
     assert abs((got["size"] * got["times"]).sum() - got["target"][0]) <= 303
 
 
+def test_order_of_rows_does_not_change_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_TO_ORDER", 20)
+    rng = np.random.default_rng(6)
+    rows = [(i // 3 if i % 5 else None, f"s{i % 2}", int(rng.integers(1, 9)), float(rng.choice([0.1, 0.5])), f"t{i}") for i in range(400)]
+    mixes = []
+    for parts in (1, 3):
+        docs = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double, text string").repartition(parts)
+        mixes.append(sorted((r.text, r.times) for r in mixing.mix_sources(docs).collect()))
+        rng.shuffle(rows)
+        rows = [(None if a is None else int(a), str(b), int(c), float(d), str(e)) for a, b, c, d, e in rows]
+    assert mixes[0] == mixes[1] and len({n for _, n in mixes[0]}) > 1
+
+
 def test_documents_without_words_stay_in_the_mix(spark):
     rows = [(1, "a", 0, 0.1), (2, "a", 100, 1.0), (3, "b", 90, 1.0), (4, "c", 0, 0.1)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double")
