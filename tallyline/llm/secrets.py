@@ -43,8 +43,12 @@ ASSIGN = Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20
 ACCESS = Rule("access", r"AKIA[A-Z0-9]{14,}")
 HEX = Rule("hex", r"[0-9a-f]{16,}")
 BASE_RULES = (ASSIGN, ACCESS, HEX)
+# A key up to its end line or, where that is missing, over the lines of base64 that follow its first line.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+               r"(?:(?:[A-Za-z0-9+/=\s\\:,]|-(?!-))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+               r"|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++(?:[\r\n]+[A-Za-z0-9+/]{1,15}={0,2}(?=[\r\n]|$))?|)")
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("url_login", r"[a-z]{2,10}://[A-Za-z0-9_.-]{1,64}:[^\s:@/]{6,128}@"),
 )
@@ -52,6 +56,8 @@ RULES = BASE_RULES + (
 # Ways to match that a query lists before a part of the expression is left out of it.
 MOST_WAYS = 64
 GAP = None
+# Matches that are walked at once: appending to an array copies it, so a walk over many takes short steps.
+STEP = 256
 
 
 def _ways(parsed) -> list[tuple]:
@@ -112,6 +118,11 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return met.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def in_steps(items: Column) -> Column:
+    """``items`` in order as arrays of up to STEP."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / STEP).cast("int")), lambda k: F.slice(items, k * STEP + 1, STEP))
+
+
 def matches(text: Column, rule: Rule) -> Column:
     """Accepted matches of ``rule`` in order, as array<struct<start, end>> in
     code points. The gaps between matches give the positions."""
@@ -119,8 +130,6 @@ def matches(text: Column, rule: Rule) -> Column:
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), hits.alias("hit"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), no_spans.alias("spans"))
-
     def follow(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
@@ -129,8 +138,14 @@ def matches(text: Column, rule: Rule) -> Column:
         return F.struct(end.alias("at"), F.when(accepted, F.array_append(done["spans"], span))
                         .otherwise(done["spans"]).alias("spans"))
 
+    def step(done: Column, some: Column) -> Column:
+        walked = F.aggregate(some, F.struct(done["at"].alias("at"), no_spans.alias("spans")), follow)
+        return F.transform(F.array(walked), lambda w: F.struct(w["at"].alias("at"), F.array_append(done["spans"], w["spans"]).alias("spans")))[0]
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int>>>").alias("spans"))
+    walk = F.transform(F.array(parts), lambda p: F.flatten(F.aggregate(in_steps(p), start, step)["spans"]))[0]
     # Most texts have no match: they are searched once and build no arrays.
-    return F.when(F.regexp_like(text, pattern), F.aggregate(parts, empty, follow)["spans"]).otherwise(no_spans)
+    return F.when(F.regexp_like(text, pattern), walk).otherwise(no_spans)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -154,19 +169,28 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping
     secrets become one. Texts without secrets stay as they are."""
-    text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    text, no_parts = F.col("text"), F.array().cast("array<string>")
+
+    def step(done: Column, some: Column) -> Column:
+        """Finding a place in a text takes time up to there, so the spans of a step are cut from their own section."""
+        first, last = done["at"], F.array_max(F.transform(some, lambda s: s["end"]))
+        section = F.struct(first.alias("from"), F.substring(text, first + 1, F.greatest(last - first, F.lit(0))).alias("text"))
+
+        def cut(section: Column) -> Column:
+            def follow(done: Column, span: Column) -> Column:
+                kept = F.substring(section["text"], done["at"] - section["from"] + 1, span["start"] - done["at"])
+                return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                                F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(kept, F.lit(mask))))
+                                .otherwise(done["parts"]).alias("parts"))
+            return F.aggregate(some, F.struct(section["from"].alias("at"), no_parts.alias("parts")), follow)
 
-    def follow(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(kept, F.lit(mask))))
-                        .otherwise(done["parts"]).alias("parts"))
+        return F.transform(F.transform(F.array(section), cut), lambda w: F.struct(
+            w["at"].alias("at"), F.array_append(done["parts"], F.array_join(w["parts"], "")).alias("parts")))[0]
 
     def finish(done: Column) -> Column:
         return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
 
-    clean = F.aggregate("secret_spans", start, follow, finish)
+    clean = F.aggregate(in_steps(F.col("secret_spans")), F.struct(F.lit(0).alias("at"), no_parts.alias("parts")), step, finish)
     return (find_secrets(docs, rules).withColumn("text", F.when(F.size("secret_spans") > 0, clean).otherwise(text))
             .drop("secret_spans"))
 
