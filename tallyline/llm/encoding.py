@@ -41,7 +41,8 @@ CHUNK_BYTES = 1024
 # No token spans the place between a visible character and a space or line end.
 BORDER = re.compile(r"(?<=[^\s\x00-\x1f\x7f-\x9f])[ \n]")
 # The look-ahead of SPLIT can't go back over millions of white-space characters, so longer runs than this are cut out first.
-LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+LONGEST_RUN = 10_000
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONGEST_RUN)
 # Bytes of chunk texts that a task remembers; beyond it the memory starts anew, which costs time only.
 REMEMBERED_BYTES = 32 << 20
 ROWS_PER_BATCH = 500
@@ -64,7 +65,7 @@ def encode_piece(vocabulary: bytes, text: str) -> np.ndarray:
     """Ids of ``text``, whatever white space it holds. A run of it is one word, but for its last
     character if a visible one follows."""
     found, at, encoding = [], 0, encoder(vocabulary)
-    for run in LONG_RUN.finditer(text):
+    for run in LONG_RUN.finditer(text) if len(text) >= LONGEST_RUN else ():
         end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
         found += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"),
                   encoder(vocabulary, r"\s+").encode_to_numpy(text[run.start():end])]
