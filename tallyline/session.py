@@ -49,7 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        # Executors of "local-cluster" are processes of their own.
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tallyline jobs")
         root = tempfile.mkdtemp(prefix="tallyline-")
         spark.sparkContext.setCheckpointDir(root)
