@@ -93,6 +93,9 @@ LATEST_PROFILE_CTE = r"""
            THEN CAST(json_extract(doc, '$.risk_flags') AS VARCHAR[]) END AS risk_flags
     FROM lp)"""
 
+# All valid versions, not only the latest.
+PROFILE_VERSIONS_CTE = LATEST_PROFILE_CTE.replace("WHERE rn = 1", "")
+
 LATEST_PROFILE_SQL = f"WITH {LATEST_PROFILE_CTE} SELECT * FROM prof"
 
 PARTY_ENRICHMENT_SQL = """

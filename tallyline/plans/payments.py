@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import balances
+from tallyline.operators import balances, clearing
 from tallyline.plans.enrichment import MENTIONS_CTE
 from tallyline.sources.tables import read_correspondence, read_invoices, read_payments
 
@@ -13,18 +13,20 @@ AGING_DATE = "2024-12-01"
 QUARTER = "2024-07-01", "2024-10-01"
 
 
-def open_receivables(invoices: DataFrame, payments: DataFrame, as_of: str) -> DataFrame:
-    """Number and open amount of unpaid invoices per issuer and age in days at
-    the start of ``as_of``. Payments are summed per invoice before the join;
-    overpaid invoices and credit notes don't lower other invoices."""
+def open_invoices(invoices: DataFrame, payments: DataFrame, as_of: str) -> DataFrame:
+    """``invoices`` that weren't fully paid at the start of ``as_of``, with what is ``open``. Payments are
+    summed per invoice before the join; overpaid invoices and credit notes don't lower other invoices."""
     day = F.lit(as_of).cast("timestamp_ntz")
     paid = payments.where(F.col("paid_at") < day).groupBy("invoice_id").agg(F.sum("amount_usd").alias("paid"))
     left = F.col("amount_usd") - F.coalesce("paid", F.lit(0).cast("decimal(22,2)"))
-    age = F.datediff(day, "issue_date")
+    return invoices.where(F.col("issue_date") < day).join(paid, "invoice_id", "left").withColumn("open", left).drop("paid").where("open > 0")
+
+
+def open_receivables(invoices: DataFrame, payments: DataFrame, as_of: str) -> DataFrame:
+    """Number and open amount of unpaid invoices per issuer and age in days at the start of ``as_of``."""
+    age = F.datediff(F.lit(as_of).cast("timestamp_ntz"), "issue_date")
     bucket = F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90").otherwise("over_90")
-    due = invoices.where(F.col("issue_date") < day).join(paid, "invoice_id", "left").select(
-        F.col("issuer_id").alias("business_id"), bucket.alias("age_bucket"), left.alias("open")).where("open > 0")
-    return due.groupBy("business_id", "age_bucket").agg(
+    return open_invoices(invoices, payments, as_of).groupBy(F.col("issuer_id").alias("business_id"), bucket.alias("age_bucket")).agg(
         F.count(F.lit(1)).alias("invoices"), F.sum("open").cast("decimal(38,2)").alias("open_amount"))
 
 
@@ -45,6 +47,19 @@ def claimed_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.claimed_amounts(read_correspondence(spark, data_dir), read_invoices(spark, data_dir), read_payments(spark, data_dir))
 
 
+def payment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clearing.payment_exceptions(read_payments(spark, data_dir), read_invoices(spark, data_dir))
+
+
+def payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clearing.match_payments(read_payments(spark, data_dir), read_invoices(spark, data_dir))
+
+
+def netting_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that settle everything that is open at the ageing date."""
+    return clearing.netting_plan(open_invoices(read_invoices(spark, data_dir), read_payments(spark, data_dir), AGING_DATE))
+
+
 # The same results stated in SQL ---------------------------------------------
 
 
@@ -96,3 +111,27 @@ SELECT m.message_id, m.invoice_id, quoted_amount, m.amount_usd AS billed_amount,
 FROM mentions m JOIN quotes USING (message_id) LEFT JOIN invoice_payments p ON p.invoice_id = m.invoice_id AND p.paid_at <= m.received_at
 WHERE quoted_amount IS NOT NULL GROUP BY ALL
 """
+
+PAYMENT_EXCEPTIONS_SQL = """
+WITH running AS (
+  SELECT p.*, i.invoice_id IS NOT NULL AS known, i.amount_usd AS asked,
+         SUM(p.amount_usd) OVER (PARTITION BY p.invoice_id ORDER BY p.paid_at, p.payment_id ROWS UNBOUNDED PRECEDING) AS paid
+  FROM invoice_payments p LEFT JOIN invoices i ON i.invoice_id = p.invoice_id),
+judged AS (SELECT *, CASE WHEN invoice_id IS NULL THEN 'no_invoice_id' WHEN NOT known THEN 'unknown_invoice'
+                          WHEN amount_usd > 0 AND paid > asked THEN 'overpayment' END AS problem FROM running)
+SELECT payment_id, invoice_id, paid_at, amount_usd, problem,
+       CASE WHEN problem = 'overpayment' THEN LEAST(amount_usd, paid - asked) END AS excess_amount
+FROM judged WHERE problem IS NOT NULL
+"""
+
+PAYMENT_MATCHING_SQL = """
+WITH stray AS (SELECT payment_id, paid_at, amount_usd FROM invoice_payments p
+               WHERE amount_usd > 0 AND NOT EXISTS (SELECT 1 FROM invoices i WHERE i.invoice_id = p.invoice_id)),
+unpaid AS (SELECT invoice_id, issue_date, amount_usd FROM invoices i
+           WHERE amount_usd > 0 AND NOT EXISTS (SELECT 1 FROM invoice_payments p WHERE p.invoice_id = i.invoice_id)),
+fits AS (SELECT payment_id, invoice_id, COUNT(*) OVER (PARTITION BY payment_id) AS invoices, COUNT(*) OVER (PARTITION BY invoice_id) AS payments
+         FROM stray s JOIN unpaid u ON u.amount_usd = s.amount_usd AND issue_date <= paid_at)
+SELECT payment_id, paid_at, amount_usd, COUNT(invoice_id) AS candidates,
+       MAX(invoice_id) FILTER (WHERE invoices = 1 AND payments = 1) AS matched_invoice_id
+FROM stray LEFT JOIN fits USING (payment_id) GROUP BY ALL
+"""

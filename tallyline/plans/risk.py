@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.operators import features
 from tallyline.operators import model as M
 from tallyline.operators import risk as R
+from tallyline.plans.enrichment import PROFILE_VERSIONS_CTE
 from tallyline.session import materialise, work_dir
-from tallyline.sources.tables import read_customers, read_invoices, read_reviews
+from tallyline.sources.tables import read_customers, read_invoices, read_payments, read_profiles, read_reviews
 
 TRAINING_CUTOFF = dt.datetime(2024, 7, 1)
 
@@ -27,6 +29,11 @@ def risk_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.risk_rule_backtest(read_invoices(spark, data_dir), read_reviews(spark, data_dir))
 
 
+def risk_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.risk_features(read_invoices(spark, data_dir), read_payments(spark, data_dir),
+                                  read_reviews(spark, data_dir), read_profiles(spark, data_dir))
+
+
 def train_and_score(invoices: DataFrame, customers: DataFrame, reviews: DataFrame, cutoff: dt.datetime,
                     model_path: str) -> DataFrame:
     """Fit on labels reviewed before ``cutoff``, save the model, load it back
@@ -88,3 +95,19 @@ SELECT risk, COUNT(*) AS invoices, COUNT(CASE WHEN verdict = 'fraud' THEN 1 END)
        COUNT(CASE WHEN verdict = 'fraud' THEN 1 END) / COUNT(*) AS fraud_rate
 FROM scored JOIN lr USING (invoice_id) WHERE verdict IN ('fraud', 'legitimate') GROUP BY risk
 """
+
+RISK_FEATURES_SQL = f"""
+WITH {PROFILE_VERSIONS_CTE},
+frauds AS (SELECT issuer_id, issue_date, reviewed_at FROM risk_reviews JOIN invoices USING (invoice_id) WHERE verdict = 'fraud'),
+paid AS (SELECT receiver_id, issue_date, paid_at, p.amount_usd FROM invoice_payments p JOIN invoices USING (invoice_id))
+SELECT invoice_id,
+  (SELECT COUNT(*) FROM invoices p WHERE p.issuer_id = i.issuer_id AND p.issue_date < i.issue_date) AS issuer_invoices,
+  (SELECT COUNT(*) FROM invoices p WHERE p.issuer_id = i.issuer_id AND p.receiver_id = i.receiver_id AND p.issue_date < i.issue_date) AS pair_invoices,
+  (SELECT COUNT(*) FROM frauds f WHERE f.issuer_id = i.issuer_id AND f.issue_date < i.issue_date AND f.reviewed_at < i.issue_date) AS issuer_fraud_reviews,
+  COALESCE((SELECT SUM(amount_usd) FROM invoices p WHERE p.receiver_id = i.receiver_id AND p.issue_date < i.issue_date), 0)
+  - COALESCE((SELECT SUM(amount_usd) FROM paid p WHERE p.receiver_id = i.receiver_id AND p.issue_date < i.issue_date AND p.paid_at < i.issue_date), 0)
+    AS receiver_balance,
+  (SELECT arg_max(struct_pack(usd := credit_limit_usd), (p.received_at, p.record_id)) FROM prof p
+   WHERE p.customer_id = i.receiver_id AND p.received_at < i.issue_date).usd AS receiver_credit_limit_usd
+FROM invoices i
+"""

@@ -52,6 +52,8 @@ def _norm(v):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, dt.date):
         return pd.Timestamp(v).isoformat()
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):

@@ -12,6 +12,7 @@ from tallyline.plans import loading as Q
 from tallyline.plans import payments as P
 from tallyline.plans import risk as R
 from tallyline.plans import streams as S
+from tallyline.plans import views as V
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -90,6 +91,11 @@ CASES = [
     (P.payer_settlement_days, P.SETTLEMENT_DAYS_SQL),
     (P.account_statements, P.ACCOUNT_STATEMENTS_SQL),
     (P.claimed_amount_check, P.CLAIMED_AMOUNTS_SQL),
+    (P.payment_exceptions, P.PAYMENT_EXCEPTIONS_SQL),
+    (P.payment_matching, P.PAYMENT_MATCHING_SQL),
+    (V.business_monthly_scorecard, V.SCORECARD_SQL),
+    (V.invoice_documents, V.INVOICE_DOCUMENTS_SQL),
+    (R.risk_feature_table, R.RISK_FEATURES_SQL),
     (R.rule_risk_score_batch, R.RULE_RISK_SCORE_SQL),
     (R.review_label_resolution, R.REVIEW_RESOLUTION_SQL),
     (R.risk_rule_backtest, R.RISK_BACKTEST_SQL),
@@ -101,7 +107,7 @@ def test_matches_sql_small(spark, small_dir, fn, sql):
     assert_same(fn(spark, small_dir), small_dir, sql)
 
 
-ODD = [(f, s) for f, s in CASES if f.__module__.endswith(("ledger", "changes", "streams", "loading", "payments"))]
+ODD = [(f, s) for f, s in CASES if f.__module__.endswith(("ledger", "changes", "streams", "loading", "payments", "risk", "views"))]
 
 
 @pytest.mark.parametrize("fn,sql", ODD, ids=[f.__name__ for f, _ in ODD])
