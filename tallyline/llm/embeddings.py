@@ -31,7 +31,7 @@ from tallyline.session import stored
 
 COSINE = 0.95
 # Chance that a vector visits the cell of a neighbour at the threshold; the neighbour has the same chance.
-RECALL = 0.97
+RECALL = 0.99
 SAMPLE = 20_000
 # Vectors for each cell of the grid, on average.
 PER_CELL = 200
@@ -71,6 +71,26 @@ def visited_cells(point: tuple[np.ndarray, np.ndarray], reach: float) -> list[in
     return (left[order // len(right)] * len(point[1]) + right[order % len(right)]).tolist()
 
 
+def fit_reach(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float, recall: float) -> float:
+    """The squared distance up to which a vector must visit cells, so that a neighbour at ``cosine`` lies in one of them
+    with probability ``recall``.
+
+    It is measured on neighbours made from the sample. Vectors whose spread is uneven differ mostly in the dimensions in
+    which borders lie, so one set of neighbours differs as the sampled vectors do, and the other in all dimensions alike.
+    """
+    rng = np.random.default_rng(4)
+    half = (points.shape[1] + 1) // 2
+    far = [border_distances(points[:, part], book) for part, book in zip((slice(half), slice(half, None)), books)]
+    reach = 0.0
+    for way in (points[rng.permutation(len(points))] - points[rng.permutation(len(points))], rng.normal(size=points.shape)):
+        way = way - (way * points).sum(axis=1)[:, None] * points
+        way *= math.sqrt(1 - cosine ** 2) / np.maximum(np.linalg.norm(way, axis=1), 1e-12)[:, None]
+        moved = cosine * points + way
+        cells = (squared_distances(moved[:, part], book).argmin(axis=1) for part, book in zip((slice(half), slice(half, None)), books))
+        reach = max(reach, np.quantile(sum(side[np.arange(len(points)), cell] for side, cell in zip(far, cells)), recall))
+    return float(reach)
+
+
 def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding) with ``n_links``, the
     other vectors whose cosine with it is ``cosine`` or more, and
@@ -98,9 +118,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     points = np.stack([np.pad(v, (0, width - len(v))) for v in sample])
     codes = max(2, round(math.sqrt(nodes.count() / PER_CELL)))
     books = fit_codebook(points[:, :half], codes), fit_codebook(points[:, half:], codes)
-    # A near duplicate differs by a vector of this squared length at most. Its part across one border is about
-    # normal with the variance of one dimension, and beyond this reach with probability 1 - recall.
-    reach = 2 * (1 - cosine) / width * 2 * math.log(1 / (1 - recall))
+    reach = fit_reach(points, books, cosine, recall)
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -9,7 +9,7 @@ same ones for all sets of a bucket, until buckets are small. Near copies tend to
 stay together and others part. Buckets that don't get smaller by splitting hold
 sets that are all alike and are left whole. Then all pairs within each bucket
 are compared by their full sets. Independent runs are added until a pair at the
-threshold is found with the wanted probability.
+threshold is found with the wanted probability, however deep its buckets were split.
 
 Equal texts are joined as one, however many there are.
 
@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCH = 64
 RECALL = 0.999
-# Splits that a pair must survive in a run; the number of runs allows for so many.
+# Splits that the first runs allow for. Sets that are split more often get further runs.
 DEPTH = 3
 # Buckets above this size are split further if that pays.
 SMALL_BUCKET = 256
@@ -95,15 +95,28 @@ def _children(path: Column, similarity: float) -> Column:
 def path_buckets(sketches: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Final buckets of all runs as distinct (bucket, node), from ``sketches``
     (node, sketch)."""
-    runs = runs_needed(similarity, recall)
-    opened = sketches.select("node", F.explode(F.array(*[F.lit(run).cast("long") for run in range(runs)])).alias("parent"))
-    done, first = [], True
+    found, done, depth = [], 0, DEPTH
+    while sketches is not None and done < (wanted := runs_needed(similarity, recall, depth)):
+        buckets, reached, sketches = _split(sketches, range(done, wanted), similarity)
+        found += buckets
+        done, depth = wanted, max(depth, reached)
+    buckets = found[0]
+    for more in found[1:]:
+        buckets = buckets.unionByName(more)
+    return buckets.distinct()
+
+
+def _split(sketches: DataFrame, runs: range, similarity: float) -> tuple[list[DataFrame], int, DataFrame | None]:
+    """Final buckets of some runs, the most splits made, and the sketches of the sets that were
+    split more than DEPTH times, if any."""
+    opened = sketches.select("node", F.explode(F.array(*[F.lit(run).cast("long") for run in runs])).alias("parent"))
+    done, depth, deep = [], 0, None
     while True:
         split = opened.join(sketches, "node").select(
             "node", "parent", F.explode(_children(F.col("parent"), similarity)).alias("bucket"))
         sizes = split.groupBy("parent", "bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         sizes = stored(sizes, "sizes")
-        if not first:
+        if depth:
             # A parent whose members stay together is compared as it is.
             pairs = sizes.groupBy("parent").agg(F.sum(F.col("size") * F.col("size")).alias("pairs"))
             parents = opened.groupBy("parent").agg(F.count(F.lit(1)).alias("members")).join(pairs, "parent", "left")
@@ -112,16 +125,15 @@ def path_buckets(sketches: DataFrame, similarity: float = SIMILARITY, recall: fl
             done.append(opened.join(parents.where("whole"), "parent").select(F.col("parent").alias("bucket"), "node"))
             sizes = sizes.join(parents.where("not whole"), "parent").drop("whole")
         split = stored(split.join(sizes, ["parent", "bucket"]).select("bucket", "node", "size"), "split")
+        if depth >= DEPTH and not split.isEmpty():
+            deep = deep or sketches
+        depth += 1
         done.append(split.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node"))
-        opened, first = split.where(F.col("size") > SMALL_BUCKET).select("node", F.col("bucket").alias("parent")), False
+        opened = split.where(F.col("size") > SMALL_BUCKET).select("node", F.col("bucket").alias("parent"))
         if opened.isEmpty():
-            break
+            return done, depth, deep
         # Few sets are left in large buckets; only their sketches are read again.
         sketches = stored(sketches.join(opened.select("node").distinct(), "node", "left_semi"), "open-sketches")
-    found = done[0]
-    for more in done[1:]:
-        found = found.unionByName(more)
-    return found.distinct()
 
 
 def with_text_key(docs: DataFrame) -> DataFrame:

@@ -74,6 +74,43 @@ def test_vectors_match_brute_force(spark, small_blocks):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {i: (counts[i], heads[i]) for i in heads}
 
 
+@pytest.mark.parametrize("power", [0, 0.5, 1])
+def test_neighbours_are_found_however_vectors_spread(power):
+    rng = np.random.default_rng(8)
+    spread = np.arange(1, 129) ** -float(power)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1)[:, None]
+
+    points = unit(rng.normal(size=(4000, 128)) * spread)
+    sample, tested = points[:3000], points[3000:]
+    books = embeddings.fit_codebook(sample[:, :64], 12), embeddings.fit_codebook(sample[:, 64:], 12)
+    reach = embeddings.fit_reach(sample, books, 0.95, embeddings.RECALL)
+    way = rng.normal(size=tested.shape) * spread
+    near = 0.95 * tested + np.sqrt(1 - 0.95**2) * unit(way - (way * tested).sum(axis=1)[:, None] * tested)
+    far = [embeddings.border_distances(tested[:, part], book) for part, book in zip((slice(64), slice(64, None)), books)]
+    homes = [embeddings.squared_distances(near[:, part], book).argmin(axis=1) for part, book in zip((slice(64), slice(64, None)), books)]
+    found = [a * len(books[1]) + b in embeddings.visited_cells((left, right), reach) for left, right, a, b in zip(*far, *homes)]
+    assert np.mean(found) >= 0.95
+
+
+def test_sets_that_are_split_often_get_more_runs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SMALL_BUCKET", 2)
+    rng = np.random.default_rng(3)
+    # All sets share half of their values, so that they part slowly; the pairs agree in four fifths.
+    common = rng.integers(0, 9, near_copies.SKETCH)
+    rows = []
+    for k in range(200):
+        own = np.where(rng.random(near_copies.SKETCH) < 0.5, common, rng.integers(10, 1 << 30, near_copies.SKETCH))
+        rows += [(f"{k}a", own.tolist()), (f"{k}b", np.where(rng.random(near_copies.SKETCH) < 0.8, own, -k - 1).tolist())]
+    buckets = near_copies.path_buckets(spark.createDataFrame(rows, "node string, sketch array<int>"), 0.8, 0.99)
+    together = {}
+    for r in buckets.collect():
+        together.setdefault(r.bucket, set()).add(r.node)
+    met = {k for nodes in together.values() for k in range(200) if {f"{k}a", f"{k}b"} <= nodes}
+    assert len(met) >= 190
+
+
 def test_common_counts():
     sets = [np.array(sorted(s), np.int64) for s in ([1, 2, 3], [2, 3], [], [9])]
     assert linking.common_counts(sets).tolist() == [[2, 2, 0, 0], [2, 2, 0, 0], [0, 0, 0, 0], [0, 0, 0, 0]]
