@@ -19,7 +19,7 @@ from tallyline.operators.risk import issuer_history
 from tallyline.plans.changes import LATEST_CTE, TYPED_LOG_CTE
 from tallyline.plans.risk import TRAINING_CUTOFF, save_fraud_model
 from tallyline.session import work_dir
-from tallyline.sources.tables import INVOICE_PAYMENTS, read_changes, read_customers, read_invoices, read_reviews
+from tallyline.sources.tables import INVOICE_PAYMENTS, read_changes, read_customers, read_invoices, read_reviews, stream_path
 from tallyline.streaming import jobs as S
 from tallyline.streaming.payments import payment_status_stream, read_payment_status
 
@@ -49,7 +49,7 @@ MARKER_RETENTION = dt.timedelta(days=7)
 
 def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed change table of ``data_dir`` as a file stream."""
-    return S.read_change_stream(spark, fmt="parquet", path=data_dir, glob="invoice_changes.parquet")
+    return S.read_change_stream(spark, fmt="parquet", path=stream_path(data_dir, "invoice_changes"))
 
 
 def change_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def live_ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment status of every invoice after all payments of the landed table have arrived."""
     root = work_dir(spark, "payment-status")
-    payments = spark.readStream.schema(INVOICE_PAYMENTS).option("pathGlobFilter", "invoice_payments.parquet").parquet(data_dir)
+    payments = spark.readStream.schema(INVOICE_PAYMENTS).parquet(stream_path(data_dir, "invoice_payments"))
     S.run_to_end(payment_status_stream(payments, read_invoices(spark, data_dir), root, f"{root}/checkpoint", trigger=AVAILABLE_NOW))
     return read_payment_status(spark, root)
 

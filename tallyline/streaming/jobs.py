@@ -187,6 +187,8 @@ def compact_live_ledger(spark: SparkSession, root: str) -> int:
     version in use. Older versions and folded deltas are left for the
     table's retention policy. Returns K.
     """
+    if not table_exists(spark, f"{root}/deltas"):
+        return _current_base(spark, f"{root}/base")[0]  # No batch has run yet.
     deltas = spark.read.schema(LEDGER_DELTAS).parquet(f"{root}/deltas")
     last = deltas.agg(F.max("batch_id")).first()[0]
     upto, base = _current_base(spark, f"{root}/base")

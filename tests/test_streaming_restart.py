@@ -17,6 +17,7 @@ from tallyline.functions.changes import decode_changes, dedupe_records
 from tallyline.operators.changes import replica
 from tallyline.operators.risk import issuer_history
 from tallyline.plans import streams as P
+from tallyline.plans.ledger import MONTHLY_LEDGER_SQL
 from tallyline.session import materialise
 from tallyline.sources.tables import INVOICE_CHANGES, INVOICE_PAYMENTS, read_changes, read_customers, read_invoices
 from tallyline.streaming import jobs as S
@@ -48,6 +49,11 @@ def landed(staged_files, tmp_path):
     return folder, staged_files
 
 
+def _new_folder(path):
+    path.mkdir()
+    return path
+
+
 def _land(files, folder, upto):
     """Copy files into the source folder with increasing modification times,
     the order in which a file stream picks them up, as records arrive on a topic."""
@@ -168,6 +174,29 @@ def test_live_ledger_compaction_between_runs(spark, small_dir, landed, tmp_path)
     assert_same(S.read_live_ledger(spark, root), small_dir, P.LIVE_LEDGER_SQL)
 
 
+def test_tables_stored_as_folders_are_streamed(spark, small_dir, staged_files, tmp_path):
+    """A table may be one file or a folder of part files; both hold the same records."""
+    for name in os.listdir(small_dir):
+        if name not in ("invoice_changes.parquet", "invoice_payments.parquet"):
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    _land(staged_files, _new_folder(tmp_path / "invoice_changes.parquet"), PARTS)
+    payments = pq.read_table(os.path.join(small_dir, "invoice_payments.parquet"))
+    folder, half = _new_folder(tmp_path / "invoice_payments.parquet"), payments.num_rows // 2
+    pq.write_table(payments.slice(0, half), folder / "part-0.parquet")
+    pq.write_table(payments.slice(half), folder / "part-1.parquet")
+    assert_same(P.live_ledger_compaction(spark, str(tmp_path)), small_dir, P.LIVE_LEDGER_SQL)
+    assert_same(P.live_payment_status(spark, str(tmp_path)), small_dir, P.PAYMENT_STATUS_SQL)
+
+
+def test_compaction_before_the_first_batch(spark, small_dir, tmp_path):
+    """An idle topic leaves no deltas; the snapshot's ledger stays the base."""
+    root, snap = str(tmp_path / "live"), read_invoices(spark, small_dir)
+    rec = S.read_change_stream(spark, fmt="parquet", path=str(_new_folder(tmp_path / "source")))
+    S.run_to_end(S.live_ledger_stream(rec, snap, root, str(tmp_path / "ck"), trigger=P.AVAILABLE_NOW))
+    assert S.compact_live_ledger(spark, root) == -1
+    assert_same(S.read_ledger_base(spark, root), small_dir, MONTHLY_LEDGER_SQL)
+
+
 def test_leftovers_of_interrupted_writes(spark, small_dir, landed, tmp_path):
     """Half-written tables, without their success marker, are written again."""
     folder, files = landed
