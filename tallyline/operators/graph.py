@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tallyline.operators.pairs import both_parties
 from tallyline.session import materialise
 
+# Out-edges that a task of the money-flow ranking holds.
+EDGES_PER_TASK = 500_000
+
 
 def business_nodes(invoices: DataFrame) -> DataFrame:
     """Every non-NULL issuer or receiver id, once."""
@@ -77,8 +80,11 @@ def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-
     ``rounds_per_check`` rounds chain into one job;
     after each batch of rounds the scores are checkpointed and the change is
     measured; rounds go on until the scores move by less than ``tol`` in
-    total. The result is divided by its total, so ranks sum to 1. Whether the
-    scores are broadcast to the edges is left to adaptive execution.
+    total. The result is divided by its total, so ranks sum to 1.
+
+    The out-edges are kept partitioned by their source, and each round deals the
+    scores out in the same way. Edges thus never move again, and scores move between
+    tasks only: broadcasting them would gather them on the driver in every round.
     """
     nodes = materialise(business_nodes(invoices))
     pos = both_parties(invoices).where(
@@ -87,6 +93,8 @@ def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-
          .agg(F.sum("amount_usd").cast("double").alias("w")))
     out_w = w.groupBy("src").agg(F.sum("w").alias("out_w"))
     edges = materialise(w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    parts = max(invoices.sparkSession.sparkContext.defaultParallelism, -(-edges.count() // EDGES_PER_TASK))
+    edges = edges.repartition(parts, "src").persist()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("business_id"), F.lit(0.0).alias("rank"))
@@ -97,12 +105,13 @@ def money_flow_rank(invoices: DataFrame, damping: float = 0.85, tol: float = 1e-
     while change >= tol:
         prev = x
         for _ in range(rounds_per_check):
-            moved = edges.join(x, edges["src"] == x["node"]).select(
+            moved = edges.join(x.repartition(parts, "node").hint("shuffle_hash"), edges["src"] == x["node"]).select(
                 F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("c"))
             x = (moved.unionByName(every_node).groupBy("node")
                  .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("x")))
         x = materialise(x)
-        change = x.join(prev.withColumnRenamed("x", "old"), "node").agg(
-            F.sum(F.abs(F.col("x") - F.col("old")))).first()[0] or 0.0
+        moves = x.unionByName(prev.select("node", (-F.col("x")).alias("x"))).groupBy("node").agg(F.sum("x").alias("by"))
+        change = moves.agg(F.sum(F.abs("by"))).first()[0]
+    edges.unpersist()
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("business_id"), (F.col("x") / F.lit(total)).alias("rank"))

@@ -4,8 +4,11 @@ import collections
 
 import numpy as np
 
+from tallyline.operators import graph
 from tallyline.operators.graph import connected_components
 from tallyline.plans import analytics as A
+from tallyline.session import materialise
+from tallyline.sources.tables import read_invoices
 from tests.oracle import duck
 
 
@@ -69,6 +72,20 @@ def test_money_flow_rank_matches_power_iteration(spark, small_dir):
         assert abs(got[b] - rank[idx[b]]) < 1e-9
 
 
+def test_rounds_of_the_ranking_broadcast_no_scores(spark, small_dir, monkeypatch, capsys):
+    """A broadcast passes through the driver, and there are many rounds."""
+    def explained(df):
+        written = materialise(df)
+        if df.columns == ["node", "x"]:
+            df.explain()
+        return written
+
+    monkeypatch.setattr(graph, "materialise", explained)
+    graph.money_flow_rank(read_invoices(spark, small_dir), tol=0.1)
+    plans = capsys.readouterr().out
+    assert "isFinalPlan=true" in plans and "Join" in plans and "Broadcast" not in plans
+
+
 def test_long_chains_form_one_component(spark):
     chain = [(i, i + 1) for i in range(1, 600)]
     # The second chain is numbered from both ends towards the middle.
